@@ -7,14 +7,21 @@ titles), after Spark has reduced the data, never to whole tables.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
+# Ship these helpers to Python workers by value, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _folder(form: str):
     def fold(s: pd.Series) -> pd.Series:
         return s.map(lambda v: None if v is None else unicodedata.normalize(form, v).casefold())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import benchmark, catalog, charts, landing, model, trusted
+from cinelake.plans import benchmark, catalog, charts, ingest, landing, model, trusted
 from cinelake.sources import tables
 from cinelake.sources.box_office import scan_actor_benchmark as _scan_benchmark
 
@@ -147,3 +147,49 @@ def reconcile_actors(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_file_changes(spark: SparkSession, root: str) -> DataFrame:
     return benchmark.benchmark_file_changes(scan_actor_benchmark(spark, root))
+
+
+# ---- crawler responses ----------------------------------------------------
+
+def film_listings(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.film_listings(tables.listing_pages(spark, root))
+
+
+def film_details(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.film_details(tables.detail_responses(spark, root))
+
+
+def land_raw_movies(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.raw_movies(tables.listing_pages(spark, root), tables.detail_responses(spark, root))
+
+
+def crawl_health_report(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.crawl_health_report(tables.listing_pages(spark, root))
+
+
+def refetch_queue(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.refetch_queue(tables.listing_pages(spark, root), tables.detail_responses(spark, root))
+
+
+def detail_fetch_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.detail_fetch_stats(tables.detail_responses(spark, root))
+
+
+def multi_genre_listings(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.multi_genre_listings(tables.listing_pages(spark, root))
+
+
+def comedy_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.comedy_share_by_year(tables.listing_pages(spark, root))
+
+
+def listing_popularity_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.listing_popularity_trend(tables.listing_pages(spark, root))
+
+
+def detail_updates(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.detail_updates(tables.detail_responses(spark, root))
+
+
+def recover_missing_imdb_ids(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.recover_missing_imdb_ids(tables.detail_responses(spark, root), tables.credits_raw(spark, root))
