@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import benchmark, catalog, charts, ingest, landing, model, trusted
+from cinelake.plans import benchmark, catalog, charts, credits, ingest, landing, model, trusted
 from cinelake.sources import tables
 from cinelake.sources.box_office import scan_actor_benchmark as _scan_benchmark
 
@@ -193,3 +193,53 @@ def detail_updates(spark: SparkSession, root: str) -> DataFrame:
 
 def recover_missing_imdb_ids(spark: SparkSession, root: str) -> DataFrame:
     return ingest.recover_missing_imdb_ids(tables.detail_responses(spark, root), tables.credits_raw(spark, root))
+
+
+# ---- credits ----------------------------------------------------------------
+
+def credits_repeated_rows(spark: SparkSession, root: str) -> DataFrame:
+    return credits.credits_repeated_rows(tables.credits_raw(spark, root))
+
+
+def genre_year_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return credits.genre_year_matrix(tables.credits_raw(spark, root))
+
+
+def artist_career_span(spark: SparkSession, root: str) -> DataFrame:
+    return credits.artist_career_span(tables.credits_raw(spark, root))
+
+
+def artist_genre_mix(spark: SparkSession, root: str) -> DataFrame:
+    return credits.artist_genre_mix(tables.credits_raw(spark, root))
+
+
+def artist_known_for(spark: SparkSession, root: str) -> DataFrame:
+    return credits.artist_known_for(tables.credits_raw(spark, root), current_film_catalog(spark, root))
+
+
+def artist_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return credits.artist_leaderboard(tables.credits_raw(spark, root), current_film_catalog(spark, root))
+
+
+def catalog_credit_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return credits.catalog_credit_coverage(tables.credits_raw(spark, root), current_film_catalog(spark, root))
+
+
+def rating_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return credits.rating_agreement(tables.credits_raw(spark, root), current_film_catalog(spark, root))
+
+
+def year_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return credits.year_agreement(tables.credits_raw(spark, root), current_film_catalog(spark, root))
+
+
+def credits_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return credits.credits_quality_report(tables.credits_raw(spark, root))
+
+
+def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return credits.artist_name_variants(tables.credits_raw(spark, root))
+
+
+def approx_distinct_artists_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return credits.approx_distinct_artists_by_genre(tables.credits_raw(spark, root))
