@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -29,12 +30,12 @@ def _folder(form: str):
     return fold
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc_casefold(s: pd.Series) -> pd.Series:
     return _folder("NFC")(s)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfkc_casefold(s: pd.Series) -> pd.Series:
     return _folder("NFKC")(s)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import benchmark, catalog, charts, credits, ingest, landing, model, trusted
+from cinelake.plans import benchmark, catalog, charts, credits, ingest, landing, model, network, stats, trusted
 from cinelake.sources import tables
 from cinelake.sources.box_office import scan_actor_benchmark as _scan_benchmark
 
@@ -243,3 +243,43 @@ def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_artists_by_genre(spark: SparkSession, root: str) -> DataFrame:
     return credits.approx_distinct_artists_by_genre(tables.credits_raw(spark, root))
+
+
+# ---- artist graph ----------------------------------------------------------------
+
+def co_star_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return network.co_star_pairs(tables.credits_raw(spark, root))
+
+
+def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_components(tables.credits_raw(spark, root))
+
+
+def separation_degrees(spark: SparkSession, root: str) -> DataFrame:
+    return network.separation_degrees(tables.credits_raw(spark, root))
+
+
+def artist_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return network.artist_pagerank(tables.credits_raw(spark, root))
+
+
+# ---- catalogue statistics -------------------------------------------------------
+
+def top_films_per_year(spark: SparkSession, root: str) -> DataFrame:
+    return stats.top_films_per_year(current_film_catalog(spark, root))
+
+
+def roi_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return stats.roi_by_year(current_film_catalog(spark, root))
+
+
+def budget_revenue_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return stats.budget_revenue_correlation(current_film_catalog(spark, root))
+
+
+def approx_budget_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return stats.approx_budget_quantiles(current_film_catalog(spark, root))
+
+
+def revenue_model(spark: SparkSession, root: str) -> DataFrame:
+    return stats.revenue_model(current_film_catalog(spark, root))

@@ -1,0 +1,27 @@
+"""Jobs compared with independent DuckDB SQL over the same raw tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from cinelake import queries as q
+from cinelake.plans import credits, ingest
+from tests.conftest import data_dir, duckdb_rows, normalized
+
+CASES = {
+    "credits_repeated_rows": (q.credits_repeated_rows, credits.CREDITS_REPEATED_ROWS_SQL),
+    "genre_year_matrix": (q.genre_year_matrix, credits.GENRE_YEAR_MATRIX_SQL),
+    "detail_fetch_stats": (q.detail_fetch_stats, ingest.DETAIL_FETCH_STATS_SQL),
+    "film_details": (q.film_details, ingest.FILM_DETAILS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, name, folder):
+    job, sql = CASES[name]
+    root = data_dir(folder)
+    got = normalized(job(spark, root).collect())
+    want = normalized(duckdb_rows(root, sql))
+    assert len(got) == len(want)
+    assert got == want
