@@ -283,3 +283,18 @@ def approx_budget_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_model(spark: SparkSession, root: str) -> DataFrame:
     return stats.revenue_model(current_film_catalog(spark, root))
+
+
+# ---- whole-lake refresh --------------------------------------------------------
+
+def daily_refresh(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """The revenue-versus-budget chart over all landing days up to ``day``
+    (default: the latest), as the daily refresh leaves it. The writing,
+    restartable version is ``cinelake.plans.jobs.run_daily_refresh``."""
+    from pyspark.sql import functions as F
+
+    snaps = trusted_snapshots_backfill(spark, root)
+    if day is not None:
+        snaps = snaps.where(F.col("dt") <= F.lit(day).cast("date"))
+    af = charts.actor_films(catalog.current_film_catalog(snaps), trusted_credits(spark, root))
+    return charts.revenue_vs_budget(af)
