@@ -32,16 +32,16 @@ def _type_ok(t: Column, kind: str) -> Column:
     return t.isNull() | (t == F.lit("VOID")) | ok
 
 
-def film_line_struct(line: str | Column) -> Column:
-    """Parse one raw film line into ``struct(reason, <13 typed fields>)``.
-
-    ``reason`` is ``'not_json'`` when the text is not one complete JSON
-    object, ``'bad_type'`` when a present, non-null field has the wrong JSON
-    type, and null for a readable line. Missing keys and JSON nulls give
-    null fields; keys beyond the 13 are ignored.
+def film_line_struct(line: str | Column, v: Column) -> Column:
+    """Typed fields of one raw film line: ``struct(reason, <13 fields>)``.
+
+    ``v`` is the line parsed once with ``try_parse_json`` (see
+    :func:`parsed_once`). ``reason`` is ``'not_json'`` when the text is not
+    one complete JSON object, ``'bad_type'`` when a present, non-null field
+    has the wrong JSON type, and null for a readable line. Missing keys and
+    JSON nulls give null fields; keys beyond the 13 are ignored.
     """
     line = F.col(line) if isinstance(line, str) else line
-    v = F.try_parse_json(line)
     is_object = v.isNotNull() & line.rlike(r"^\s*\{")
     checks = (
         [_type_ok(_field_type(v, n), "number") for n in LINE_INTEGER_FIELDS + LINE_FRACTION_FIELDS]
@@ -61,6 +61,21 @@ def film_line_struct(line: str | Column) -> Column:
     return F.struct(reason.alias("reason"), *fields)
 
 
+def computed_once(df, name: str, expr: Column):
+    """``df`` with column ``name`` = ``expr``, evaluated exactly once per row.
+
+    The value sits behind a one-element generator, so the optimizer cannot
+    inline a costly expression (a JSON parse) into each of the expressions or
+    pushed-down filters that read it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
+def parsed_once(df, line: str = "line", name: str = "v"):
+    """``df`` with ``name`` = the line parsed as a variant, once per row."""
+    return computed_once(df, name, F.try_parse_json(F.col(line)))
+
+
 # One element of a listing page's ``results``.
 LISTING_RESULT = T.StructType(
     [
@@ -103,9 +118,14 @@ def listing_body(body: str | Column) -> Column:
 
 
 def detail_fields(body: str | Column) -> Column:
-    """``struct(budget, imdb_id, runtime, revenue, title, release_date)`` of a detail body."""
+    """``struct(budget, imdb_id, runtime, revenue, title, release_date)`` of a
+    detail body. Callers read it through :func:`computed_once`."""
     body = F.col(body) if isinstance(body, str) else body
-    d = F.from_json(body, DETAIL_BODY)
+    return detail_columns(F.from_json(body, DETAIL_BODY))
+
+
+def detail_columns(d: Column) -> Column:
+    """Typed detail fields from a body parsed with ``DETAIL_BODY``."""
     return F.struct(
         d["budget"].cast("bigint").alias("budget"),
         d["imdb_id"].alias("imdb_id"),

@@ -45,7 +45,7 @@ def run_trusted_movies(
     )
     files.write_partitions(bad, quarantine_root, ["landing_date"])
     rows = trusted.trusted_movies(lines, day, collected_on)
-    rows.orderBy("imdb_id").write.mode("overwrite").partitionBy("data_coleta_tmdb").parquet(
+    rows.orderBy("data_coleta_tmdb", "imdb_id").write.mode("overwrite").partitionBy("data_coleta_tmdb").parquet(
         f"{snapshots_root.rstrip('/')}/dt={day}"
     )
     return True
@@ -70,7 +70,9 @@ def run_backfill(lines: DataFrame, snapshots_root: str, quarantine_root: str, pr
     )
     files.write_partitions(bad, quarantine_root, ["landing_date"])
     rows = trusted.trusted_from_parsed(parsed).select(*trusted.TRUSTED_COLUMNS, F.col("landing_date").alias("dt"))
-    ordered = rows.repartitionByRange("dt", "imdb_id").sortWithinPartitions("dt", "imdb_id")
+    # The writer needs rows sorted by its partition columns; sorting by them
+    # and then imdb_id satisfies it, so no later sort undoes the file order.
+    ordered = rows.repartitionByRange("dt", "imdb_id").sortWithinPartitions("dt", "data_coleta_tmdb", "imdb_id")
     files.write_partitions(ordered, snapshots_root, ["dt", "data_coleta_tmdb"])
     for d in todo:
         _marker(spark, f"{progress_root.rstrip('/')}/day={d}")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinelake.functions.json import detail_fields
+from cinelake.functions.json import DETAIL_BODY, computed_once, detail_columns
 from cinelake.sources import files
 
 
@@ -48,8 +48,10 @@ def read_detail_table(spark: SparkSession, updates_root: str) -> DataFrame:
     """The current detail table: each id's latest update, bodies parsed."""
     u = spark.read.parquet(updates_root)
     latest = u.withColumn("_rn", F.row_number().over(Window.partitionBy("id").orderBy(F.col("batch").desc())))
-    latest = latest.where("_rn = 1")
-    d = F.when(F.col("c.status") == 200, detail_fields(F.col("c.body")))
+    latest = computed_once(
+        latest.where("_rn = 1"), "_d", F.when(F.col("c.status") == 200, F.from_json(F.col("c.body"), DETAIL_BODY))
+    )
+    d = detail_columns(F.col("_d"))
     return latest.select(
         "id",
         F.col("c.status").alias("status"),
