@@ -20,57 +20,80 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group", max_iter: int = 1000) -> DataFrame:
+def _round(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cache one round's result and mark it for a reliable checkpoint.
+
+    Returns ``(cached, leaf)``. The next action on ``leaf`` computes the
+    round once into the cache and writes the checkpoint from it; plans built
+    on ``leaf`` start from the checkpoint, so they do not grow with the
+    number of rounds (a round that reads the previous result twice would
+    otherwise double the plan every round).
+    """
+    cached = df.persist()
+    return cached, cached.checkpoint(eager=False)
+
+
+def connected_components(
+    memberships: DataFrame, node: str = "node", group: str = "group", max_iter: int = 1000
+) -> DataFrame:
     """``(node, component)``: each node's component labelled by its smallest node.
 
     Min-label propagation over the bipartite node-group graph: a group takes
     the smallest label of its nodes, a node the smallest label of its groups.
-    Converges in O(diameter) rounds; each round is two aggregations, and
-    both combine map-side so a hub node or a huge group never lands whole in
-    one task.
+    Converges in O(diameter) rounds; each round is two aggregations, both
+    combined map-side, so a hub node or a huge group never lands whole in
+    one task. Each round is one Spark job (a count of changed labels), cached
+    and checkpointed from the cache (see :func:`_round`).
     """
     m = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
     labels = _cut(m.select("n").distinct().withColumn("label", F.col("n")))
+    cached = None
     for _ in range(max_iter):
         g_min = m.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         n_min = m.join(g_min, "g").groupBy("n").agg(F.min("gl").alias("nl"))
         new = labels.join(n_min, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"), F.col("label").alias("old")
+            "n",
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+            F.col("label").alias("old"),
         )
-        new = _cut(new)
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
+        new_cached, new = _round(new)
+        changed = new.where(F.col("label") != F.col("old")).count()
+        if cached is not None:
+            cached.unpersist()
+        cached = new_cached
         labels = new.select("n", "label")
         if changed == 0:
             break
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
-def bfs_hops(memberships: DataFrame, source, node: str = "node", group: str = "group", max_iter: int = 100000) -> DataFrame:
+def bfs_hops(
+    memberships: DataFrame, source, node: str = "node", group: str = "group", max_iter: int = 100000
+) -> DataFrame:
     """``(node, hops)`` for every node reachable from ``source``: the fewest
     node-to-node links on a path, 0 for the source. Each round expands the
-    frontier through its groups; visited nodes and groups are never expanded
-    again."""
+    frontier through its not yet used groups to not yet visited nodes; each
+    round's sets are cached and checkpointed (see :func:`_round`)."""
     m = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
-    frontier = _cut(m.where(F.col("n") == F.lit(source)).select("n").distinct().withColumn("hops", F.lit(0)))
-    visited = frontier
-    seen_groups = None
+    visited = _cut(m.where(F.col("n") == F.lit(source)).select("n").distinct().withColumn("hops", F.lit(0)))
+    frontier = visited
+    used = m.limit(0).select("g")
     d = 0
-    while d < max_iter and not frontier.isEmpty():
-        groups = m.join(frontier.select("n"), "n").select("g").distinct()
-        if seen_groups is not None:
-            groups = groups.join(seen_groups, "g", "left_anti")
-        groups = _cut(groups)
-        seen_groups = groups if seen_groups is None else _cut(seen_groups.unionByName(groups))
+    while d < max_iter:
+        _, groups = _round(m.join(frontier.select("n"), "n").select("g").distinct().join(used, "g", "left_anti"))
         d += 1
-        nxt = (
+        _, nxt = _round(
             m.join(groups, "g")
             .select("n")
             .distinct()
             .join(visited.select("n"), "n", "left_anti")
             .withColumn("hops", F.lit(d))
         )
-        frontier = _cut(nxt)
-        visited = _cut(visited.unionByName(frontier))
+        if nxt.count() == 0:
+            break
+        _, used = _round(used.unionByName(groups))
+        _, visited = _round(visited.unionByName(nxt))
+        frontier = nxt
     return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
 
 
@@ -86,21 +109,25 @@ def pagerank(
     nodes: DataFrame,
     pairs: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_iter: int = 200,
+    tol: float = 1e-5,
+    max_iter: int = 300,
 ) -> DataFrame:
     """PageRank of an undirected, unweighted graph: ``(node, degree, rank)``.
 
     Solves rank(v) = (1-d)/N + d * (sum over neighbours u of rank(u)/deg(u)
     + S/N), with S the total rank of nodes without neighbours, by power
-    iteration until the largest change is below ``tol`` (ranks sum to 1).
+    iteration from a degree-proportional start (close to the answer on an
+    undirected graph). It stops when no rank changes by more than ``tol``
+    relative to itself, which bounds the remaining relative error by about
+    ``tol * d / (1 - d)``.
+
     The directed edge list is hash-partitioned by source once and
-    checkpointed, so each round shuffles only the per-node contributions.
+    checkpointed, so each round shuffles only per-node contributions. Each
+    round is one Spark job: the new ranks are cached while one aggregate
+    reads the largest change and the next dangling mass, and the round is
+    checkpointed from the cache (see :func:`_round`).
     """
     spark = nodes.sparkSession
-    n_nodes = nodes.count()
-    if n_nodes == 0:
-        return nodes.select(F.col("node"), F.lit(0).cast("bigint").alias("degree"), F.lit(0.0).alias("rank"))
     directed = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
@@ -112,27 +139,35 @@ def pagerank(
         .select("node", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
         .repartition(parts, "node")
     )
+    totals = info.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("degree") + 1).alias("w")).first()
+    n_nodes = totals.n
+    if n_nodes == 0:
+        return info.withColumn("rank", F.lit(0.0))
     edges = _cut(directed.repartition(parts, "src"))
     base = (1.0 - damping) / n_nodes
-    rank = _cut(info.withColumn("rank", F.lit(1.0 / n_nodes)))
+    cached = info.withColumn("rank", (F.col("degree") + 1) / F.lit(float(totals.w))).persist()
+    rank = cached
+    dangling = rank.where(F.col("degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = rank.where(F.col("degree") == 0).agg(F.sum("rank")).first()[0] or 0.0
         share = rank.where(F.col("degree") > 0).select(
             F.col("node").alias("src"), (F.col("rank") / F.col("degree")).alias("w")
         )
         contrib = edges.join(share, "src").groupBy("dst").agg(F.sum("w").alias("c"))
-        new = (
-            rank.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
-            .select(
-                "node",
-                "degree",
-                (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n_nodes))).alias("rank"),
-                F.col("rank").alias("old"),
-            )
+        new = rank.join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+            "node",
+            "degree",
+            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n_nodes))).alias("rank"),
+            F.col("rank").alias("old"),
         )
-        new = _cut(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        new_cached, new = _round(new)
+        stats = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
+            F.sum(F.when(F.col("degree") == 0, F.col("rank"))).alias("dangling"),
+        ).first()
+        cached.unpersist()
+        cached = new_cached
         rank = new.select("node", "degree", "rank")
-        if delta is not None and delta < tol:
+        dangling = stats.dangling or 0.0
+        if stats.delta is not None and stats.delta < tol:
             break
     return rank

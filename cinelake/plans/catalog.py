@@ -109,19 +109,18 @@ def film_history_scd2(snapshots: DataFrame) -> DataFrame:
 
 
 def merge_history(history: DataFrame, new_snapshots: DataFrame) -> DataFrame:
-    """Extend a history table with later days without touching closed intervals.
+    """Extend a history table with later snapshot days.
 
-    Only each film's open interval can change, so the new days' states are
-    re-run together with the open interval's state; closed rows pass through
-    unchanged. Returns ``(closed_unchanged, reworked)`` as one DataFrame with
-    the reworked rows, for the caller to append the newly closed ones and
-    replace the open ones.
+    Only each film's open interval can change when later days arrive, so the
+    open intervals (as observations on their first day) are re-run together
+    with the new days' states; closed intervals are not touched. Returns the
+    re-run rows: the newly closed intervals and the new open ones.
     """
-    open_rows = history.where("is_current").select(
-        "imdb_id", *STATE_COLUMNS, F.col("valid_from").alias("dt")
-    )
-    rerun = film_history_scd2(open_rows.unionByName(film_states(new_snapshots).select(open_rows.columns)))
-    return rerun
+    open_rows = history.where("is_current").select("imdb_id", F.col("valid_from").alias("dt"), *STATE_COLUMNS)
+    new_states = film_states(new_snapshots).select("imdb_id", "dt", *STATE_COLUMNS)
+    # States are already one row per (film, day); taking their maximum again
+    # is the identity, so the interval builder can run on them directly.
+    return film_history_scd2(open_rows.unionByName(new_states))
 
 
 def snapshot_diff(

@@ -276,3 +276,43 @@ WITH rows AS (
 )
 SELECT genre, year, count(DISTINCT id) AS films FROM parts WHERE genre <> '' GROUP BY ALL
 """
+
+# Per artist: films, first and last year, active years and the longest pause.
+ARTIST_CAREER_SPAN_SQL = r"""
+WITH r AS (
+  SELECT trim(id, ' ') AS id, nullif(trim(nomeArtista, ' '), '') AS n,
+         CASE WHEN regexp_full_match(trim(anoLancamento, ' '), '[+-]?[0-9]+')
+              THEN CAST(trim(anoLancamento, ' ') AS INTEGER) END AS y
+  FROM credits_raw
+), named AS (
+  SELECT * FROM r WHERE n IS NOT NULL
+), years AS (
+  SELECT DISTINCT n, y FROM named WHERE y IS NOT NULL
+), gaps AS (
+  SELECT n, max(y - prev - 1) AS gap
+  FROM (SELECT n, y, lag(y) OVER (PARTITION BY n ORDER BY y) AS prev FROM years)
+  GROUP BY n
+)
+SELECT named.n AS nomeArtista, count(DISTINCT id) AS films, min(y) AS first_year, max(y) AS last_year,
+       count(DISTINCT y) AS active_years, any_value(gaps.gap) AS longest_gap
+FROM named LEFT JOIN gaps USING (n)
+GROUP BY named.n
+"""
+
+# Per artist and genre: distinct films with that genre and their share.
+ARTIST_GENRE_MIX_SQL = r"""
+WITH pairs AS (
+  SELECT DISTINCT trim(id, ' ') AS id, trim(nomeArtista, ' ') AS n
+  FROM credits_raw WHERE nullif(trim(nomeArtista, ' '), '') IS NOT NULL
+), film_genres AS (
+  SELECT DISTINCT id, genre FROM (
+    SELECT trim(id, ' ') AS id, regexp_replace(unnest(string_split(genero, ',')), '^\s+|\s+$', '', 'g') AS genre
+    FROM credits_raw WHERE genero IS NOT NULL
+  ) WHERE genre <> ''
+), totals AS (
+  SELECT n, count(*) AS total FROM pairs GROUP BY n
+)
+SELECT p.n AS nomeArtista, g.genre, count(*) AS films, count(*) / any_value(t.total) AS share
+FROM pairs p JOIN film_genres g USING (id) JOIN totals t USING (n)
+GROUP BY p.n, g.genre
+"""

@@ -221,3 +221,39 @@ def run_daily_refresh(lines: DataFrame, credits_raw: DataFrame, lake_root: str,
 
     step("charts", rebuild_charts)
     return spark.read.parquet(f"{root}/charts/revenue_vs_budget")
+
+
+def run_film_history(spark: SparkSession, snapshots_root: str, history_root: str) -> DataFrame:
+    """Merge snapshot days newer than the last merged day into the history.
+
+    Closed intervals live under ``closed/`` and are only ever appended to;
+    open intervals live in versioned folders ``open/v=<last day>``. A run
+    re-runs the open intervals with the new days, appends the intervals that
+    closed (tagged with the merged day, so a retry replaces its own append)
+    and writes the new open version. Returns the whole history.
+    """
+    root = history_root.rstrip("/")
+    snaps = files.scan_snapshots(spark, snapshots_root)
+    versions = sorted(
+        n[2:] for n in files.list_subfolders(spark, f"{root}/open") if n.startswith("v=") and _done(spark, f"{root}/open/{n}")
+    )
+    last = versions[-1] if versions else None
+    new = snaps if last is None else snaps.where(F.col("dt") > F.lit(last).cast("date"))
+    days = sorted(str(r.dt) for r in new.select("dt").distinct().collect())
+    if days:
+        if last is None:
+            rows = catalog.film_history_scd2(new)
+        else:
+            rows = catalog.merge_history(spark.read.parquet(f"{root}/open/v={last}"), new)
+        top = days[-1]
+        closed = rows.where(~F.col("is_current")).withColumn("merged", F.lit(top))
+        files.write_partitions(closed, f"{root}/closed", ["merged"])
+        rows.where("is_current").write.mode("overwrite").parquet(f"{root}/open/v={top}")
+        last = top
+    if last is None:
+        raise ValueError("no snapshot days to merge")
+    hist = spark.read.parquet(f"{root}/open/v={last}")
+    if files.path_exists(spark, f"{root}/closed"):
+        schema = hist.schema.add("merged", "string")
+        hist = spark.read.schema(schema).parquet(f"{root}/closed").drop("merged").unionByName(hist)
+    return hist

@@ -40,6 +40,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a table stored in fewer partitions than the session has cores
     (a few large files) before costly per-row work; larger inputs keep
     their scan partitioning and pay no shuffle."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 

@@ -207,3 +207,21 @@ def latest_day_trusted(lines: DataFrame) -> DataFrame:
     rows = trusted_snapshots_backfill(lines)
     latest = rows.agg(F.max("dt").alias("dt"))
     return rows.join(F.broadcast(latest), "dt", "left_semi").select(*TRUSTED_COLUMNS)
+
+
+# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+
+# Rated comedy credits of the two compared artists, values trimmed of spaces.
+TRUSTED_CREDITS_SQL = r"""
+WITH t AS (
+  SELECT trim(id, ' ') AS id, coalesce(trim(genero, ' '), '') AS genero, trim(numeroVotos, ' ') AS numeroVotos,
+         trim(anoLancamento, ' ') AS anoLancamento, trim(notaMedia, ' ') AS notaMedia,
+         trim(titulosMaisConhecidos, ' ') AS titulosMaisConhecidos, trim(nomeArtista, ' ') AS nomeArtista
+  FROM credits_raw
+)
+SELECT * FROM t
+WHERE contains(genero, 'Comedy')
+  AND nomeArtista IN ('Marlo Quenby', 'Tavisa Varnholt')
+  AND regexp_full_match(notaMedia, '[+-]?[0-9]+(\.[0-9]*)?')
+  AND CAST(notaMedia AS DOUBLE) > 0
+"""

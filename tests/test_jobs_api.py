@@ -139,3 +139,22 @@ def test_trusted_snapshot_files_are_ordered(spark, scratch_dir):
     paths = sorted(glob.glob(os.path.join(snap, f"dt={day}", "*", "*.parquet")))
     ids = [i for p in paths for i in pq.read_table(p, columns=["imdb_id"]).column(0).to_pylist()]
     assert ids == sorted(ids) and len(ids) == q.trusted_movies(spark, root, day).count()
+
+
+def test_film_history_merges_days_incrementally(spark, scratch_dir):
+    root = data_dir("sf0.01")
+    lines = tables.landed_movie_lines(spark, root)
+    days = jobs.landing_days(lines)
+    snap = os.path.join(scratch_dir, "snap")
+    hist_root = os.path.join(scratch_dir, "history")
+    first = lines.where(lines.landing_path.contains(days[0].replace("-", "/")))
+    jobs.run_backfill(first, snap, os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "p"))
+    jobs.run_film_history(spark, snap, hist_root)
+    closed_before = glob.glob(os.path.join(hist_root, "closed", "*", "*.parquet"))
+    jobs.run_backfill(lines, snap, os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "p"))
+    hist = jobs.run_film_history(spark, snap, hist_root)
+    assert normalized(hist.collect()) == normalized(q.film_history_scd2(spark, root).select(hist.columns).collect())
+    # Files of intervals closed earlier are never rewritten.
+    assert all(os.path.exists(p) for p in closed_before)
+    again = jobs.run_film_history(spark, snap, hist_root)
+    assert normalized(again.collect()) == normalized(hist.collect())

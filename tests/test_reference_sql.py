@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinelake import queries as q
-from cinelake.plans import credits, ingest
+from cinelake.plans import credits, ingest, network, trusted
 from tests.conftest import data_dir, duckdb_rows, normalized
 
 CASES = {
@@ -13,6 +13,10 @@ CASES = {
     "genre_year_matrix": (q.genre_year_matrix, credits.GENRE_YEAR_MATRIX_SQL),
     "detail_fetch_stats": (q.detail_fetch_stats, ingest.DETAIL_FETCH_STATS_SQL),
     "film_details": (q.film_details, ingest.FILM_DETAILS_SQL),
+    "trusted_credits": (q.trusted_credits, trusted.TRUSTED_CREDITS_SQL),
+    "artist_career_span": (q.artist_career_span, credits.ARTIST_CAREER_SPAN_SQL),
+    "artist_genre_mix": (q.artist_genre_mix, credits.ARTIST_GENRE_MIX_SQL),
+    "co_star_pairs": (q.co_star_pairs, network.CO_STAR_PAIRS_SQL),
 }
 
 
