@@ -33,6 +33,21 @@ def _round(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cached, cached.checkpoint(eager=False)
 
 
+def index_nodes(memberships: DataFrame, node: str = "node", group: str = "group") -> tuple[DataFrame, DataFrame]:
+    """Replace node and group names by 64-bit ids: ``(edges(n, g), names(node, n))``.
+
+    Node ids follow the names' order (a range-partitioned sort numbered with
+    ``monotonically_increasing_id``), so the smallest id is the smallest
+    name. Both tables are checkpointed, which fixes the ids for every later
+    use. The algorithms then shuffle longs instead of strings.
+    """
+    m = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).distinct()
+    names = _cut(m.select("node").distinct().orderBy("node").withColumn("n", F.monotonically_increasing_id()))
+    groups = _cut(m.select("grp").distinct().withColumn("g", F.monotonically_increasing_id()))
+    edges = _cut(m.join(names, "node").join(groups, "grp").select("n", "g"))
+    return edges, names
+
+
 def connected_components(
     memberships: DataFrame, node: str = "node", group: str = "group", max_iter: int = 1000
 ) -> DataFrame:
@@ -45,7 +60,7 @@ def connected_components(
     one task. Each round is one Spark job (a count of changed labels), cached
     and checkpointed from the cache (see :func:`_round`).
     """
-    m = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
+    m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     labels = _cut(m.select("n").distinct().withColumn("label", F.col("n")))
     cached = None
     for _ in range(max_iter):
@@ -74,7 +89,7 @@ def bfs_hops(
     node-to-node links on a path, 0 for the source. Each round expands the
     frontier through its not yet used groups to not yet visited nodes; each
     round's sets are cached and checkpointed (see :func:`_round`)."""
-    m = _cut(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct())
+    m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).distinct()
     visited = _cut(m.where(F.col("n") == F.lit(source)).select("n").distinct().withColumn("hops", F.lit(0)))
     frontier = visited
     used = m.limit(0).select("g")
@@ -131,8 +146,11 @@ def pagerank(
     directed = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     )
-    degree = directed.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Built once; already partitioned by source, so the degree count and every
+    # round's join with the per-source shares need no shuffle of the edges.
+    edges = _cut(directed.repartition(parts, "src"))
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     info = _cut(
         nodes.select("node")
         .join(degree.withColumnRenamed("src", "node"), "node", "left")
@@ -143,7 +161,6 @@ def pagerank(
     n_nodes = totals.n
     if n_nodes == 0:
         return info.withColumn("rank", F.lit(0.0))
-    edges = _cut(directed.repartition(parts, "src"))
     base = (1.0 - damping) / n_nodes
     cached = info.withColumn("rank", (F.col("degree") + 1) / F.lit(float(totals.w))).persist()
     rank = cached

@@ -186,3 +186,23 @@ def popularity_changes(snapshots: DataFrame) -> DataFrame:
         change.alias("change"),
         (F.try_divide(change, F.col("prev_popularidade")) * 100).alias("pct"),
     )
+
+
+# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+
+
+def _latest(c: str) -> str:
+    return f"max({{'d': dt, 'v': {c}}}) FILTER (WHERE {c} IS NOT NULL).v AS {c}"
+
+
+def current_film_catalog_sql(snapshots_sql: str) -> str:
+    """SQL of the current film table over a snapshot query."""
+    cols = ",\n       ".join(_latest(c) for c in CATALOG_VALUE_COLUMNS)
+    return f"""
+WITH s AS ({snapshots_sql})
+SELECT imdb_id,
+       {cols},
+       min(dt) AS first_dt, max(dt) AS last_dt
+FROM s GROUP BY imdb_id
+"""
+

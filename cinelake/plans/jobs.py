@@ -107,11 +107,13 @@ def run_star_schema(spark: SparkSession, snapshots_root: str, refined_root: str,
 
 
 def run_current_catalog(spark: SparkSession, snapshots_root: str, state_root: str, until: str | None = None) -> DataFrame:
-    """Upsert each snapshot day, in ascending order, into the current film table.
+    """Upsert the snapshot days not yet applied into the current film table.
 
-    Each applied day leaves a complete version folder ``v=<day>``; a restart
-    resumes after the latest complete version and re-applying a day gives
-    the same table. Returns the current table.
+    Versions are complete folders ``v=<last applied day>``; a restart resumes
+    after the latest complete version. The upsert ("latest day, then largest
+    value" per column) is associative and idempotent, so all pending days are
+    merged in one pass and give the same table as applying them one by one;
+    re-applying a day changes nothing. Returns the current table.
     """
     snaps = files.scan_snapshots(spark, snapshots_root)
     days = sorted(str(r.dt) for r in snaps.select("dt").distinct().collect())
@@ -123,14 +125,12 @@ def run_current_catalog(spark: SparkSession, snapshots_root: str, state_root: st
     )
     last = applied[-1] if applied else None
     state = spark.read.parquet(f"{root}/v={last}") if last else None
-    for d in days:
-        if last is not None and d <= last:
-            continue
-        day_rows = snaps.where(F.col("dt") == F.lit(d).cast("date"))
-        state = catalog.upsert_catalog(state, day_rows)
-        state.write.mode("overwrite").parquet(f"{root}/v={d}")
-        state = spark.read.parquet(f"{root}/v={d}")
-        last = d
+    pending = [d for d in days if last is None or d > last]
+    if pending:
+        rows = snaps.where(F.col("dt").isin([F.lit(d).cast("date") for d in pending]))
+        state = catalog.upsert_catalog(state, rows)
+        state.write.mode("overwrite").parquet(f"{root}/v={pending[-1]}")
+        state = spark.read.parquet(f"{root}/v={pending[-1]}")
     if state is None:
         raise ValueError("no snapshot days to apply")
     return catalog.catalog_from_state(state)

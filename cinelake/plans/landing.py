@@ -135,3 +135,38 @@ def dedupe_landed_films(lines: DataFrame) -> DataFrame:
         .where(F.col("_rn") == 1)
         .select("run", F.col("f.id").alias("id"), "landing_date", "landing_path", "line_no", "line")
     )
+
+
+# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+
+# Landed lines with their landing day and whether they hold one JSON object.
+LANDED_LINES_SQL = r"""
+SELECT landing_path, line_no, line,
+       make_date(CAST(regexp_extract(landing_path, '(\d{4})/(\d{2})/(\d{2})/([^/]+)/parte_(\d+)\.[A-Za-z]+$', 1) AS INTEGER),
+                 CAST(regexp_extract(landing_path, '(\d{4})/(\d{2})/(\d{2})/([^/]+)/parte_(\d+)\.[A-Za-z]+$', 2) AS INTEGER),
+                 CAST(regexp_extract(landing_path, '(\d{4})/(\d{2})/(\d{2})/([^/]+)/parte_(\d+)\.[A-Za-z]+$', 3) AS INTEGER)) AS landing_date,
+       coalesce(json_type(CASE WHEN json_valid(line) THEN line ELSE '0' END) = 'OBJECT', false) AS is_object,
+       CASE WHEN coalesce(json_type(CASE WHEN json_valid(line) THEN line ELSE '0' END) = 'OBJECT', false)
+            THEN line ELSE '{}' END AS obj
+FROM landed_movie_lines
+"""
+
+# A field is well typed when missing, JSON null, or of its JSON type.
+_NUMBER_OK = "coalesce(json_type(obj, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true)"
+_BOOLEAN_OK = "coalesce(json_type(obj, '$.{f}') IN ('BOOLEAN', 'NULL'), true)"
+_STRING_OK = "coalesce(json_type(obj, '$.{f}') IN ('VARCHAR', 'NULL'), true)"
+WELL_TYPED_SQL = " AND ".join(
+    [_NUMBER_OK.format(f=f) for f in ("Ano", "Genre_ID", "id", "vote_count", "budget", "runtime", "revenue", "popularity", "vote_average")]
+    + [_BOOLEAN_OK.format(f="adult")]
+    + [_STRING_OK.format(f=f) for f in ("title", "release_date", "imdb_id")]
+)
+
+# Landed lines that cannot be read as a film record, with the reason.
+LANDED_LINE_QUARANTINE_SQL = f"""
+WITH l AS ({LANDED_LINES_SQL})
+SELECT landing_path, line_no, line, landing_date,
+       CASE WHEN NOT is_object THEN 'not_json' ELSE 'bad_type' END AS reason
+FROM l
+WHERE NOT is_object OR NOT ({WELL_TYPED_SQL})
+"""
+

@@ -42,26 +42,44 @@ def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
     )
 
 
+def _indexed(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The membership graph on 64-bit ids, and the id of each artist name."""
+    return graph.index_nodes(_memberships(credits))
+
+
 def collaboration_components(credits: DataFrame) -> DataFrame:
     """Each artist's connected component (its smallest name) and its size."""
-    comp = graph.connected_components(_memberships(credits))
+    edges, names = _indexed(credits)
+    comp = graph.connected_components(edges, "n", "g")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("nomeArtista"), "component", "size")
+    labels = names.select(F.col("n").alias("component"), F.col("node").alias("component_name"))
+    return (
+        comp.join(sizes, "component")
+        .join(names.withColumnRenamed("n", "n_"), F.col("n") == F.col("n_"))
+        .join(labels, "component")
+        .select(F.col("node").alias("nomeArtista"), F.col("component_name").alias("component"), "size")
+    )
 
 
 def separation_degrees(credits: DataFrame, source: str = SEPARATION_SOURCE) -> DataFrame:
     """Fewest shared-film links from ``source`` to every reachable artist."""
-    return graph.bfs_hops(_memberships(credits), source).select(F.col("node").alias("nomeArtista"), "hops")
+    edges, names = _indexed(credits)
+    ids = [r.n for r in names.where(F.col("node") == source).select("n").collect()]
+    if not ids:
+        return names.limit(0).select(F.col("node").alias("nomeArtista"), F.lit(0).alias("hops"))
+    hops = graph.bfs_hops(edges, ids[0], "n", "g")
+    return hops.join(names, "n").select(F.col("node").alias("nomeArtista"), "hops")
 
 
 def artist_pagerank(credits: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of every artist in the shared-film graph, with its degree."""
-    m = _memberships(credits)
-    nodes = m.select("node").distinct()
-    pairs = graph.neighbour_pairs(m)
+    edges, names = _indexed(credits)
+    nodes = names.select(F.col("n").alias("node"))
+    pairs = graph.neighbour_pairs(edges, "n", "g")
     r = graph.pagerank(nodes, pairs, damping=damping)
-    return r.select(F.col("node").alias("nomeArtista"), "degree", "rank")
-
+    return r.join(names.select(F.col("n").alias("node"), F.col("node").alias("nomeArtista")), "node").select(
+        "nomeArtista", "degree", "rank"
+    )
 
 # ---- reference SQL (DuckDB over the raw tables), used by the tests ----
 

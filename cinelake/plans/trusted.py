@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import decimal_text, integer_text, trim_spaces
-from cinelake.plans.landing import parse_landed_lines
+from cinelake.plans.landing import LANDED_LINES_SQL, WELL_TYPED_SQL, parse_landed_lines
 
 # Raw film field -> trusted column name.
 TRUSTED_NAMES = {
@@ -225,3 +225,29 @@ WHERE contains(genero, 'Comedy')
   AND regexp_full_match(notaMedia, '[+-]?[0-9]+(\.[0-9]*)?')
   AND CAST(notaMedia AS DOUBLE) > 0
 """
+
+# The trusted rows of every landing day, with dt = the day (collection date = the day).
+TRUSTED_SNAPSHOTS_BACKFILL_SQL = f"""
+WITH l AS ({LANDED_LINES_SQL}),
+good AS (SELECT * FROM l WHERE is_object AND {WELL_TYPED_SQL}),
+typed AS (
+  SELECT CAST(trunc(CAST(json_extract(obj, '$.Ano') AS DOUBLE)) AS BIGINT) AS anoLancamento_tmdb,
+         CAST(trunc(CAST(json_extract(obj, '$.Genre_ID') AS DOUBLE)) AS BIGINT) AS id_genero,
+         CAST(json_extract(obj, '$.adult') AS BOOLEAN) AS adulto,
+         CAST(trunc(CAST(json_extract(obj, '$.budget') AS DOUBLE)) AS BIGINT) AS orcamento,
+         CAST(trunc(CAST(json_extract(obj, '$.id') AS DOUBLE)) AS BIGINT) AS id_tmdb,
+         CAST(json_extract(obj, '$.popularity') AS DOUBLE) AS popularidade,
+         CAST(trunc(CAST(json_extract(obj, '$.revenue') AS DOUBLE)) AS BIGINT) AS receita,
+         CAST(trunc(CAST(json_extract(obj, '$.runtime') AS DOUBLE)) AS INTEGER) AS duracao,
+         json_extract_string(obj, '$.title') AS titulo,
+         CAST(json_extract(obj, '$.vote_average') AS DOUBLE) AS votacao_media,
+         CAST(trunc(CAST(json_extract(obj, '$.vote_count') AS DOUBLE)) AS INTEGER) AS contagem_de_voto,
+         json_extract_string(obj, '$.imdb_id') AS imdb_id,
+         landing_date AS data_coleta_tmdb,
+         landing_date AS dt
+  FROM good
+)
+SELECT * FROM typed
+WHERE orcamento > 0 AND receita > 0 AND contagem_de_voto >= 30 AND duracao >= 80 AND imdb_id IS NOT NULL
+"""
+

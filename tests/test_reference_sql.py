@@ -29,3 +29,43 @@ def test_job_matches_reference_sql(spark, name, folder):
     want = normalized(duckdb_rows(root, sql))
     assert len(got) == len(want)
     assert got == want
+
+
+from cinelake.plans import catalog, charts, landing  # noqa: E402
+
+CHAIN = {
+    "landed_line_quarantine": (q.landed_line_quarantine, landing.LANDED_LINE_QUARANTINE_SQL),
+    "trusted_snapshots_backfill": (q.trusted_snapshots_backfill, trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL),
+    "current_film_catalog": (
+        q.current_film_catalog,
+        catalog.current_film_catalog_sql(trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL),
+    ),
+    "revenue_vs_budget": (
+        q.revenue_vs_budget,
+        charts.revenue_vs_budget_sql(
+            catalog.current_film_catalog_sql(trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL), trusted.TRUSTED_CREDITS_SQL
+        ),
+    ),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CHAIN))
+def test_core_chain_matches_reference_sql(spark, name, folder):
+    if name == "revenue_vs_budget" and folder == "odd":
+        pytest.skip("the odd credits hold a conflicting film/artist pair; see test_charts_fail_on_conflicting_credits")
+    job, sql = CHAIN[name]
+    root = data_dir(folder)
+    got = normalized(job(spark, root).collect())
+    want = normalized(duckdb_rows(root, sql))
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_charts_fail_on_conflicting_credits(spark):
+    """The odd credits give one film and artist two different release years,
+    so actor_films, and every chart built on it, must stop with an error."""
+    from pyspark.errors import PySparkException
+
+    with pytest.raises(PySparkException, match="conflicting credit rows"):
+        q.revenue_vs_budget(spark, data_dir("odd")).collect()
