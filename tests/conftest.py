@@ -76,3 +76,35 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
     for name in ("listing_pages", "detail_responses", "landed_movie_lines", "credits_raw", "box_office_files"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con.execute(sql).fetchall()
+
+
+def assert_rows_close(got, want, rel: float = 1e-9) -> None:
+    """Compare row sets: exact for non-float values, relative tolerance for floats."""
+    def key(r):
+        return repr(tuple(None if isinstance(v, float) else v for v in r))
+
+    g = sorted(normalized_raw(got), key=key)
+    w = sorted(normalized_raw(want), key=key)
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                assert x is not None and y is not None, (a, b)
+                assert abs(x - y) <= rel * max(1.0, abs(x), abs(y)), (a, b)
+            else:
+                assert x == y, (a, b)
+
+
+def normalized_raw(rows) -> list[tuple]:
+    out = []
+    for r in rows:
+        vals = []
+        for v in r:
+            if isinstance(v, decimal.Decimal):
+                v = float(v)
+            elif isinstance(v, dt.datetime) and v.tzinfo is not None:
+                v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+            vals.append(v)
+        out.append(tuple(vals))
+    return out

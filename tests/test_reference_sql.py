@@ -69,3 +69,16 @@ def test_charts_fail_on_conflicting_credits(spark):
 
     with pytest.raises(PySparkException, match="conflicting credit rows"):
         q.revenue_vs_budget(spark, data_dir("odd")).collect()
+
+
+CURRENT_SQL = catalog.current_film_catalog_sql(trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL)
+CHART_SQL = charts.chart_sql(charts.actor_films_sql(CURRENT_SQL, trusted.TRUSTED_CREDITS_SQL))
+
+
+@pytest.mark.parametrize("name", sorted(CHART_SQL))
+def test_charts_match_reference_sql(spark, name):
+    from tests.conftest import assert_rows_close
+
+    root = data_dir("sf0.01")
+    got = getattr(q, name)(spark, root).collect()
+    assert_rows_close(got, duckdb_rows(root, CHART_SQL[name]))
