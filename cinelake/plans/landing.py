@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.json import film_line_struct, parsed_once
+from cinelake.sources.tables import spread
 
 _PATH = r"(\d{4})/(\d{2})/(\d{2})/([^/]+)/parte_(\d+)\.[A-Za-z]+$"
 
@@ -36,16 +37,6 @@ def path_part(path: str = "landing_path"):
     return F.regexp_extract(F.col(path), _PATH, 5).try_cast("int")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer partitions than the session has cores
-    (a few large files) before costly per-row work; larger inputs keep
-    their scan partitioning and pay no shuffle."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Add ``landing_date``, ``run``, ``part`` and the parsed struct ``f`` to raw lines."""
     base = parsed_once(spread(lines.select("landing_path", "line_no", "line")))

@@ -7,9 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = ("listing_pages", "detail_responses", "landed_movie_lines", "credits_raw", "box_office_files")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer partitions than the session has cores
+    (a few large files) so per-row parsing and cleaning use every core.
+    Inputs with enough partitions keep their scan partitioning and pay no
+    shuffle; streaming inputs are left as they are."""
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<root>/<name>.parquet``, spread over the
+    session's cores when it arrives in fewer partitions."""
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def listing_pages(spark: SparkSession, root: str) -> DataFrame:
