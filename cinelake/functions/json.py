@@ -6,17 +6,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Fields of a landed raw film line, grouped by the JSON type each must have.
-# Integral numbers keep their integer part when written with a fraction.
-LINE_INTEGER_FIELDS = ("Ano", "Genre_ID", "id", "vote_count", "budget", "runtime", "revenue")
-LINE_FRACTION_FIELDS = ("popularity", "vote_average")
-LINE_BOOLEAN_FIELDS = ("adult",)
-LINE_STRING_FIELDS = ("title", "release_date", "imdb_id")
+# The declared schema of a landed raw film line. Integral fields keep the
+# integer part of a number written with a fraction (79.9 gives 79).
+RAW_FILM_SCHEMA = T.StructType(
+    [
+        T.StructField("Ano", T.LongType()),
+        T.StructField("Genre_ID", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("release_date", T.StringType()),
+        T.StructField("popularity", T.DoubleType()),
+        T.StructField("vote_average", T.DoubleType()),
+        T.StructField("vote_count", T.LongType()),
+        T.StructField("adult", T.BooleanType()),
+        T.StructField("budget", T.LongType()),
+        T.StructField("imdb_id", T.StringType()),
+        T.StructField("runtime", T.LongType()),
+        T.StructField("revenue", T.LongType()),
+    ]
+)
 
 # Variant type names that count as a JSON number.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
+def _json_kind(dt: T.DataType) -> str:
+    if isinstance(dt, (T.LongType, T.IntegerType, T.DoubleType)):
+        return "number"
+    if isinstance(dt, T.BooleanType):
+        return "boolean"
+    return "string"
+
+
 def _field_type(v: Column, name: str) -> Column:
     """Variant type name of a field; null when the key is missing."""
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
@@ -32,32 +53,23 @@ def _type_ok(t: Column, kind: str) -> Column:
     return t.isNull() | (t == F.lit("VOID")) | ok
 
 
-def film_line_struct(line: str | Column, v: Column) -> Column:
-    """Typed fields of one raw film line: ``struct(reason, <13 fields>)``.
+def film_line_struct(line: str | Column, v: Column, schema: T.StructType = RAW_FILM_SCHEMA) -> Column:
+    """Typed fields of one raw film line: ``struct(reason, <schema fields>)``.
 
     ``v`` is the line parsed once with ``try_parse_json`` (see
     :func:`parsed_once`). ``reason`` is ``'not_json'`` when the text is not
     one complete JSON object, ``'bad_type'`` when a present, non-null field
-    has the wrong JSON type, and null for a readable line. Missing keys and
-    JSON nulls give null fields; keys beyond the 13 are ignored.
+    has the wrong JSON type for its declared type, and null for a readable
+    line. Missing keys and JSON nulls give null fields; keys beyond the
+    schema are ignored.
     """
     line = F.col(line) if isinstance(line, str) else line
     is_object = v.isNotNull() & line.rlike(r"^\s*\{")
-    checks = (
-        [_type_ok(_field_type(v, n), "number") for n in LINE_INTEGER_FIELDS + LINE_FRACTION_FIELDS]
-        + [_type_ok(_field_type(v, n), "boolean") for n in LINE_BOOLEAN_FIELDS]
-        + [_type_ok(_field_type(v, n), "string") for n in LINE_STRING_FIELDS]
-    )
-    all_ok = checks[0]
-    for c in checks[1:]:
-        all_ok = all_ok & c
+    all_ok = F.lit(True)
+    for f in schema.fields:
+        all_ok = all_ok & _type_ok(_field_type(v, f.name), _json_kind(f.dataType))
     reason = F.when(~is_object, F.lit("not_json")).when(~all_ok, F.lit("bad_type"))
-    fields = (
-        [F.try_variant_get(v, f"$.{n}", "bigint").alias(n) for n in LINE_INTEGER_FIELDS]
-        + [F.try_variant_get(v, f"$.{n}", "double").alias(n) for n in LINE_FRACTION_FIELDS]
-        + [F.try_variant_get(v, f"$.{n}", "boolean").alias(n) for n in LINE_BOOLEAN_FIELDS]
-        + [F.try_variant_get(v, f"$.{n}", "string").alias(n) for n in LINE_STRING_FIELDS]
-    )
+    fields = [F.try_variant_get(v, f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in schema.fields]
     return F.struct(reason.alias("reason"), *fields)
 
 

@@ -257,3 +257,17 @@ def run_film_history(spark: SparkSession, snapshots_root: str, history_root: str
         schema = hist.schema.add("merged", "string")
         hist = spark.read.schema(schema).parquet(f"{root}/closed").drop("merged").unionByName(hist)
     return hist
+
+
+def run_dedupe_landed_films(lines: DataFrame, out_root: str) -> None:
+    """Write the repaired landing layer: each film once per landed run, as
+    JSON Lines under ``landing_date=.../run=...``. The raw files are only
+    read; a rerun replaces only the runs it writes."""
+    repaired = landing.dedupe_landed_films(lines).select("line", "landing_date", "run")
+    files.write_partitions(repaired.sortWithinPartitions("landing_date", "run"), out_root, ["landing_date", "run"], fmt="text")
+
+
+def run_trusted_credits_all_artists(credits_raw: DataFrame, out_path: str) -> DataFrame:
+    """Write the cleaned, typed credits of every artist, replacing earlier output."""
+    files.write_table(trusted.trusted_credits_all_artists(credits_raw), out_path)
+    return credits_raw.sparkSession.read.parquet(out_path)

@@ -63,6 +63,22 @@ def landed_line_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Per landing day and reason: quarantined lines, the runs and files they
+    came from, and their share of the day's lines. A daily health signal for
+    the landing step."""
+    p = parse_landed_lines(lines)
+    per_day = p.groupBy("landing_date").agg(F.count(F.lit(1)).alias("_day_lines"))
+    bad = p.where(F.col("f.reason").isNotNull()).groupBy("landing_date", F.col("f.reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("run").alias("runs"),
+        F.countDistinct("landing_path").alias("files"),
+    )
+    return bad.join(per_day, "landing_date").select(
+        "landing_date", "reason", "lines", "runs", "files", (F.col("lines") / F.col("_day_lines")).alias("share")
+    )
+
+
 def landing_duplication_report(lines: DataFrame) -> DataFrame:
     """Per landed run: files, lines, distinct lines, films, repeated lines, and
     whether every file repeats all lines of the file before it (a run whose

@@ -93,7 +93,8 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_artist_view(spark: SparkSession, root: str) -> DataFrame:
-    fact = model.fact_film(trusted_snapshots_backfill(spark, root))
+    # The view is distinct over the fact, so the fact's row copies are not expanded.
+    fact = model.fact_film(trusted_snapshots_backfill(spark, root), expand=False)
     return model.publish_view(model.film_artist_view(fact, trusted_credits(spark, root)))
 
 
@@ -298,3 +299,7 @@ def daily_refresh(spark: SparkSession, root: str, day: str | None = None) -> Dat
         snaps = snaps.where(F.col("dt") <= F.lit(day).cast("date"))
     af = charts.actor_films(catalog.current_film_catalog(snaps), trusted_credits(spark, root))
     return charts.revenue_vs_budget(af)
+
+
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    return landing.quarantine_summary(tables.landed_movie_lines(spark, root))

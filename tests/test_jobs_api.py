@@ -158,3 +158,15 @@ def test_film_history_merges_days_incrementally(spark, scratch_dir):
     assert all(os.path.exists(p) for p in closed_before)
     again = jobs.run_film_history(spark, snap, hist_root)
     assert normalized(again.collect()) == normalized(hist.collect())
+
+
+def test_repaired_landing_layer_and_clean_credits(spark, scratch_dir):
+    root = data_dir("sf0.01")
+    lines = tables.landed_movie_lines(spark, root)
+    out = os.path.join(scratch_dir, "repaired")
+    jobs.run_dedupe_landed_films(lines, out)
+    written = spark.read.text(out).count()
+    assert written == q.dedupe_landed_films(spark, root).count()
+    assert tables.landed_movie_lines(spark, root).count() == lines.count()
+    cleaned = jobs.run_trusted_credits_all_artists(tables.credits_raw(spark, root), os.path.join(scratch_dir, "credits"))
+    assert cleaned.count() == q.trusted_credits_all_artists(spark, root).count()

@@ -142,3 +142,10 @@ def test_money_overflow_wraps_like_32_bits(spark):
     out = trusted.money_overflow_audit(df).collect()
     assert len(out) == 1
     assert out[0].titulo == "B" and out[0].receita_32 == 2_200_000_000 - 4_294_967_296
+
+
+def test_quarantine_summary_counts_reasons(spark):
+    texts = [line(), line()[:-3], "[]", line(title=1), line()]
+    rows = {(r.reason): r for r in landing.quarantine_summary(lines_df(spark, texts)).collect()}
+    assert rows["not_json"].lines == 2 and rows["bad_type"].lines == 1
+    assert rows["not_json"].share == 2 / 5 and rows["bad_type"].runs == 1
