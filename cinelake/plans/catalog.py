@@ -206,3 +206,67 @@ SELECT imdb_id,
 FROM s GROUP BY imdb_id
 """
 
+
+
+def _state_sql(snapshots_sql: str) -> str:
+    return f"""
+SELECT imdb_id, dt, max(orcamento) AS orcamento, max(receita) AS receita, max(popularidade) AS popularidade
+FROM ({snapshots_sql}) GROUP BY imdb_id, dt
+"""
+
+
+def history_sql(snapshots_sql: str) -> dict[str, str]:
+    """SQL of the history, diff and popularity-change jobs over a snapshot query."""
+    states = _state_sql(snapshots_sql)
+    return {
+        "film_history_scd2": f"""
+WITH s AS ({states}),
+f AS (
+  SELECT *, lag(dt) OVER w AS prev_dt,
+         lag(orcamento) OVER w AS po, lag(receita) OVER w AS pr, lag(popularidade) OVER w AS pp
+  FROM s WINDOW w AS (PARTITION BY imdb_id ORDER BY dt)
+), starts AS (
+  SELECT imdb_id, orcamento, receita, popularidade, dt AS valid_from FROM f
+  WHERE prev_dt IS NULL OR orcamento IS DISTINCT FROM po OR receita IS DISTINCT FROM pr
+        OR popularidade IS DISTINCT FROM pp
+)
+SELECT imdb_id, orcamento, receita, popularidade, valid_from,
+       lead(valid_from) OVER (PARTITION BY imdb_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY imdb_id ORDER BY valid_from) IS NULL AS is_current
+FROM starts
+""",
+        "snapshot_diff": f"""
+WITH s AS ({states}),
+days AS (SELECT DISTINCT dt FROM s),
+b AS (SELECT max(dt) AS d FROM days),
+a AS (SELECT max(dt) AS d FROM days WHERE dt < (SELECT d FROM b)),
+sa AS (SELECT * FROM s WHERE dt = (SELECT d FROM a)),
+sb AS (SELECT * FROM s WHERE dt = (SELECT d FROM b))
+SELECT coalesce(sa.imdb_id, sb.imdb_id) AS imdb_id,
+       CASE WHEN sa.imdb_id IS NULL THEN 'added' WHEN sb.imdb_id IS NULL THEN 'removed'
+            WHEN sa.orcamento IS NOT DISTINCT FROM sb.orcamento AND sa.receita IS NOT DISTINCT FROM sb.receita
+                 AND sa.popularidade IS NOT DISTINCT FROM sb.popularidade THEN 'same'
+            ELSE 'changed' END AS change,
+       sa.orcamento AS orcamento_a, sb.orcamento AS orcamento_b, sa.receita AS receita_a, sb.receita AS receita_b,
+       sa.popularidade AS popularidade_a, sb.popularidade AS popularidade_b
+FROM sa FULL OUTER JOIN sb ON sa.imdb_id = sb.imdb_id
+""",
+        "popularity_changes": f"""
+WITH s AS ({states}),
+l AS (
+  SELECT imdb_id, dt, lag(dt) OVER w AS prev_dt, popularidade, lag(popularidade) OVER w AS prev_popularidade
+  FROM s WINDOW w AS (PARTITION BY imdb_id ORDER BY dt)
+)
+SELECT imdb_id, dt, prev_dt, popularidade, prev_popularidade, popularidade - prev_popularidade AS change,
+       CASE WHEN prev_popularidade = 0 THEN NULL
+            ELSE (popularidade - prev_popularidade) / prev_popularidade * 100 END AS pct
+FROM l WHERE prev_dt IS NOT NULL
+""",
+        "money_overflow_audit": f"""
+SELECT imdb_id, dt, max(titulo) AS titulo, orcamento, receita,
+       CAST(CASE WHEN receita > 2147483647 THEN receita - 4294967296 ELSE receita END AS INTEGER) AS receita_32
+FROM ({snapshots_sql})
+WHERE orcamento > 2147483647 OR receita > 2147483647
+GROUP BY imdb_id, dt, orcamento, receita
+""",
+    }

@@ -316,3 +316,67 @@ SELECT p.n AS nomeArtista, g.genre, count(*) AS films, count(*) / any_value(t.to
 FROM pairs p JOIN film_genres g USING (id) JOIN totals t USING (n)
 GROUP BY p.n, g.genre
 """
+
+
+def catalog_credits_sql(catalog_sql: str) -> dict[str, str]:
+    """SQL of the jobs that compare the credits file with the catalogue."""
+    names = """
+SELECT trim(id, ' ') AS id, nullif(trim(nomeArtista, ' '), '') AS n FROM credits_raw
+"""
+    return {
+        "catalog_credit_coverage": f"""
+WITH cat AS (SELECT DISTINCT imdb_id FROM ({catalog_sql})),
+cr AS (SELECT id AS imdb_id, count(*) AS credit_rows, count(DISTINCT n) AS artists FROM ({names}) GROUP BY id)
+SELECT coalesce(cat.imdb_id, cr.imdb_id) AS imdb_id, cat.imdb_id IS NOT NULL AS in_catalog,
+       cr.imdb_id IS NOT NULL AS in_credits, coalesce(cr.credit_rows, 0) AS credit_rows,
+       coalesce(cr.artists, 0) AS artists
+FROM cat FULL OUTER JOIN cr ON cat.imdb_id = cr.imdb_id
+WHERE coalesce(cat.imdb_id, cr.imdb_id) <> ''
+""",
+        "rating_agreement": f"""
+WITH r AS (
+  SELECT trim(id, ' ') AS imdb_id,
+         max(CASE WHEN regexp_full_match(trim(notaMedia, ' '), '[+-]?[0-9]+(\\.[0-9]*)?')
+                  THEN CAST(trim(notaMedia, ' ') AS DOUBLE) END) AS nota_media
+  FROM credits_raw GROUP BY 1
+)
+SELECT c.imdb_id, c.votacao_media, r.nota_media, c.votacao_media - r.nota_media AS diff,
+       abs(c.votacao_media - r.nota_media) AS abs_diff
+FROM ({catalog_sql}) c JOIN r ON c.imdb_id = r.imdb_id
+WHERE c.votacao_media IS NOT NULL AND r.nota_media IS NOT NULL
+""",
+        "year_agreement": f"""
+WITH y AS (
+  SELECT trim(id, ' ') AS imdb_id,
+         max(CASE WHEN regexp_full_match(trim(anoLancamento, ' '), '[+-]?[0-9]+')
+                  THEN CAST(trim(anoLancamento, ' ') AS BIGINT) END) AS credits_year
+  FROM credits_raw GROUP BY 1
+)
+SELECT c.imdb_id, c.anoLancamento_tmdb AS request_year, y.credits_year,
+       c.anoLancamento_tmdb = y.credits_year AS agree
+FROM ({catalog_sql}) c LEFT JOIN y ON c.imdb_id = y.imdb_id
+""",
+        "artist_leaderboard": f"""
+WITH p AS (SELECT DISTINCT id, n FROM ({names}) WHERE n IS NOT NULL),
+per AS (
+  SELECT p.n AS nomeArtista, count(*) AS films, CAST(sum(coalesce(c.receita, 0)) AS BIGINT) AS total_revenue,
+         CAST(sum(coalesce(c.orcamento, 0)) AS BIGINT) AS total_budget,
+         coalesce(sum(c.popularidade), 0.0) AS total_popularity
+  FROM p JOIN ({catalog_sql}) c ON c.imdb_id = p.id GROUP BY p.n
+), r AS (SELECT row_number() OVER (ORDER BY total_revenue DESC, nomeArtista) AS rank, * FROM per)
+SELECT rank, nomeArtista, films, total_revenue, total_budget, total_popularity FROM r WHERE rank <= 100
+""",
+        "artist_known_for": f"""
+WITH rows AS (
+  SELECT nullif(trim(nomeArtista, ' '), '') AS n, trim(titulosMaisConhecidos, ' ') AS k FROM credits_raw
+), known AS (
+  SELECT DISTINCT n AS nomeArtista, trim(unnest(string_split(k, ',')), ' ') AS imdb_id
+  FROM rows WHERE n IS NOT NULL AND k IS NOT NULL AND k <> '\\N'
+), titles AS (
+  SELECT trim(id, ' ') AS imdb_id, max(trim(tituloPrincipal, ' ')) AS titulo FROM credits_raw GROUP BY 1
+), cat AS (SELECT DISTINCT imdb_id FROM ({catalog_sql}))
+SELECT k.nomeArtista, k.imdb_id, t.titulo, cat.imdb_id IS NOT NULL AS in_catalog
+FROM known k LEFT JOIN titles t ON k.imdb_id = t.imdb_id LEFT JOIN cat ON k.imdb_id = cat.imdb_id
+WHERE k.imdb_id <> ''
+""",
+    }

@@ -140,3 +140,41 @@ def revenue_model(catalog: DataFrame) -> DataFrame:
     model = pipeline.fit(train)
     scored = model.transform(test)
     return scored.select("imdb_id", "receita", F.exp(F.col("prediction")).alias("predicted"))
+
+
+# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+
+
+def stats_sql(catalog_sql: str) -> dict[str, str]:
+    """SQL of the catalogue statistics over a current-catalogue query."""
+    return {
+        "top_films_per_year": f"""
+WITH r AS (
+  SELECT anoLancamento_tmdb, row_number() OVER (PARTITION BY anoLancamento_tmdb ORDER BY receita DESC, imdb_id) AS rank,
+         imdb_id, titulo, receita, orcamento
+  FROM ({catalog_sql}) WHERE anoLancamento_tmdb IS NOT NULL AND receita IS NOT NULL
+)
+SELECT * FROM r WHERE rank <= 10
+""",
+        "roi_by_year": f"""
+WITH c AS (SELECT * FROM ({catalog_sql}) WHERE anoLancamento_tmdb IS NOT NULL)
+SELECT anoLancamento_tmdb, count(*) AS films,
+       CAST(sum(coalesce(orcamento, 0)) AS BIGINT) AS total_budget,
+       CAST(sum(coalesce(receita, 0)) AS BIGINT) AS total_revenue,
+       CASE WHEN sum(coalesce(orcamento, 0)) = 0 THEN NULL
+            ELSE sum(coalesce(receita, 0)) / sum(coalesce(orcamento, 0)) END AS ratio,
+       median(receita / orcamento) FILTER (WHERE orcamento > 0 AND receita IS NOT NULL) AS median_film_ratio
+FROM c GROUP BY anoLancamento_tmdb
+""",
+        "budget_revenue_correlation": f"""
+WITH c AS (
+  SELECT anoLancamento_tmdb, CAST(orcamento AS DOUBLE) AS x, CAST(receita AS DOUBLE) AS y
+  FROM ({catalog_sql})
+  WHERE anoLancamento_tmdb IS NOT NULL AND orcamento IS NOT NULL AND receita IS NOT NULL
+)
+SELECT anoLancamento_tmdb, count(*) AS films,
+       CASE WHEN stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END AS correlation,
+       CASE WHEN stddev_pop(x) > 0 THEN regr_slope(y, x) END AS slope
+FROM c GROUP BY anoLancamento_tmdb HAVING count(*) >= 3
+""",
+    }

@@ -82,3 +82,22 @@ def test_charts_match_reference_sql(spark, name):
     root = data_dir("sf0.01")
     got = getattr(q, name)(spark, root).collect()
     assert_rows_close(got, duckdb_rows(root, CHART_SQL[name]))
+
+
+from cinelake.plans import stats  # noqa: E402
+
+EXTRA_SQL = {
+    **stats.stats_sql(CURRENT_SQL),
+    **catalog.history_sql(trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL),
+    **credits.catalog_credits_sql(CURRENT_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(EXTRA_SQL))
+def test_catalogue_jobs_match_reference_sql(spark, name, folder):
+    from tests.conftest import assert_rows_close
+
+    root = data_dir(folder)
+    got = getattr(q, name)(spark, root).collect()
+    assert_rows_close(got, duckdb_rows(root, EXTRA_SQL[name]))
