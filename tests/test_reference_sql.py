@@ -101,3 +101,16 @@ def test_catalogue_jobs_match_reference_sql(spark, name, folder):
     root = data_dir(folder)
     got = getattr(q, name)(spark, root).collect()
     assert_rows_close(got, duckdb_rows(root, EXTRA_SQL[name]))
+
+
+LISTING_SQL = ingest.listing_sql()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(LISTING_SQL))
+def test_listing_jobs_match_reference_sql(spark, name, folder):
+    from tests.conftest import assert_rows_close
+
+    root = data_dir(folder)
+    got = getattr(q, name)(spark, root).collect()
+    assert_rows_close(got, duckdb_rows(root, LISTING_SQL[name]))
