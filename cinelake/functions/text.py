@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A whole number: optional sign, then digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A whole number: optional sign, then digits only (\z: no trailing line break either).
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits, optionally a dot and more digits.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 # Missing-value markers used by the credits file.
 MISSING_MARKERS = ("NA", "\\N")
 

@@ -177,3 +177,44 @@ FROM l
 WHERE NOT is_object OR NOT ({WELL_TYPED_SQL})
 """
 
+
+_PATH_SQL = r"'(\d{4})/(\d{2})/(\d{2})/([^/]+)/parte_(\d+)\.[A-Za-z]+$'"
+
+# Landed lines with run, file number, readability and the film id of readable lines.
+RUN_LINES_SQL = f"""
+WITH l AS ({LANDED_LINES_SQL})
+SELECT *, regexp_extract(landing_path, {_PATH_SQL}, 4) AS run,
+       CAST(regexp_extract(landing_path, {_PATH_SQL}, 5) AS INTEGER) AS part,
+       is_object AND {WELL_TYPED_SQL} AS readable,
+       CASE WHEN is_object AND {WELL_TYPED_SQL}
+            THEN CAST(trunc(CAST(json_extract(obj, '$.id') AS DOUBLE)) AS BIGINT) END AS film_id
+FROM l
+"""
+
+# Per landed run: files, lines, repeats, films and whether files repeat earlier ones.
+LANDING_DUPLICATION_REPORT_SQL = f"""
+WITH l AS ({RUN_LINES_SQL}),
+files AS (SELECT DISTINCT run, part FROM l),
+broken AS (
+  SELECT DISTINCT p.run
+  FROM l p JOIN files f ON f.run = p.run AND f.part = p.part + 1
+  LEFT JOIN l c ON c.run = p.run AND c.part = p.part + 1 AND c.line_no = p.line_no
+  WHERE c.line IS NULL OR c.line <> p.line
+)
+SELECT min(landing_date) AS landing_date, l.run, count(DISTINCT part) AS files, count(*) AS lines,
+       count(DISTINCT line) AS distinct_lines, count(DISTINCT film_id) AS films,
+       count(*) - count(DISTINCT line) AS repeated_lines,
+       bool_or(part = 1) AND NOT bool_or(broken.run IS NOT NULL) AS cumulative
+FROM l LEFT JOIN broken ON l.run = broken.run
+GROUP BY l.run
+"""
+
+# Each film once per landed run: the readable line with the smallest file number, then line number.
+DEDUPE_LANDED_FILMS_SQL = f"""
+WITH l AS ({RUN_LINES_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY run, film_id ORDER BY part, line_no) AS rn
+  FROM l WHERE readable AND film_id IS NOT NULL
+)
+SELECT run, film_id AS id, landing_date, landing_path, line_no, line FROM r WHERE rn = 1
+"""

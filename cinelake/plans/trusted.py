@@ -251,3 +251,31 @@ SELECT * FROM typed
 WHERE orcamento > 0 AND receita > 0 AND contagem_de_voto >= 30 AND duracao >= 80 AND imdb_id IS NOT NULL
 """
 
+
+# The trusted snapshot of the latest landing day.
+TRUSTED_MOVIES_LATEST_SQL = f"""
+WITH s AS ({TRUSTED_SNAPSHOTS_BACKFILL_SQL})
+SELECT * EXCLUDE (dt) FROM s WHERE dt = (SELECT max(dt) FROM s)
+"""
+
+# The whole credits file trimmed of spaces, deduplicated, then typed.
+TRUSTED_CREDITS_ALL_ARTISTS_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT trim(id, ' ') AS id, trim(tituloPrincipal, ' ') AS tituloPrincipal, trim(genero, ' ') AS genero,
+         trim(numeroVotos, ' ') AS numeroVotos, trim(anoLancamento, ' ') AS anoLancamento,
+         trim(notaMedia, ' ') AS notaMedia, trim(tempoMinutos, ' ') AS tempoMinutos,
+         trim(nomeArtista, ' ') AS nomeArtista, trim(personagem, ' ') AS personagem,
+         trim(profissao, ' ') AS profissao, trim(anoNascimento, ' ') AS anoNascimento,
+         trim(titulosMaisConhecidos, ' ') AS titulosMaisConhecidos
+  FROM credits_raw
+)
+SELECT id, tituloPrincipal, genero,
+       CASE WHEN regexp_full_match(numeroVotos, '[+-]?[0-9]+') THEN TRY_CAST(numeroVotos AS BIGINT) END AS numeroVotos,
+       CASE WHEN regexp_full_match(anoLancamento, '[+-]?[0-9]+') THEN TRY_CAST(anoLancamento AS INTEGER) END AS anoLancamento,
+       CASE WHEN regexp_full_match(notaMedia, '[+-]?[0-9]+(\.[0-9]*)?') THEN TRY_CAST(notaMedia AS DOUBLE) END AS notaMedia,
+       CASE WHEN regexp_full_match(tempoMinutos, '[+-]?[0-9]+') THEN TRY_CAST(tempoMinutos AS INTEGER) END AS tempoMinutos,
+       nomeArtista, personagem, profissao,
+       CASE WHEN regexp_full_match(anoNascimento, '[+-]?[0-9]+') THEN TRY_CAST(anoNascimento AS INTEGER) END AS anoNascimento,
+       titulosMaisConhecidos
+FROM t
+"""

@@ -81,7 +81,7 @@ def duckdb_rows(root: str, sql: str) -> list[tuple]:
 def assert_rows_close(got, want, rel: float = 1e-9) -> None:
     """Compare row sets: exact for non-float values, relative tolerance for floats."""
     def key(r):
-        return repr(tuple(None if isinstance(v, float) else v for v in r))
+        return repr(tuple(float(f"{v:.9g}") if isinstance(v, float) else v for v in r))
 
     g = sorted(normalized_raw(got), key=key)
     w = sorted(normalized_raw(want), key=key)

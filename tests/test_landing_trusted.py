@@ -149,3 +149,11 @@ def test_quarantine_summary_counts_reasons(spark):
     rows = {(r.reason): r for r in landing.quarantine_summary(lines_df(spark, texts)).collect()}
     assert rows["not_json"].lines == 2 and rows["bad_type"].lines == 1
     assert rows["not_json"].share == 2 / 5 and rows["bad_type"].runs == 1
+
+
+def test_plain_numbers_reject_line_breaks(spark):
+    from cinelake.functions.text import decimal_text, integer_text
+
+    df = spark.createDataFrame([("12",), ("12\n",), ("1.5",), ("1.5\n",), (" 3",)], "t string")
+    got = [(r.i, r.d) for r in df.select(integer_text("t").alias("i"), decimal_text("t").alias("d")).collect()]
+    assert got == [(12, 12.0), (None, None), (None, 1.5), (None, None), (None, None)]

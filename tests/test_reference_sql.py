@@ -114,3 +114,25 @@ def test_listing_jobs_match_reference_sql(spark, name, folder):
     root = data_dir(folder)
     got = getattr(q, name)(spark, root).collect()
     assert_rows_close(got, duckdb_rows(root, LISTING_SQL[name]))
+
+
+from cinelake.plans import model  # noqa: E402
+
+MORE_SQL = {
+    "landing_duplication_report": landing.LANDING_DUPLICATION_REPORT_SQL,
+    "dedupe_landed_films": landing.DEDUPE_LANDED_FILMS_SQL,
+    "trusted_movies": trusted.TRUSTED_MOVIES_LATEST_SQL,
+    "trusted_credits_all_artists": trusted.TRUSTED_CREDITS_ALL_ARTISTS_SQL,
+    "detail_updates": ingest.DETAIL_UPDATES_SQL,
+    "film_artist_view": model.film_artist_view_sql(trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL, trusted.TRUSTED_CREDITS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE_SQL))
+def test_more_jobs_match_reference_sql(spark, name, folder):
+    from tests.conftest import assert_rows_close
+
+    root = data_dir(folder)
+    got = getattr(q, name)(spark, root).collect()
+    assert_rows_close(got, duckdb_rows(root, MORE_SQL[name]))
