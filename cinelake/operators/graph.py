@@ -16,7 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def ensure_checkpoint_dir(spark) -> str:
+    """The session's checkpoint folder, taken from the SparkContext or from the
+    ``spark.checkpoint.dir`` setting. Iterative jobs cut lineage there, so it
+    must be on storage every executor shares."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        raise ValueError("set spark.checkpoint.dir (a folder on shared storage) before running graph jobs")
+    sc.setCheckpointDir(named)
+    return sc.getCheckpointDir()
+
+
 def _cut(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

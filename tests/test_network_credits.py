@@ -154,3 +154,9 @@ def test_quality_report_and_name_variants(spark):
     v = {r.normalized: (tuple(r.spellings), r.rows) for r in credits.artist_name_variants(df).collect()}
     assert v["ana lee"] == ((" ana  lee", "Ana Lee"), 2)
     assert v["an\u00e1 lee"] == (("Ana\u0301 Lee", "An\u00e1 Lee"), 2)
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from cinelake.operators.graph import ensure_checkpoint_dir
+
+    assert ensure_checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
