@@ -188,7 +188,7 @@ def popularity_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+# ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
 
 
 def _latest(c: str) -> str:

@@ -252,7 +252,7 @@ def approx_distinct_artists_by_genre(credits: DataFrame, rsd: float = 0.01) -> D
     ).where(F.col("n").isNotNull())
     return rows.groupBy("genre").agg(F.approx_count_distinct("n", rsd).cast("double").alias("approx_artists"))
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+# ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
 
 # Records stored more than once, exactly as stored.
 CREDITS_REPEATED_ROWS_SQL = """

@@ -147,7 +147,7 @@ def dedupe_landed_films(lines: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+# ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
 
 # Landed lines with their landing day and whether they hold one JSON object.
 LANDED_LINES_SQL = r"""

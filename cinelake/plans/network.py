@@ -81,7 +81,7 @@ def artist_pagerank(credits: DataFrame, damping: float = 0.85) -> DataFrame:
         "nomeArtista", "degree", "rank"
     )
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+# ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
 
 # Pairs of artists credited together on at least five films.
 CO_STAR_PAIRS_SQL = """

@@ -142,7 +142,7 @@ def revenue_model(catalog: DataFrame) -> DataFrame:
     return scored.select("imdb_id", "receita", F.exp(F.col("prediction")).alias("predicted"))
 
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+# ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
 
 
 def stats_sql(catalog_sql: str) -> dict[str, str]:

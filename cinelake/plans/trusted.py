@@ -209,7 +209,7 @@ def latest_day_trusted(lines: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(latest), "dt", "left_semi").select(*TRUSTED_COLUMNS)
 
 
-# ---- reference SQL (DuckDB over the raw tables), used by the tests ----
+# ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
 
 # Rated comedy credits of the two compared artists, values trimmed of spaces.
 TRUSTED_CREDITS_SQL = r"""

@@ -37,6 +37,7 @@ def lines_df(spark, texts, k=0):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up lines for the test, some deliberately corrupted.
     texts = [
         line(),
         line()[:-5],  # truncated

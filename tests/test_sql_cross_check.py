@@ -1,11 +1,11 @@
-"""Jobs compared with independent DuckDB SQL over the same raw tables."""
+"""Jobs cross-checked against independent DuckDB SQL over the same raw tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from cinelake import queries as q
-from cinelake.plans import credits, ingest, network, trusted
+from cinelake.plans import catalog, charts, credits, ingest, landing, model, network, stats, trusted
 from tests.conftest import data_dir, duckdb_rows, normalized
 
 CASES = {
@@ -22,7 +22,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_sql(spark, name, folder):
     job, sql = CASES[name]
     root = data_dir(folder)
     got = normalized(job(spark, root).collect())
@@ -31,8 +31,6 @@ def test_job_matches_reference_sql(spark, name, folder):
     assert got == want
 
 
-from cinelake.plans import catalog, charts, landing  # noqa: E402
-
 CHAIN = {
     "landed_line_quarantine": (q.landed_line_quarantine, landing.LANDED_LINE_QUARANTINE_SQL),
     "trusted_snapshots_backfill": (q.trusted_snapshots_backfill, trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL),
@@ -51,7 +49,7 @@ CHAIN = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CHAIN))
-def test_core_chain_matches_reference_sql(spark, name, folder):
+def test_core_chain_matches_sql(spark, name, folder):
     if name == "revenue_vs_budget" and folder == "odd":
         pytest.skip("the odd credits hold a conflicting film/artist pair; see test_charts_fail_on_conflicting_credits")
     job, sql = CHAIN[name]
@@ -76,7 +74,7 @@ CHART_SQL = charts.chart_sql(charts.actor_films_sql(CURRENT_SQL, trusted.TRUSTED
 
 
 @pytest.mark.parametrize("name", sorted(CHART_SQL))
-def test_charts_match_reference_sql(spark, name):
+def test_charts_match_sql(spark, name):
     from tests.conftest import assert_rows_close
 
     root = data_dir("sf0.01")
@@ -84,8 +82,6 @@ def test_charts_match_reference_sql(spark, name):
     assert_rows_close(got, duckdb_rows(root, CHART_SQL[name]))
 
 
-from cinelake.plans import stats  # noqa: E402
-
 EXTRA_SQL = {
     **stats.stats_sql(CURRENT_SQL),
     **catalog.history_sql(trusted.TRUSTED_SNAPSHOTS_BACKFILL_SQL),
@@ -95,7 +91,7 @@ EXTRA_SQL = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(EXTRA_SQL))
-def test_catalogue_jobs_match_reference_sql(spark, name, folder):
+def test_catalogue_jobs_match_sql(spark, name, folder):
     from tests.conftest import assert_rows_close
 
     root = data_dir(folder)
@@ -108,7 +104,7 @@ LISTING_SQL = ingest.listing_sql()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(LISTING_SQL))
-def test_listing_jobs_match_reference_sql(spark, name, folder):
+def test_listing_jobs_match_sql(spark, name, folder):
     from tests.conftest import assert_rows_close
 
     root = data_dir(folder)
@@ -116,8 +112,6 @@ def test_listing_jobs_match_reference_sql(spark, name, folder):
     assert_rows_close(got, duckdb_rows(root, LISTING_SQL[name]))
 
 
-from cinelake.plans import model  # noqa: E402
-
 MORE_SQL = {
     "landing_duplication_report": landing.LANDING_DUPLICATION_REPORT_SQL,
     "dedupe_landed_films": landing.DEDUPE_LANDED_FILMS_SQL,
@@ -130,7 +124,7 @@ MORE_SQL = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(MORE_SQL))
-def test_more_jobs_match_reference_sql(spark, name, folder):
+def test_more_jobs_match_sql(spark, name, folder):
     from tests.conftest import assert_rows_close
 
     root = data_dir(folder)
