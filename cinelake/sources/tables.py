@@ -14,8 +14,13 @@ def spread(df: DataFrame) -> DataFrame:
     shuffle; streaming inputs are left as they are."""
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect): keep the scan as it is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
