@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontamination, language_id, quality_rules, token_counts, token_ids, toxicity
+from cinelake.llm import decontamination, language_id, ngram_join, quality_rules, token_counts, token_ids, toxicity
 from cinelake.llm.splits import id_remainder
 from cinelake.llm.storage import shared_folder
 
@@ -76,3 +76,8 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         decontamination.items_digest().alias("items_sha256"), decontamination.contaminated().alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id``."""
+    return ngram_join.near_duplicates(_table(spark, root, "documents"))
