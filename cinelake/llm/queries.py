@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontamination, language_id, ngram_join, quality_rules, token_counts, token_ids, toxicity
+from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, quality_rules, token_counts, token_ids, toxicity
 from cinelake.llm.splits import id_remainder
 from cinelake.llm.storage import shared_folder
 
@@ -81,3 +81,10 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id``."""
     return ngram_join.near_duplicates(_table(spark, root, "documents"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a model learned from six sevenths of them:
+    ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``."""
+    scores = lm_scoring.score(_table(spark, root, "documents"), id_remainder(7) != 2, _tokenizer("piece_bpe_32k.model"))
+    return scores.select("doc_id", (id_remainder(7) == 2).alias("held_out"), *scores.columns[1:])
