@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.schemas import with_columns
 from cinelake.llm.text_bytes import ALPHANUMERIC, LOWER, pieces, spans_hash, sums, word_spans
 
 #: Words of a phrase; a benchmark text with fewer is one phrase.
@@ -149,15 +150,12 @@ def _shard(ids: np.ndarray, wanted: Phrases) -> Iterator[tuple[np.ndarray, np.nd
         yield np.repeat(np.arange(len(sought)), n), source[index.locate(suffix)], length
 
 
-def scan(docs: DataFrame, wanted: Phrases) -> DataFrame:
-    """``(doc_id, n_words, n_hit, items, spans)`` for each row: its words (runs of digits, letters and
+def scan(docs: DataFrame, wanted: Phrases, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, n_words, n_hit, items, spans)`` for each row, and the columns in ``keep``: its words (runs of digits, letters and
     non-ASCII characters; A-Z count as lower case), those inside an occurrence of a phrase, the
     items found, and the byte ranges to remove, merged. A null text has no words.
     Items without an id hit words but are not listed."""
-    schema = (
-        f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_hit long, "
-        "items array<string>, spans array<struct<begin: long, end: long>>"
-    )
+    made = "n_words long, n_hit long, items array<string>, spans array<struct<begin: long, end: long>>"
     span = pa.struct([("begin", pa.int64()), ("end", pa.int64())])
 
     def shard(parts: list[tuple[np.ndarray, ...]]) -> tuple[list, list, list, list]:
@@ -209,10 +207,11 @@ def scan(docs: DataFrame, wanted: Phrases) -> DataFrame:
                     column += more
             kinds = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(span)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns, kinds)], ["doc_id", "n_words", "n_hit", "items", "spans"]
+                [batch.column(0), *map(pa.array, columns, kinds), *batch.columns[2:]],
+                ["doc_id", "n_words", "n_hit", "items", "spans", *keep],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text", *keep).mapInArrow(run, with_columns(docs, made, keep))
 
 
 def contaminated(n_hit: str = "n_hit", n_words: str = "n_words"):

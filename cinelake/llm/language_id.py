@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.schemas import with_columns
 from cinelake.llm.splits import sampled
 from cinelake.llm.text_bytes import LOWER, pieces
 
@@ -116,9 +117,9 @@ def _vote(names: list[str], pairs: list[tuple[str, str]], margins: np.ndarray) -
     return sure.argmax(0), sure.max(0)
 
 
-def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for each row: a learned language and how sure the
-    machines on its path are (0 to 1), or ``und`` and 0 for a text that is null or has no letter."""
+def predict(docs: DataFrame, model: Model, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, lang_pred, score)`` for each row, and the columns in ``keep``: a learned language and how
+    sure the machines on its path are (0 to 1), or ``und`` and 0 for a text that is null or has no letter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = list(model.families)
@@ -136,12 +137,12 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
                         score[row + at] = sure[at] * inner
             for i in np.flatnonzero(_letterless(texts)):
                 lang[i], score[i] = UNKNOWN, 0.0
+            found = [pa.array(lang, pa.string()), pa.array(score)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lang, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"]
+                [batch.column(0), *found, *batch.columns[2:]], ["doc_id", "lang_pred", "score", *keep]
             )
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text", *keep).mapInArrow(run, with_columns(docs, "lang_pred string, score double", keep))
 
 
 def _letterless(texts: pa.Array) -> np.ndarray:

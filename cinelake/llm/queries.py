@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, quality_rules, token_counts, token_ids, toxicity
+from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, suffix_dedup, token_counts, token_ids, toxicity
 from cinelake.llm.splits import id_remainder
 from cinelake.llm.storage import shared_folder
 
@@ -88,3 +88,16 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``."""
     scores = lm_scoring.score(_table(spark, root, "documents"), id_remainder(7) != 2, _tokenizer("piece_bpe_32k.model"))
     return scores.select("doc_id", (id_remainder(7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones:
+    ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    left = suffix_dedup.remove_repeats(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of 2048 tokens: ``bin_id, at, doc_id, piece, n_tokens``, a row for each piece of a document."""
+    docs = _table(spark, root, "documents").withColumn("cluster", packing.copies())
+    return packing.pack(token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"), keep=("source", "cluster")))

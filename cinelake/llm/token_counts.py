@@ -19,6 +19,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from cinelake.llm.schemas import with_columns
+
 #: Characters of a chunk.
 CHUNK = 1 << 16
 
@@ -106,17 +108,17 @@ def counter(path: str) -> Counter:
     return _counters[path]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``(doc_id, n_bytes, n_tokens)`` for each row; a null text counts as empty.
+def count_tokens(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, n_bytes, n_tokens)`` for each row, and the columns in ``keep``; a null text counts as empty.
     ``tokenizer`` is a byte-level tokenizer file that every executor can read."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = counter(tokenizer).count
         for frame in frames:
             texts = [t or "" for t in frame["text"]]
-            yield pd.DataFrame(
+            made = pd.DataFrame(
                 {"doc_id": frame["doc_id"], "n_bytes": [len(t.encode()) for t in texts], "n_tokens": list(map(count, texts))}
             )
+            yield pd.concat([made, frame[list(keep)]], axis=1)
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long"
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return docs.select("doc_id", "text", *keep).mapInPandas(run, with_columns(docs, "n_bytes long, n_tokens long", keep))
