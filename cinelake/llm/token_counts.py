@@ -15,10 +15,10 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from cinelake.llm.letter_runs import MARKS, LetterRuns
 from cinelake.llm.schemas import with_columns
 
 #: Characters of a chunk.
@@ -40,30 +40,45 @@ class Transitions(dict):
     """Emitted tokens by segment, found with the tokenizer when a segment is first met.
     Emptied once it holds ``most`` segments, which bounds a worker's memory."""
 
-    def __init__(self, path: str, before: str, most: int = 600_000):
-        from tokenizers import Tokenizer
-
+    def __init__(self, tokenizer, before: str, line_starts: Transitions | None = None, most: int = 800_000):
         super().__init__()
-        self.tokenizer, self.before, self.most = Tokenizer.from_file(path), before, most
+        self.tokenizer, self.letters, self.before, self.most = tokenizer, LetterRuns(tokenizer), before, most
+        self.line_starts = self if line_starts is None else line_starts
+
+    def __missing__(self, segment: str) -> int:
+        n = self._tokens(segment)
+        if len(self) >= self.most:
+            self.clear()
+        self[segment] = n
+        return n
+
+    def _tokens(self, segment: str) -> int:
+        word = segment.rstrip(MARKS)
+        if word != segment and word.isalpha():
+            return self[word] + self.line_starts[segment[len(word) :]]
+        found = self.letters.tokens(segment, self.before)
+        if found is not None:
+            return len(found)
+        lines = segment.split("\n")
+        if len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
+            # A single line break is a token of its own.
+            return self[lines[0]] + sum(self.line_starts[x] + 1 for x in lines[1:])
+        return len(self.tokenizer.encode(self.before + segment, add_special_tokens=False))
 
     def total(self, segments: list[str]) -> int:
-        try:
-            return sum(map(self.__getitem__, segments))
-        except KeyError:
-            if len(self) > self.most:
-                self.clear()
-            new = [s for s in dict.fromkeys(segments) if s not in self]
-            found = self.tokenizer.encode([self.before + s for s in new], is_pretokenized=True, add_special_tokens=False)
-            self.update(zip(new, np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)).tolist()))
-            return sum(map(self.__getitem__, segments))
+        return sum(map(self.__getitem__, segments))
 
 
 class Counter:
     """Counts tokens for one byte-level tokenizer file of the tokenizers library."""
 
     def __init__(self, path: str):
-        self.first, self.later = Transitions(path, ""), Transitions(path, " ")
-        added = self.first.tokenizer.get_added_tokens_decoder().values()
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        self.first = Transitions(tokenizer, "")
+        self.later = Transitions(tokenizer, " ", self.first)
+        added = tokenizer.get_added_tokens_decoder().values()
         if any(t.lstrip or t.rstrip or t.single_word or t.normalized for t in added):
             raise ValueError(f"{path}: its added tokens depend on what stands around them")
         self.special = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")

@@ -17,6 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinelake.llm.letter_runs import MARKS, LetterRuns
+
 #: Token ids of a block; a longer document is a block of its own.
 BLOCK = 1 << 21
 
@@ -53,30 +55,33 @@ class Encoder(dict):
     """Token ids (as little-endian bytes) by word, for tokenizers that drop white space
     and so tokenize each word on its own. Emptied once it holds ``most`` words."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 800_000):
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.letters = LetterRuns(self.tokenizer)
         if self.tokenizer.encode(" a \n a ", add_special_tokens=False).ids != 2 * self.tokenizer.encode("a", add_special_tokens=False).ids:
             raise ValueError(f"{path}: white space matters to this tokenizer")
 
+    def __missing__(self, word: str) -> bytes:
+        ids = self._ids(word)
+        if len(self) >= self.most:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _ids(self, word: str) -> bytes:
+        letters = word.rstrip(MARKS)
+        if letters != word and letters.isascii() and letters.isalpha():
+            return self[letters] + self[word[len(letters) :]]
+        found = self.letters.tokens(letters)
+        if found is None:
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array([t.id for t in found], "<u4").tobytes() + (self[word[len(letters) :]] if letters != word else b"")
+
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            if len(self) > self.most:
-                self.clear()
-            new = [w for w in dict.fromkeys(words) if w not in self]
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            ends = 4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)))
-            begin = 0
-            for word, end in zip(new, ends.tolist()):
-                self[word] = ids[begin:end]
-                begin = end
-            return b"".join(map(self.__getitem__, words))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders: dict[str, Encoder] = {}

@@ -38,10 +38,10 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out that an earlier document has; drop documents of which nothing is left."""
-    left = suffix_dedup.remove_repeats(_bundled(docs), keep=("text", "others"))
+    left = suffix_dedup.remove_repeats(_bundled(docs), keep=("others",))
     # A cut can split a character; what is left of it goes too.
-    cut = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = left.withColumn("text", F.when(F.col("n_removed") > 0, cut).otherwise(F.col("text")))
+    whole = F.make_valid_utf8(F.col("kept").cast("string"))
+    left = left.withColumn("text", F.when(F.col("n_removed") > 0, F.replace(whole, F.lit("�"), F.lit(""))).otherwise(whole))
     left = _unbundled(left.where(F.col("text").rlike(r"\S")), docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
