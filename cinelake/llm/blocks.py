@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text of a block, and for each bucket.
-BLOCK, BUCKET = 24 << 20, 32 << 20
+BLOCK, BUCKET = 12 << 20, 16 << 20
 
 
 def text_bytes(docs: DataFrame) -> int:

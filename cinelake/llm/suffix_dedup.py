@@ -31,7 +31,7 @@ from cinelake.llm.text_bytes import mixed, pieces, powers, sums
 #: Bytes of a passage, and of the strings inside from which one is picked.
 PASSAGE, STRING = 50, 24
 #: Bytes of text of a block, and for each bucket of the exchange.
-BLOCK, BUCKET = 8 << 20, 32 << 20
+BLOCK, BUCKET = 5 << 20, 8 << 20
 _NO_ID = np.iinfo(np.int64).max
 
 
