@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import components
@@ -30,6 +30,8 @@ from cinelake.llm.text_bytes import LOWER, mixed, pieces, spans_hash, sums, wind
 N = 5
 #: Two documents link when LINK[1] * overlap >= LINK[0] * (distinct shingles of both).
 LINK = (3, 4)
+#: Up to so many document ids are sent to every task (some 40 MB); more are joined by a shuffle.
+FEW_IDS = 1_000_000
 
 
 def shingles(column: pa.Array, n: int = N) -> Iterator[np.ndarray]:
@@ -109,8 +111,20 @@ def _leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "s long, doc_id long")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _enough(overlap: str, n_a: str, n_b: str) -> Column:
+    """Whether two documents can be similar, by their sizes and the leading shingles they share."""
+    rest = F.greatest(*(F.ceil(F.col(n) * LINK[0] / LINK[1]) - 1 for n in (n_a, n_b)))
+    sizes = LINK[1] * F.least(n_a, n_b) >= LINK[0] * F.greatest(n_a, n_b)
+    return sizes & ((LINK[0] + LINK[1]) * (F.col(overlap) + rest) >= LINK[0] * (F.col(n_a) + F.col(n_b)))
+
+
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose texts are similar enough, by their whole sets."""
+    pairs = written(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if ids.count() <= FEW_IDS:
+        ids = F.broadcast(ids)  # spares a shuffle of all texts
+    texts = written(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,7 +136,8 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    rows = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return written(rows.mapInArrow(run, "a long, b long"), "links")
 
 
 def _repeated(ids: pa.Array, column: pa.Array) -> Iterator[np.ndarray]:
@@ -150,34 +165,30 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = written(full.join(first, ["n_shingles", "d1", "d2"]).select("doc_id", "first", "n_shingles").distinct(), "copies")
     alone = copies.where("doc_id = first").select("doc_id", F.col("n_shingles").alias("n"))
 
+    block = Window.partitionBy("s")
     blocks = _leading_shingles(known, common_shingles(known, sets.count()))
-    shared = blocks.join(
-        blocks.groupBy("s").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high"), "s"
-    )
-    shared = written(shared.select("s", "doc_id", "low"), "shared-shingles")
-    texts = written(known.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    blocks = blocks.withColumns({"low": F.min("doc_id").over(block), "high": F.max("doc_id").over(block)})
+    shared = written(blocks.where("low != high").select("s", "doc_id", "low"), "shared-shingles")
 
-    def standing_for(ids: str, name: str) -> DataFrame:
-        return copies.select(F.col("doc_id").alias(ids), F.col("first").alias(name))
+    def standing_for(ids: str, side: str) -> DataFrame:
+        return copies.select(F.col("doc_id").alias(ids), F.col("first").alias(side), F.col("n_shingles").alias(f"n_{side}"))
 
-    stars = shared.where("doc_id != low").select("doc_id", "low").distinct()
+    stars = shared.where("doc_id != low").groupBy("doc_id", "low").agg(F.count("*").alias("overlap"))
     stars = stars.join(standing_for("doc_id", "a"), "doc_id").join(standing_for("low", "b"), "low")
-    links = written(_similar(stars.where("a != b").select("a", "b").distinct(), texts), "links")
+    stars = stars.where("a != b").where(_enough("overlap", "n_a", "n_b")).select("a", "b").distinct()
+    links = _similar(stars, known)
     groups = components(links)
 
     # What is left: documents that share leading shingles across groups.
     grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     grouped = grouped.select("doc_id", "n", F.coalesce("component_id", "doc_id").alias("c"))
-    rows = shared.select("s", "doc_id").join(grouped, "doc_id")
+    rows = written(shared.select("s", "doc_id").join(grouped, "doc_id"), "grouped-shingles")
     mixed_blocks = rows.groupBy("s").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("s")
-    rows = written(rows.join(mixed_blocks, "s"), "across-groups")
-    x, y = (rows.select("s", *(F.col(k).alias(f"{k}_{side}") for k in ("doc_id", "n", "c"))) for side in "xy")
-    fits = (F.col("c_x") < F.col("c_y")) & (LINK[1] * F.least("n_x", "n_y") >= LINK[0] * F.greatest("n_x", "n_y"))
-    overlap = x.join(y, "s").where(fits).groupBy("doc_id_x", "doc_id_y", "n_x", "n_y").agg(F.count("*").alias("overlap"))
-    rest = F.greatest(*(F.floor(F.col(n) * LINK[0] / LINK[1] + 0.999) - 1 for n in ("n_x", "n_y")))
-    enough = (LINK[0] + LINK[1]) * (F.col("overlap") + rest) >= LINK[0] * (F.col("n_x") + F.col("n_y"))
-    pairs = overlap.where(enough).select(F.col("doc_id_x").alias("a"), F.col("doc_id_y").alias("b"))
-    more = _similar(pairs, texts)
+    rows = rows.join(mixed_blocks, "s", "left_semi")
+    sides = [rows.select("s", *(F.col(k).alias(f"{k}_{side}") for k in ("doc_id", "n", "c"))) for side in "ab"]
+    overlap = sides[0].join(sides[1], "s").where("c_a < c_b").groupBy("doc_id_a", "doc_id_b", "n_a", "n_b").agg(F.count("*").alias("overlap"))
+    pairs = overlap.where(_enough("overlap", "n_a", "n_b"))
+    more = _similar(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), known)
 
     own = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(links.union(more).union(own)).withColumnRenamed("id", "doc_id")
