@@ -71,19 +71,25 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long")
 
 
-def common_shingles(docs: DataFrame, n_docs: int, sample: int = 4000, most: int = 300_000) -> np.ndarray:
-    """Shingles that many documents share, at most ``most``, found in about ``sample`` documents.
-    They come last in the common order. The order only decides how fast the join is,
-    never its result."""
+def common_shingles(docs: DataFrame, share: float = 1 / 8, most: int = 2_000_000) -> np.ndarray:
+    """Shingles that many documents have (three in a sample of ``share`` of them), the
+    commonest if there are more than ``most``. They come last in the common order. The
+    order only decides how fast the join is, never its result."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for s in shingles(batch.column(1)):
                 yield pa.RecordBatch.from_arrays([pa.array(s.view(np.int64))], ["s"])
 
-    rows = docs.where(sampled(sample / max(1, n_docs), "doc_id")).mapInArrow(run, "s long")
-    counted = rows.groupBy("s").agg(F.count("*").alias("n")).where("n >= 3").orderBy(F.desc("n"), "s").limit(most)
-    return np.sort(counted.select("s").toPandas()["s"].to_numpy(np.int64).view(np.uint64))
+    rows = docs.where(sampled(share, "doc_id")).mapInArrow(run, "s long")
+    counted = written(rows.groupBy("s").agg(F.count("*").alias("n")).where("n >= 3"), "common-shingles")
+    least, total = 3, 0
+    for n, shingles_ in sorted(counted.groupBy("n").count().collect(), reverse=True):
+        total += shingles_
+        if total > most:
+            least = n + 1
+            break
+    return np.sort(counted.where(F.col("n") >= least).select("s").toPandas()["s"].to_numpy(np.int64).view(np.uint64))
 
 
 def _leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
@@ -166,7 +172,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     alone = copies.where("doc_id = first").select("doc_id", F.col("n_shingles").alias("n"))
 
     block = Window.partitionBy("s")
-    blocks = _leading_shingles(known, common_shingles(known, sets.count()))
+    blocks = _leading_shingles(known, common_shingles(known))
     blocks = blocks.withColumns({"low": F.min("doc_id").over(block), "high": F.max("doc_id").over(block)})
     shared = written(blocks.where("low != high").select("s", "doc_id", "low"), "shared-shingles")
 
