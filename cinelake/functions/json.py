@@ -84,8 +84,13 @@ def computed_once(df, name: str, expr: Column):
 
 
 def parsed_once(df, line: str = "line", name: str = "v"):
-    """``df`` with ``name`` = the line parsed as a variant, once per row."""
-    return computed_once(df, name, F.try_parse_json(F.col(line)))
+    """``df`` with ``name`` = the line parsed as a variant, once per row.
+
+    The parser ignores what follows the first value, so the line is parsed as the
+    first of exactly two list elements; anything after it makes the result null."""
+    pair = computed_once(df, "_pair", F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(",0]"))))
+    alone = (F.try_variant_get("_pair", "$[1]", "int") == 0) & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    return computed_once(pair, name, F.when(alone, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
 
 
 # One element of a listing page's ``results``.

@@ -95,6 +95,8 @@ def connected_components(
         labels = new.select("n", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iter} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
@@ -125,6 +127,8 @@ def bfs_hops(
         _, used = _round(used.unionByName(groups))
         _, visited = _round(visited.unionByName(nxt))
         frontier = nxt
+    else:
+        raise RuntimeError(f"new nodes are still found after {max_iter} hops")
     return visited.select(F.col("n").alias(node), F.col("hops").cast("int").alias("hops"))
 
 
@@ -203,4 +207,6 @@ def pagerank(
         dangling = stats.dangling or 0.0
         if stats.delta is not None and stats.delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change after {max_iter} rounds")
     return rank

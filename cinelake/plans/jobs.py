@@ -109,28 +109,34 @@ def run_star_schema(spark: SparkSession, snapshots_root: str, refined_root: str,
 def run_current_catalog(spark: SparkSession, snapshots_root: str, state_root: str, until: str | None = None) -> DataFrame:
     """Upsert the snapshot days not yet applied into the current film table.
 
-    Versions are complete folders ``v=<last applied day>``; a restart resumes
-    after the latest complete version. The upsert ("latest day, then largest
-    value" per column) is associative and idempotent, so all pending days are
-    merged in one pass and give the same table as applying them one by one;
-    re-applying a day changes nothing. Returns the current table.
+    Versions are complete folders ``v=<last day>``, with a counter behind it where
+    days arrived late; ``_days`` lists the days in each. The upsert ("latest day,
+    then largest value" per column) is associative and idempotent, so all days
+    that the latest version lacks, late ones included, are merged in one pass;
+    re-applying a day after a stop changes nothing. Returns the current table.
     """
     snaps = files.scan_snapshots(spark, snapshots_root)
     days = sorted(str(r.dt) for r in snaps.select("dt").distinct().collect())
-    if until is not None:
-        days = [d for d in days if d <= str(until)]
     root = state_root.rstrip("/")
-    applied = sorted(
+    versions = sorted(
         n[2:] for n in files.list_subfolders(spark, root) if n.startswith("v=") and _done(spark, f"{root}/{n}")
     )
-    last = applied[-1] if applied else None
+    if until is not None:
+        days, versions = ([d for d in x if d[:10] <= str(until)] for x in (days, versions))
+    last = versions[-1] if versions else None
+    listed = f"{root}/_days/{last}"
+    applied = {r.day for r in spark.read.parquet(listed).collect()} if last and _done(spark, listed) else set()
     state = spark.read.parquet(f"{root}/v={last}") if last else None
-    pending = [d for d in days if last is None or d > last]
+    pending = [d for d in days if d not in applied]
     if pending:
         rows = snaps.where(F.col("dt").isin([F.lit(d).cast("date") for d in pending]))
-        state = catalog.upsert_catalog(state, rows)
-        state.write.mode("overwrite").parquet(f"{root}/v={pending[-1]}")
-        state = spark.read.parquet(f"{root}/v={pending[-1]}")
+        name = max([*pending, *applied])
+        same = sum(v[:10] == name for v in versions)
+        name = f"{name}.{same:04d}" if same else name
+        catalog.upsert_catalog(state, rows).write.mode("overwrite").parquet(f"{root}/v={name}")
+        listing = spark.createDataFrame([(d,) for d in {*pending, *applied}], "day string")
+        listing.write.mode("overwrite").parquet(f"{root}/_days/{name}")
+        state = spark.read.parquet(f"{root}/v={name}")
     if state is None:
         raise ValueError("no snapshot days to apply")
     return catalog.catalog_from_state(state)
@@ -197,11 +203,11 @@ def run_daily_refresh(lines: DataFrame, credits_raw: DataFrame, lake_root: str,
             _marker(spark, f"{steps}/{name}")
 
     def trusted_days() -> None:
-        # The day itself, plus any earlier landing day whose snapshot is missing.
-        have = set(files.list_subfolders(spark, f"{root}/trusted/movies"))
+        # The day itself, plus any earlier landing day whose snapshot was never finished.
         for d in landing_days(upto):
-            if d == day or f"dt={d}" not in have:
+            if d == day or not _done(spark, f"{root}/_steps/trusted/day={d}"):
                 run_trusted_movies(upto, f"{root}/trusted/movies", f"{root}/trusted/quarantine", d)
+                _marker(spark, f"{root}/_steps/trusted/day={d}")
 
     step("trusted", trusted_days)
     step("catalog", lambda: run_current_catalog(spark, f"{root}/trusted/movies", f"{root}/refined/current", day))
@@ -210,7 +216,7 @@ def run_daily_refresh(lines: DataFrame, credits_raw: DataFrame, lake_root: str,
 
     def rebuild_charts() -> None:
         cat_versions = [
-            n[2:] for n in files.list_subfolders(spark, f"{root}/refined/current") if n.startswith("v=") and n[2:] <= day
+            n[2:] for n in files.list_subfolders(spark, f"{root}/refined/current") if n.startswith("v=") and n[2:12] <= day
         ]
         state = spark.read.parquet(f"{root}/refined/current/v={max(cat_versions)}")
         af = charts.actor_films(catalog.catalog_from_state(state), spark.read.parquet(f"{root}/trusted/credits"))

@@ -13,12 +13,12 @@ from cinelake.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN
 
 # Record separators: CRLF, a bare CR or a bare LF.
 RECORD_SEPARATOR = r"\r\n|\r|\n"
-# One CSV field: a quoted field with doubled quotes inside, or bare text up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a quoted field with doubled quotes inside, or bare text up to the next comma.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 
 def _field(fields, i: int):
-    return F.element_at(fields, i + 1)
+    return F.get(fields, F.lit(i))
 
 
 def scan_actor_benchmark(files: DataFrame) -> DataFrame:
@@ -27,14 +27,14 @@ def scan_actor_benchmark(files: DataFrame) -> DataFrame:
     Columns: file_name, received_at, record_no (1 for the first data
     record), actor, total_gross, number_of_movies, average_per_movie,
     top_movie, top_movie_gross. Decimal fields may end in a space; a field
-    that is not a number gives null.
+    that is missing or not a number gives null.
     """
     records = files.select(
         "file_name",
         "received_at",
         F.posexplode(F.split(F.col("content"), RECORD_SEPARATOR)).alias("pos", "record"),
     ).where((F.col("pos") > 0) & (F.col("record") != ""))
-    fields = F.regexp_extract_all(F.col("record"), F.lit(FIELD_PATTERN), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD_PATTERN), 1)
     parsed = records.select(
         "file_name",
         "received_at",
