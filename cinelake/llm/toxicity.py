@@ -164,7 +164,7 @@ def _offset(lexicon: Lexicon, texts: dict[int, list[str]]) -> float:
     wrong = [(sum(x < c for x in sums[1]) / len(sums[1]) + 3 * sum(x >= c for x in sums[0]) / len(sums[0]), c) for c in cuts]
     least = min(wrong)[0]
     best = [c for e, c in wrong if e <= least + 1e-9]
-    below = max([x for x in sums[0] + sums[1] if x < best[0]], default=0.0)
+    below = max([x for x in sums[0] if x < best[0]], default=0.0)
     return math.log(0.7 / 0.3) - (best[0] + below) / 2
 
 
