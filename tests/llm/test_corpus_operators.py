@@ -232,6 +232,20 @@ def test_likelihood_counts_and_marginals(spark, docs, nothing):
     assert lm_scoring.score(nothing, F.lit(True), model).count() == 0
 
 
+def test_likelihood_beats_word_counts_on_unseen_texts(spark):
+    """Two made-up languages: telling them apart must pay off on texts that were not learned from."""
+    from pyspark.sql import functions as F
+
+    r, rows = random.Random(4), []
+    words = [["".join(r.choices(letters, k=r.randint(3, 7))) for _ in range(400)] for letters in ("abcdefgh", "mnopqrst")]
+    for i in range(400):
+        rows.append((i, " ".join(r.choices(words[i % 2], k=80))))
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    scores = lm_scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 0, model)
+    held = scores.where("doc_id % 5 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held[0] > held[1]
+
+
 def test_word_probability_sums_all_segmentations():
     from sentencepiece import SentencePieceProcessor
 
