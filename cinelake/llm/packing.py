@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.storage import written
+
 #: Documents of a shard, about.
 SHARD = 4096
 
@@ -86,6 +88,7 @@ def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFram
     ``per_source`` of a source; a null source or cluster is unlike any other. Every row is
     packed; one without tokens (0 or null) gets a piece of size 0 in some bin."""
     rows = docs.select("doc_id", F.coalesce(F.col("n_tokens").cast("long"), F.lit(0)).alias("n_tokens"), "source", "cluster")
+    rows = written(rows, "sizes")  # counting the tokens is dear, and the rows are needed twice
     n_shards = rows.count() // SHARD + 1
     shard = F.pmod(F.xxhash64("doc_id", "cluster", "n_tokens"), F.lit(n_shards))
 
