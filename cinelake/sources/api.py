@@ -26,7 +26,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -44,6 +44,7 @@ RETRY_STATUSES = (0, 429, 500, 502, 503, 504)
 
 PAGE_SCHEMA = T.StructType(
     [
+        T.StructField("request_id", T.LongType()),
         T.StructField("run_id", T.LongType()),
         T.StructField("Ano", T.LongType()),
         T.StructField("Genre_ID", T.LongType()),
@@ -56,6 +57,7 @@ PAGE_SCHEMA = T.StructType(
 
 DETAIL_SCHEMA = T.StructType(
     [
+        T.StructField("request_id", T.LongType()),
         T.StructField("id", T.LongType()),
         T.StructField("attempt", T.IntegerType()),
         T.StructField("status", T.IntegerType()),
@@ -117,7 +119,15 @@ def with_retries(fetch: Fetch, retries: int = 3, backoff: float = 1.0) -> Callab
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
+
+
+def _request_ids() -> Iterator[int]:
+    """Ids that grow with time: microseconds, then 12 bits for the task, so that up to 4096 tasks never share one."""
+    task, last = TaskContext.get().partitionId() % 4096, 0
+    while True:
+        last = max(last + 1, time.time_ns() // 1000)
+        yield last << 12 | task
 
 
 def walk_requests(spark, run_id: int, years=DEFAULT_YEARS, genres=DEFAULT_GENRES) -> DataFrame:
@@ -134,12 +144,13 @@ def crawl_listing_api(walks: DataFrame, fetch: Fetch, max_pages: int = MAX_PAGES
     """
 
     def walk_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        request_ids = _request_ids()
         for b in batches:
             out = []
             for run_id, year, genre in zip(b["run_id"], b["Ano"], b["Genre_ID"]):
                 for page in range(1, max_pages + 1):
                     status, body = fetch("listing", {"year": int(year), "genre": int(genre), "page": page})
-                    out.append((run_id, year, genre, page, status, body, _now()))
+                    out.append((next(request_ids), run_id, year, genre, page, status, body, _now()))
                     if status != 200:
                         break
                     try:
@@ -160,15 +171,16 @@ def fetch_film_details_api(
     listed: DataFrame, fetch: Fetch, retries: int = 3, backoff: float = 1.0, partitions: int | None = None
 ) -> DataFrame:
     """One detail request per distinct listed film id, with retries; every
-    attempt is returned as a row (id, attempt, status, body, fetched_at)."""
+    attempt is returned as a row (request_id, id, attempt, status, body, fetched_at)."""
     attempts = with_retries(fetch, retries, backoff)
 
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        request_ids = _request_ids()
         for b in batches:
             out = []
             for film_id in b["id"]:
                 for i, (status, body) in enumerate(attempts("detail", {"id": int(film_id)}), start=1):
-                    out.append((int(film_id), i, status, body, _now()))
+                    out.append((next(request_ids), int(film_id), i, status, body, _now()))
             yield pd.DataFrame(out, columns=[f.name for f in DETAIL_SCHEMA.fields])
 
     ids = listed.select("id").where("id IS NOT NULL").distinct()

@@ -170,3 +170,25 @@ def test_repaired_landing_layer_and_clean_credits(spark, scratch_dir):
     assert tables.landed_movie_lines(spark, root).count() == lines.count()
     cleaned = jobs.run_trusted_credits_all_artists(tables.credits_raw(spark, root), os.path.join(scratch_dir, "credits"))
     assert cleaned.count() == q.trusted_credits_all_artists(spark, root).count()
+
+
+def test_crawled_pages_feed_the_listings(spark):
+    """Canned responses, read in a session outside UTC."""
+    from datetime import datetime, timezone
+
+    from cinelake.plans import ingest
+
+    def fetch(kind, params):
+        film = {"id": params["year"], "title": "made-up film", "genre_ids": [35]}
+        return 200, json.dumps({"page": params["page"], "total_pages": 1, "results": [film]})
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        pages = api.crawl_listing_api(api.walk_requests(spark, 1, years=(1985, 1986), genres=(35,)), fetch)
+        seen = pages.selectExpr("request_id", "unix_timestamp(fetched_at) AS at").collect()
+        assert len({r.request_id for r in seen}) == 2
+        assert all(abs(r["at"] - datetime.now(timezone.utc).timestamp()) < 60 for r in seen)
+        assert {r.id for r in ingest.film_listings(pages).collect()} == {1985, 1986}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
