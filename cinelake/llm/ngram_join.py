@@ -4,8 +4,9 @@ The join is a sparse matrix product: documents by shingles (distinct n-grams of
 words), times its transpose, block by block of shingles. Sizes bound the work. Two
 documents can only be similar enough if they share one of the few shingles that come
 first in a common order of all shingles, so only that part of the matrix is
-multiplied; and a pair whose overlap there is too small for its sizes is dropped
-before the texts are compared.
+multiplied. A shingle near the end of a set leaves little room for further overlap:
+entries that leave too little for the sizes of both sets are not multiplied, and a
+pair whose overlap stays too small is dropped before the texts are compared.
 
 Every group of documents must end up together, but not every pair in it needs a
 look. First each document is compared with the smallest one in its blocks, which
@@ -93,13 +94,14 @@ def common_shingles(docs: DataFrame, share: float = 1 / 8, most: int = 2_000_000
 
 
 def _leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``(s, doc_id)``: each document's shingles that come first in the common order."""
+    """``(s, doc_id, rest)``: each document's shingles that come first in the common order, and
+    how many shingles of its set come from there on, the shingle itself included."""
     maybe = np.zeros(1 << 20, bool)
     maybe[common >> np.uint64(44)] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, counts = [], []
+            out, rest = [], []
             for s in shingles(batch.column(1)):
                 late = maybe[s >> np.uint64(44)]
                 if late.any():
@@ -107,21 +109,26 @@ def _leading_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
                     late[at] = common[np.minimum(np.searchsorted(common, s[at]), len(common) - 1)] == s[at]
                     s = np.concatenate([s[~late], s[late]])
                 out.append(s[: _leading(len(s))] if len(s) else s)
-                counts.append(len(out[-1]))
-            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), counts)
-            s = np.concatenate(out) if out else np.zeros(0, np.uint64)
-            for i in range(0, len(s), 1 << 18):
-                part = [pa.array(s[i : i + (1 << 18)].view(np.int64)), pa.array(ids[i : i + (1 << 18)], pa.int64())]
-                yield pa.RecordBatch.from_arrays(part, ["s", "doc_id"])
+                rest.append(np.arange(len(s), len(s) - len(out[-1]), -1, dtype=np.int64))
+            if not out:
+                continue
+            ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), [len(s) for s in out])
+            columns = [np.concatenate(out).view(np.int64), ids, np.concatenate(rest)]
+            for i in range(0, len(ids), 1 << 18):
+                part = [pa.array(c[i : i + (1 << 18)], pa.int64()) for c in columns]
+                yield pa.RecordBatch.from_arrays(part, ["s", "doc_id", "rest"])
 
-    return docs.mapInArrow(run, "s long, doc_id long")
+    return docs.mapInArrow(run, "s long, doc_id long, rest long")
 
 
-def _enough(overlap: str, n_a: str, n_b: str) -> Column:
-    """Whether two documents can be similar, by their sizes and the leading shingles they share."""
-    rest = F.greatest(*(F.ceil(F.col(n) * LINK[0] / LINK[1]) - 1 for n in (n_a, n_b)))
-    sizes = LINK[1] * F.least(n_a, n_b) >= LINK[0] * F.greatest(n_a, n_b)
-    return sizes & ((LINK[0] + LINK[1]) * (F.col(overlap) + rest) >= LINK[0] * (F.col(n_a) + F.col(n_b)))
+def _enough(overlap: Column, n_a: str, n_b: str) -> Column:
+    """Whether sets of these sizes can be similar if they share at most ``overlap`` shingles."""
+    return (LINK[0] + LINK[1]) * F.least(overlap, n_a, n_b) >= LINK[0] * (F.col(n_a) + F.col(n_b))
+
+
+def _most_overlap() -> Column:
+    """The shingles a pair shares in its joined rows, and all that may follow the last of them."""
+    return F.count("*") - 1 + F.least(F.min("rest_a"), F.min("rest_b"))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -173,27 +180,32 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     block = Window.partitionBy("s")
     blocks = _leading_shingles(known, common_shingles(known))
-    blocks = blocks.withColumns({"low": F.min("doc_id").over(block), "high": F.max("doc_id").over(block)})
-    shared = written(blocks.where("low != high").select("s", "doc_id", "low"), "shared-shingles")
+    blocks = blocks.withColumns({"low": F.min(F.struct("doc_id", "rest")).over(block), "high": F.max("doc_id").over(block)})
+    shared = blocks.where("low.doc_id != high").select("s", "doc_id", "rest", F.col("low.doc_id").alias("low"), F.col("low.rest").alias("low_rest"))
+    shared = written(shared, "shared-shingles")
 
     def standing_for(ids: str, side: str) -> DataFrame:
         return copies.select(F.col("doc_id").alias(ids), F.col("first").alias(side), F.col("n_shingles").alias(f"n_{side}"))
 
-    stars = shared.where("doc_id != low").groupBy("doc_id", "low").agg(F.count("*").alias("overlap"))
+    stars = shared.where("doc_id != low").withColumnsRenamed({"rest": "rest_a", "low_rest": "rest_b"})
+    stars = stars.groupBy("doc_id", "low").agg(_most_overlap().alias("overlap"))
     stars = stars.join(standing_for("doc_id", "a"), "doc_id").join(standing_for("low", "b"), "low")
-    stars = stars.where("a != b").where(_enough("overlap", "n_a", "n_b")).select("a", "b").distinct()
+    stars = stars.where("a != b").where(_enough(F.col("overlap"), "n_a", "n_b")).select("a", "b").distinct()
     links = _similar(stars, known)
     groups = components(links)
 
     # What is left: documents that share leading shingles across groups.
     grouped = alone.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     grouped = grouped.select("doc_id", "n", F.coalesce("component_id", "doc_id").alias("c"))
-    rows = written(shared.select("s", "doc_id").join(grouped, "doc_id"), "grouped-shingles")
-    mixed_blocks = rows.groupBy("s").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low != high").select("s")
-    rows = rows.join(mixed_blocks, "s", "left_semi")
-    sides = [rows.select("s", *(F.col(k).alias(f"{k}_{side}") for k in ("doc_id", "n", "c"))) for side in "ab"]
-    overlap = sides[0].join(sides[1], "s").where("c_a < c_b").groupBy("doc_id_a", "doc_id_b", "n_a", "n_b").agg(F.count("*").alias("overlap"))
-    pairs = overlap.where(_enough("overlap", "n_a", "n_b"))
+    rows = written(shared.select("s", "doc_id", "rest").join(grouped, "doc_id"), "grouped-shingles")
+    mixed_blocks = rows.groupBy("s").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.min("n").alias("least")).where("low != high")
+    rows = rows.join(mixed_blocks.select("s", "least"), "s").where(_enough(F.col("rest"), "n", "least") | (F.col("least") < F.col("rest")))
+    sides = [rows.select("s", *(F.col(k).alias(f"{k}_{side}") for k in ("doc_id", "n", "c", "rest"))) for side in "ab"]
+    # The order is the same in all sets, so the rows left out here come after those that stay.
+    left = _enough(F.least("rest_a", "rest_b"), "n_a", "n_b")
+    both = sides[0].withColumnRenamed("s", "s_a").join(sides[1], (F.col("s_a") == F.col("s")) & (F.col("c_a") < F.col("c_b")) & left)
+    pairs = both.groupBy("doc_id_a", "doc_id_b", "n_a", "n_b").agg(_most_overlap().alias("overlap"))
+    pairs = pairs.where(_enough(F.col("overlap"), "n_a", "n_b"))
     more = _similar(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), known)
 
     own = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
