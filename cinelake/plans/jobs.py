@@ -29,6 +29,23 @@ def landing_days(lines: DataFrame) -> list[str]:
     return sorted(str(r.d) for r in days.collect())
 
 
+def _quarantined(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("f.reason").isNotNull()).select(
+        "landing_path", "line_no", "line", "landing_date", F.col("f.reason").alias("reason")
+    )
+
+
+def _replace_day(rows: DataFrame, bad: DataFrame, snapshots_root: str, quarantine_root: str, day: str) -> None:
+    """Write a landing day's films and quarantined lines in place of all that was
+    written for that day before, whatever collection date it had."""
+    for df, root, part, by in (
+        (bad.drop("landing_date"), quarantine_root, "landing_date", []),
+        (rows.orderBy("data_coleta_tmdb", "imdb_id"), snapshots_root, "dt", ["data_coleta_tmdb"]),
+    ):
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+        writer.parquet(f"{root.rstrip('/')}/{part}={day}")
+
+
 def run_trusted_movies(
     lines: DataFrame, snapshots_root: str, quarantine_root: str, day: str, collected_on: str | None = None
 ) -> bool:
@@ -40,42 +57,38 @@ def run_trusted_movies(
     parsed = landing.parse_landed_lines(day_lines).where(F.col("landing_date") == F.lit(day).cast("date"))
     if parsed.isEmpty():
         return False
-    bad = parsed.where(F.col("f.reason").isNotNull()).select(
-        "landing_path", "line_no", "line", "landing_date", F.col("f.reason").alias("reason")
-    )
-    files.write_partitions(bad, quarantine_root, ["landing_date"])
     rows = trusted.trusted_movies(lines, day, collected_on)
-    rows.orderBy("data_coleta_tmdb", "imdb_id").write.mode("overwrite").partitionBy("data_coleta_tmdb").parquet(
-        f"{snapshots_root.rstrip('/')}/dt={day}"
-    )
+    _replace_day(rows, _quarantined(parsed), snapshots_root, quarantine_root, day)
     return True
 
 
-def run_backfill(lines: DataFrame, snapshots_root: str, quarantine_root: str, progress_root: str) -> list[str]:
-    """Build the snapshot of every landing day not yet finished, in one job.
+def run_backfill(
+    lines: DataFrame, snapshots_root: str, quarantine_root: str, progress_root: str, again: tuple[str, ...] = ()
+) -> list[str]:
+    """Build the snapshot of every landing day not yet finished, and of the days in ``again``.
 
-    Remaining days are written together with dynamic partition overwrite,
-    range-partitioned by (dt, imdb_id) so a crowded day spreads over many
-    tasks and files come out ordered by imdb_id. Finished days are recorded
-    under ``progress_root``; a restart only builds the others.
+    All of them are parsed together into a staging folder under ``progress_root``,
+    range-partitioned so that a crowded day spreads over many tasks. Then each day
+    takes its place by itself and is recorded as finished; a restart only builds
+    the others.
     """
-    spark = lines.sparkSession
-    done = set(files.list_subfolders(spark, progress_root))
-    todo = [d for d in landing_days(lines) if f"day={d}" not in done]
+    spark, progress = lines.sparkSession, progress_root.rstrip("/")
+    todo = [d for d in landing_days(lines) if d in again or not _done(spark, f"{progress}/day={d}")]
     if not todo:
         return []
     parsed = landing.parse_landed_lines(lines).where(F.col("landing_date").isin([F.lit(d).cast("date") for d in todo]))
-    bad = parsed.where(F.col("f.reason").isNotNull()).select(
-        "landing_path", "line_no", "line", "landing_date", F.col("f.reason").alias("reason")
-    )
-    files.write_partitions(bad, quarantine_root, ["landing_date"])
     rows = trusted.trusted_from_parsed(parsed).select(*trusted.TRUSTED_COLUMNS, F.col("landing_date").alias("dt"))
-    # The writer needs rows sorted by its partition columns; sorting by them
-    # and then imdb_id satisfies it, so no later sort undoes the file order.
-    ordered = rows.repartitionByRange("dt", "imdb_id").sortWithinPartitions("dt", "data_coleta_tmdb", "imdb_id")
-    files.write_partitions(ordered, snapshots_root, ["dt", "data_coleta_tmdb"])
+
+    def staged(df: DataFrame, name: str, by: str) -> DataFrame:
+        df.write.mode("overwrite").partitionBy(by).parquet(f"{progress}/_staged/{name}")
+        return spark.read.schema(df.schema).parquet(f"{progress}/_staged/{name}")
+
+    rows = staged(rows.repartitionByRange("dt", "imdb_id"), "films", "dt")
+    bad = staged(_quarantined(parsed), "quarantine", "landing_date")
     for d in todo:
-        _marker(spark, f"{progress_root.rstrip('/')}/day={d}")
+        day = F.lit(d).cast("date")
+        _replace_day(rows.where(F.col("dt") == day).drop("dt"), bad.where(F.col("landing_date") == day), snapshots_root, quarantine_root, d)
+        _marker(spark, f"{progress}/day={d}")
     return todo
 
 
@@ -204,10 +217,7 @@ def run_daily_refresh(lines: DataFrame, credits_raw: DataFrame, lake_root: str,
 
     def trusted_days() -> None:
         # The day itself, plus any earlier landing day whose snapshot was never finished.
-        for d in landing_days(upto):
-            if d == day or not _done(spark, f"{root}/_steps/trusted/day={d}"):
-                run_trusted_movies(upto, f"{root}/trusted/movies", f"{root}/trusted/quarantine", d)
-                _marker(spark, f"{root}/_steps/trusted/day={d}")
+        run_backfill(upto, f"{root}/trusted/movies", f"{root}/trusted/quarantine", f"{root}/_steps/trusted", again=(day,))
 
     step("trusted", trusted_days)
     step("catalog", lambda: run_current_catalog(spark, f"{root}/trusted/movies", f"{root}/refined/current", day))
@@ -230,39 +240,38 @@ def run_daily_refresh(lines: DataFrame, credits_raw: DataFrame, lake_root: str,
 
 
 def run_film_history(spark: SparkSession, snapshots_root: str, history_root: str) -> DataFrame:
-    """Merge snapshot days newer than the last merged day into the history.
-
-    Closed intervals live under ``closed/`` and are only ever appended to;
-    open intervals live in versioned folders ``open/v=<last day>``. A run
-    re-runs the open intervals with the new days, appends the intervals that
-    closed (tagged with the merged day, so a retry replaces its own append)
-    and writes the new open version. Returns the whole history.
+    """Merge the snapshot days that the history lacks, and return the whole history.
+
+    Each merge has a folder ``merges/m=<number>``: the intervals it closed, those
+    still open, and last, so that it marks the merge as finished, the list of
+    days in the history with the merge that holds each day's closed intervals. A
+    merge that was stopped is not read, and the next run writes it anew. New days
+    continue the open intervals; a day older than one already merged can change
+    closed intervals as well, so the history is then rebuilt from all snapshots.
     """
-    root = history_root.rstrip("/")
+    root = f"{history_root.rstrip('/')}/merges"
     snaps = files.scan_snapshots(spark, snapshots_root)
-    versions = sorted(
-        n[2:] for n in files.list_subfolders(spark, f"{root}/open") if n.startswith("v=") and _done(spark, f"{root}/open/{n}")
-    )
-    last = versions[-1] if versions else None
-    new = snaps if last is None else snaps.where(F.col("dt") > F.lit(last).cast("date"))
-    days = sorted(str(r.dt) for r in new.select("dt").distinct().collect())
-    if days:
-        if last is None:
-            rows = catalog.film_history_scd2(new)
+    done = sorted(n for n in files.list_subfolders(spark, root) if _done(spark, f"{root}/{n}/days"))
+    merged = {r.day: r.merge for r in spark.read.parquet(f"{root}/{done[-1]}/days").collect()} if done else {}
+    pending = sorted({str(r.dt) for r in snaps.select("dt").distinct().collect()} - set(merged))
+    if pending:
+        name = f"m={len(done):06d}"
+        if merged and pending[0] > max(merged):
+            new = snaps.where(F.col("dt").isin([F.lit(d).cast("date") for d in pending]))
+            rows = catalog.merge_history(spark.read.parquet(f"{root}/{done[-1]}/open"), new)
+            merged |= dict.fromkeys(pending, name)
         else:
-            rows = catalog.merge_history(spark.read.parquet(f"{root}/open/v={last}"), new)
-        top = days[-1]
-        closed = rows.where(~F.col("is_current")).withColumn("merged", F.lit(top))
-        files.write_partitions(closed, f"{root}/closed", ["merged"])
-        rows.where("is_current").write.mode("overwrite").parquet(f"{root}/open/v={top}")
-        last = top
-    if last is None:
+            rows = catalog.film_history_scd2(snaps)
+            merged = dict.fromkeys([*merged, *pending], name)
+        rows.where(~F.col("is_current")).write.mode("overwrite").parquet(f"{root}/{name}/closed")
+        rows.where("is_current").write.mode("overwrite").parquet(f"{root}/{name}/open")
+        spark.createDataFrame(sorted(merged.items()), "day string, merge string").write.mode("overwrite").parquet(f"{root}/{name}/days")
+        done.append(name)
+    if not done:
         raise ValueError("no snapshot days to merge")
-    hist = spark.read.parquet(f"{root}/open/v={last}")
-    if files.path_exists(spark, f"{root}/closed"):
-        schema = hist.schema.add("merged", "string")
-        hist = spark.read.schema(schema).parquet(f"{root}/closed").drop("merged").unionByName(hist)
-    return hist
+    still_open = spark.read.parquet(f"{root}/{done[-1]}/open")
+    closed = spark.read.schema(still_open.schema).parquet(*(f"{root}/{m}/closed" for m in sorted(set(merged.values()))))
+    return closed.unionByName(still_open)
 
 
 def run_dedupe_landed_films(lines: DataFrame, out_root: str) -> None:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.json import computed_once, film_line_struct, parsed_once
-from cinelake.sources.tables import spread
 
 _PATH = r"(\d{4})/(\d{2})/(\d{2})/([^/]+)/parte_(\d+)\.[A-Za-z]+$"
 
@@ -39,7 +38,7 @@ def path_part(path: str = "landing_path"):
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
     """Add ``landing_date``, ``run``, ``part`` and the parsed struct ``f`` to raw lines."""
-    base = parsed_once(spread(lines.select("landing_path", "line_no", "line")))
+    base = parsed_once(lines.select("landing_path", "line_no", "line"))
     # The typed struct is also computed once per row, so filters on its
     # reason or fields do not re-run the type checks.
     typed = computed_once(base, "f", film_line_struct("line", F.col("v")))

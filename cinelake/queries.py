@@ -1,6 +1,6 @@
 """Entry points: each function takes a SparkSession and the folder holding the
-raw tables, builds the job's full lineage from those tables and returns the
-result DataFrame without running it.
+raw tables and returns the result of one job over them as a DataFrame. Most
+only build the plan; the graph, model and refresh jobs run parts of it first.
 
 The trusted-credit and artist parameters default to the dashboard's compared
 artists; the underlying DataFrame functions in ``cinelake.plans`` take them
@@ -9,9 +9,13 @@ as arguments.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelake.plans import benchmark, catalog, charts, credits, ingest, landing, model, network, stats, trusted
+from cinelake.operators.graph import ensure_checkpoint_dir
+from cinelake.plans import benchmark, catalog, charts, credits, ingest, jobs, landing, model, network, stats, trusted
 from cinelake.sources import tables
 from cinelake.sources.box_office import scan_actor_benchmark as _scan_benchmark
 
@@ -93,9 +97,9 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def film_artist_view(spark: SparkSession, root: str) -> DataFrame:
-    # The view is distinct over the fact, so the fact's row copies are not expanded.
-    fact = model.fact_film(trusted_snapshots_backfill(spark, root), expand=False)
-    return model.publish_view(model.film_artist_view(fact, trusted_credits(spark, root)))
+    credits = trusted_credits(spark, root)
+    credited = trusted_snapshots_backfill(spark, root).join(credits.select(F.col("id").alias("imdb_id")), "imdb_id", "left_semi")
+    return model.publish_view(model.film_artist_view(model.titles_and_popularities(credited), credits))
 
 
 # ---- charts ----------------------------------------------------------------
@@ -288,17 +292,13 @@ def revenue_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- whole-lake refresh --------------------------------------------------------
 
-def daily_refresh(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """The revenue-versus-budget chart over all landing days up to ``day``
-    (default: the latest), as the daily refresh leaves it. The writing,
-    restartable version is ``cinelake.plans.jobs.run_daily_refresh``."""
-    from pyspark.sql import functions as F
-
-    snaps = trusted_snapshots_backfill(spark, root)
-    if day is not None:
-        snaps = snaps.where(F.col("dt") <= F.lit(day).cast("date"))
-    af = charts.actor_films(catalog.current_film_catalog(snaps), trusted_credits(spark, root))
-    return charts.revenue_vs_budget(af)
+def daily_refresh(spark: SparkSession, root: str, day: str | None = None, lake_root: str | None = None) -> DataFrame:
+    """Refresh the lake in ``lake_root`` for landing day ``day`` (default: the latest) and
+    return the revenue-versus-budget chart it leaves. Without a lake, a new one is
+    built in the session's checkpoint folder."""
+    lines = tables.landed_movie_lines(spark, root)
+    lake_root = lake_root or f"{ensure_checkpoint_dir(spark).rstrip('/')}/lake-{uuid.uuid4().hex}"
+    return jobs.run_daily_refresh(lines, tables.credits_raw(spark, root), lake_root, day or jobs.landing_days(lines)[-1])
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -7,26 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = ("listing_pages", "detail_responses", "landed_movie_lines", "credits_raw", "box_office_files")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table stored in fewer partitions than the session has cores
-    (a few large files) so per-row parsing and cleaning use every core.
-    Inputs with enough partitions keep their scan partitioning and pay no
-    shuffle; streaming inputs are left as they are."""
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect): keep the scan as it is.
-        return df
-    return df.repartition(cores) if parts < cores else df
+#: Session setting: the number of partitions into which every raw table is dealt as it is read.
+#: Set it where a table lies in fewer files than there are cores; unset, the files decide.
+PARTITIONS = "cinelake.input.partitions"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``, spread over the
-    session's cores when it arrives in fewer partitions."""
-    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
+    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def listing_pages(spark: SparkSession, root: str) -> DataFrame:

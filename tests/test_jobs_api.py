@@ -150,7 +150,8 @@ def test_film_history_merges_days_incrementally(spark, scratch_dir):
     first = lines.where(lines.landing_path.contains(days[0].replace("-", "/")))
     jobs.run_backfill(first, snap, os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "p"))
     jobs.run_film_history(spark, snap, hist_root)
-    closed_before = glob.glob(os.path.join(hist_root, "closed", "*", "*.parquet"))
+    closed_before = glob.glob(os.path.join(hist_root, "merges", "*", "closed", "*.parquet"))
+    assert closed_before
     jobs.run_backfill(lines, snap, os.path.join(scratch_dir, "q"), os.path.join(scratch_dir, "p"))
     hist = jobs.run_film_history(spark, snap, hist_root)
     assert normalized(hist.collect()) == normalized(q.film_history_scd2(spark, root).select(hist.columns).collect())

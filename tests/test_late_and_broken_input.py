@@ -54,3 +54,50 @@ def test_a_late_day_reaches_the_current_table(spark, scratch_dir):
     late = jobs.run_current_catalog(spark, f"{scratch_dir}/snapshots", f"{scratch_dir}/late")
     fresh = jobs.run_current_catalog(spark, f"{scratch_dir}/snapshots", f"{scratch_dir}/fresh")
     assert sorted(map(repr, late.collect())) == sorted(map(repr, fresh.collect()))
+
+
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_history_takes_late_days_and_survives_a_stop(spark, scratch_dir):
+    rows = [("2024-01-01", 1), ("2024-01-02", 2), ("2024-01-03", 2), ("2024-01-04", 3)]
+    made = [(d, "tt1", "A", v, v, float(v), dt.date.fromisoformat(d)) for d, v in rows]
+    schema = "dt string, imdb_id string, titulo string, orcamento bigint, receita bigint, popularidade double, data_coleta_tmdb date"
+
+    def land(*days: int, root: str = "snapshots") -> None:
+        df = spark.createDataFrame([made[i] for i in days], schema)
+        df.write.partitionBy("dt", "data_coleta_tmdb").mode("append").parquet(f"{scratch_dir}/{root}")
+
+    def history(name: str):
+        return jobs.run_film_history(spark, f"{scratch_dir}/snapshots", f"{scratch_dir}/{name}")
+
+    land(1)
+    history("kept")
+    land(2)
+    history("kept")
+    # A merge that was stopped before it was recorded left closed intervals behind.
+    spark.range(3).write.parquet(f"{scratch_dir}/kept/merges/m=000002/closed")
+    land(3)
+    assert _rows(history("kept")) == _rows(history("fresh-1"))
+    land(0)
+    late = history("kept")
+    assert late.count() == 3 and _rows(late) == _rows(history("fresh-2"))
+
+
+def test_a_rerun_replaces_the_whole_day(spark, scratch_dir):
+    from cinelake.plans import trusted
+    from cinelake.sources import files, tables
+    from tests.conftest import data_dir
+
+    lines = tables.landed_movie_lines(spark, data_dir("sf0.001"))
+    day = jobs.landing_days(lines)[0]
+    lines = lines.where(lines.landing_path.contains(day.replace("-", "/")))
+    broken = lines.limit(1).selectExpr("landing_path", "line_no + 1000000 AS line_no", "'{' AS line")
+    snapshots, quarantine = f"{scratch_dir}/snapshots", f"{scratch_dir}/quarantine"
+    with_broken = lines.select("landing_path", "line_no", "line").union(broken)
+    jobs.run_trusted_movies(with_broken, snapshots, quarantine, day, "2001-01-01")
+    before = spark.read.parquet(quarantine).count()
+    jobs.run_backfill(lines, snapshots, quarantine, f"{scratch_dir}/progress")
+    assert files.scan_snapshots(spark, snapshots).count() == trusted.trusted_snapshots_backfill(lines).count()
+    assert spark.read.parquet(quarantine).count() == before - 1
