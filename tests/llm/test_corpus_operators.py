@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, suffix_dedup
@@ -232,6 +233,15 @@ def test_likelihood_counts_and_marginals(spark, docs, nothing):
     assert lm_scoring.score(nothing, F.lit(True), model).count() == 0
 
 
+def test_word_counts_of_many_blocks_exceed_32_bits():
+    keys, one = np.array([7, 9], np.uint64).tobytes(), np.zeros((2, lm_scoring.CLASSES), np.int32)
+    one[:, 1] = 1 << 30, 3
+    rows = {"block": [0, 1, 2], "bucket": [0] * 3, "keys": [keys] * 3, "counts": [one.tobytes()] * 3}
+    got = lm_scoring._totals(pa.table(rows)).to_pydict()
+    assert [np.frombuffer(c, np.int64).reshape(2, -1)[:, 1].tolist() for c in got["counts"]] == [[3 << 30, 9]] * 3
+    assert got["tokens"] == [(3 << 30) + 9, 0, 0] and got["by_class"][0][1] == (3 << 30) + 9
+
+
 def test_likelihood_beats_word_counts_on_unseen_texts(spark):
     """Two made-up languages: telling them apart must pay off on texts that were not learned from."""
     from pyspark.sql import functions as F
