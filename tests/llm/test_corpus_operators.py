@@ -236,12 +236,23 @@ def test_likelihood_counts_and_marginals(spark, docs, nothing):
 def test_word_counts_of_many_blocks_exceed_32_bits():
     keys, one = np.array([7, 9], np.uint64).tobytes(), np.zeros((2, lm_scoring.CLASSES), np.int32)
     one[:, 1] = 1 << 30, 3
-    rows = {"block": [0, 1, 2], "bucket": [0] * 3, "keys": [keys] * 3, "counts": [one.tobytes()] * 3}
-    got = lm_scoring._totals(pa.table(rows)).to_pydict()
+    rows = {"block": [0, 1, 2], "bucket": [0] * 3, "keys": [keys] * 3, "counts": [one.tobytes()] * 3, "words": [b"a\nb"] * 3}
+    got = lm_scoring._totals(pa.table(rows), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).to_pydict()
     assert [np.frombuffer(c, np.int64).reshape(2, -1)[:, 1].tolist() for c in got["counts"]] == [[3 << 30, 9]] * 3
     assert got["tokens"] == [(3 << 30) + 9, 0, 0] and got["by_class"][0][1] == (3 << 30) + 9
 
 
+def test_likelihood_does_not_depend_on_the_size_of_blocks(spark, docs, monkeypatch):
+    from pyspark.sql import functions as F
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    whole = by_id(lm_scoring.score(docs, F.col("doc_id") % 2 == 0, model))
+    monkeypatch.setattr(lm_scoring, "BLOCK", 9000)
+    monkeypatch.setattr(lm_scoring, "BUCKET", 20_000)
+    parts = by_id(lm_scoring.score(docs, F.col("doc_id") % 2 == 0, model))
+    assert {i: r["score"] for i, r in parts.items()} == pytest.approx({i: r["score"] for i, r in whole.items()})
+
+
 def test_likelihood_beats_word_counts_on_unseen_texts(spark):
     """Two made-up languages: telling them apart must pay off on texts that were not learned from."""
     from pyspark.sql import functions as F
