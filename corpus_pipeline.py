@@ -31,9 +31,18 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
-    groups = ngram_join.near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(*docs.columns)
+    """Of near-duplicate documents, keep the one with the smallest id, or one without an id if none has any.
+    Rows with the same id and text become one; different texts under one id are compared each for itself."""
+    number = F.xxhash64("doc_id", "text")
+    shared = docs.groupBy("doc_id").agg(F.min(number).alias("low"), F.max(number).alias("high")).where("low != high and doc_id is not null")
+    shared = written(shared.select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    row = F.when(F.col("doc_id").isNull() | F.col("shared").isNotNull(), number).otherwise(F.col("doc_id").cast("long"))
+    rows = _bundled(docs).join(shared, "doc_id", "left").select("doc_id", "text", "others", row.alias("row"))
+
+    groups = ngram_join.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = rows.select("row", "doc_id").distinct().join(groups.distinct(), "row").groupBy("component_id").agg(first).select("first.row")
+    return _unbundled(rows.join(kept, "row", "left_semi").dropDuplicates(["row", "text"]), docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, suffix_dedup
 from cinelake.llm import token_counts, token_ids, toxicity
 from cinelake.llm.storage import shared_folder
@@ -184,6 +185,15 @@ def test_packing_respects_room_and_conflicts(spark):
         assert all(n <= 3 for s, n in sources.items() if s is not None)
 
 
+def test_missing_and_repeated_ids_lose_no_text_and_keep_no_copy(spark):
+    """Made-up texts: a to d are unlike each other."""
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
+    rows = [(3, a), (5, f"{a} more"), (5, b), (7, c), (7, c), (None, d), (None, d), (None, f"{c} more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=lambda x: x[1]) == [(3, a), (5, b), (7, c), (None, d)]
+
+
 def test_languages_and_toxicity_on_unseen_documents(spark):
     """Invented sentences of four languages; the toxic ones hold an insult, some in disguise."""
     r = random.Random(5)
