@@ -98,6 +98,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Training sequences of 2048 tokens: ``bin_id, at, doc_id, piece, n_tokens``, a row for each piece of a document."""
-    docs = _table(spark, root, "documents").withColumn("cluster", packing.copies())
-    return packing.pack(token_counts.count_tokens(docs, _tokenizer("byte_bpe_50k.json"), keep=("source", "cluster")))
+    """Training sequences of 2048 tokens: ``bin_id, at, doc_id, piece, n_tokens``, a row for each piece of a document.
+    Near-duplicate documents don't share a sequence."""
+    return _packed(_table(spark, root, "documents"))
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    # Rows without an id are compared as well, under a number made from their text.
+    docs = docs.select("doc_id", "text", "source", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"))
+    wordless = F.when(~F.col("text").rlike(r"\S"), F.lit(0).cast("long"))
+    sizes = token_counts.count_tokens(docs.withColumn("wordless", wordless), _tokenizer("byte_bpe_50k.json"), keep=("source", "row", "wordless"))
+    groups = ngram_join.near_duplicates(docs.select(F.col("row").alias("doc_id"), F.lower("text").alias("text")))
+    groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias("row"), "component_id").distinct()
+    return packing.pack(sizes.join(groups, "row", "left").withColumn("cluster", F.coalesce("wordless", "component_id")))

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, suffix_dedup
+from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, queries, suffix_dedup
 from cinelake.llm import token_counts, token_ids, toxicity
 from cinelake.llm.storage import shared_folder
 
@@ -185,6 +185,16 @@ def test_packing_respects_room_and_conflicts(spark):
         assert all(n <= 3 for s, n in sources.items() if s is not None)
 
 
+def test_near_duplicates_are_packed_apart(spark, scratch_dir):
+    """Made-up texts: near copies of one, some without an id, which would all fit into one sequence."""
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join([*words[:-1], f"end{i}"]) for i in range(6)] + [" ".join(words).upper()]
+    rows = [(i if i < 5 else None, t, None) for i, t in enumerate(texts)] + [(9, "something else", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = queries.packed_documents(spark, scratch_dir).collect()
+    assert len(packed) == 8 and len({p["bin_id"] for p in packed if p["doc_id"] != 9}) == 7
+
+
 def test_missing_and_repeated_ids_lose_no_text_and_keep_no_copy(spark):
     """Made-up texts: a to d are unlike each other."""
     a, b, c, d = (" ".join(f"{x}{k}" for k in range(40)) for x in "abcd")
