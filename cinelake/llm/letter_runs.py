@@ -14,7 +14,8 @@ def _visible() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-_VISIBLE = _visible()
+#: The character that stands for each byte.
+VISIBLE = _visible()
 
 
 class LetterRuns:
@@ -32,4 +33,4 @@ class LetterRuns:
             word = word.lower() if word.isascii() else self.normalizer.normalize_str(word)
             if not word.isalpha():
                 return None
-        return self.model.tokenize((before + word).encode().decode("latin-1").translate(_VISIBLE))
+        return self.model.tokenize((before + word).encode().decode("latin-1").translate(VISIBLE))

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, suffix_dedup, token_counts, token_ids, toxicity
+from cinelake.llm import alignment, collocations, decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, recompression, suffix_dedup, token_counts, token_ids, toxicity
 from cinelake.llm.splits import id_remainder
 from cinelake.llm.storage import shared_folder
 
@@ -111,3 +111,24 @@ def _packed(docs: DataFrame) -> DataFrame:
     groups = ngram_join.near_duplicates(docs.select(F.col("row").alias("doc_id"), F.lower("text").alias("text")))
     groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias("row"), "component_id").distinct()
     return packing.pack(sizes.join(groups, "row", "left").withColumn("cluster", F.coalesce("wordless", "component_id")))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document: their numbers, groups and links, the
+    corpus-wide counts of the linked pairs, and a digest of the groups (empty without tokens)."""
+    found = alignment.align(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of each language among those that occur 100 times or more:
+    ``lang, rank, phrase, a, l, r, n, score``."""
+    return collocations.strongest(collocations.collocations(collocations.frequent_phrases(_table(spark, root, "documents"))))
+
+
+def repeated_word_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without runs of 50 words that an earlier one has:
+    ``doc_id, n_words, n_removed, kept_sha256``."""
+    left = recompression.remove_repeats(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
