@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm import dealing
 from cinelake.llm.blocks import text_bytes
+from cinelake.llm.storage import written
 from cinelake.llm.text_bytes import LOWER, mixed, pieces, spans_hash, sums, word_spans
 
 #: Shards, each mined at a support lowered to about a sixteenth.
@@ -147,7 +148,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
 
     told = blocks.applyInArrow(ask, dealing.RUNS).groupBy("part").applyInArrow(mine, dealing.ANSWERS)
     counted = blocks.cogroup(told.groupBy("block")).applyInArrow(count, "lang string, phrase string, n long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | F.col("phrase").isNull())
+    totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # Scoring reads this several times.
+    return written(totals.where((F.col("n") >= min_count) | F.col("phrase").isNull()), "frequent-phrases")
 
 
 def collocations(frequent: DataFrame, absorbed: int = 100) -> DataFrame:
