@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ from cinelake.llm.letter_runs import VISIBLE
 from cinelake.llm.schemas import with_columns
 
 #: Bytes of text of a block.
-BLOCK = 12 << 20
+BLOCK = 8 << 20
 
 #: Chunks of a line.
 LINE = 2000
@@ -63,8 +64,8 @@ class ByteTokens:
         ranks = {b: i for i, b in enumerate(self.bytes) if b}
         self.encoding = Encoding(path, pat_str=self.WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def ids(self, lines: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(line) for line in lines]
+    def ids(self, line: str) -> list[int]:
+        return self.encoding.encode_ordinary(line)
 
 
 class PieceTokens:
@@ -82,10 +83,9 @@ class PieceTokens:
             self.bytes.append(bytes([int(piece[3:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode())
         self.sizes = np.array([len(b) for b in self.bytes])
 
-    def ids(self, lines: list[str]) -> list[list[int]]:
-        """Each line starts with a blank, the one that the model writes itself. A blank alone would be an empty text, which gets none."""
-        found = self.model.encode([line[1:] for line in lines], num_threads=1)
-        return [self.blank if line == " " else ids for line, ids in zip(lines, found)]
+    def ids(self, line: str) -> list[int]:
+        """``line`` starts with a blank, the one that the model writes itself. A blank alone would be an empty text, which gets none."""
+        return self.model.encode(line[1:]) if line != " " else self.blank
 
 
 _loaded: dict[tuple[type, str], ByteTokens | PieceTokens] = {}
@@ -98,12 +98,13 @@ def _tokenizer(kind: type, path: str) -> ByteTokens | PieceTokens:
     return _loaded[kind, path]
 
 
-def _tokens(lists: list[list[int]], tokenizer: ByteTokens | PieceTokens) -> pa.Table:
+def _tokens(lists: list[np.ndarray], tokenizer: ByteTokens | PieceTokens) -> pa.Table:
     """``line, id, end`` of every token, where ``end`` counts the bytes from the line's start."""
-    lists = pa.array(lists, pa.list_(pa.int32()))
+    offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *lists]))
     line, ids = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists)
     total = np.cumsum(np.append(0, tokenizer.sizes[ids.to_numpy()]))
-    return pa.table({"line": line, "id": ids, "end": total[1:] - total[lists.offsets.to_numpy()[line]]})
+    return pa.table({"line": line, "id": ids, "end": total[1:] - total[offsets[line]]})
 
 
 def _grouped(tokens: pa.Table, common: pa.Table) -> pa.Table:
@@ -114,19 +115,30 @@ def _grouped(tokens: pa.Table, common: pa.Table) -> pa.Table:
 
 def _chunks(text: str) -> list[str]:
     """The chunks of a text without their blanks; the first one's is written before the text."""
+    if not text:
+        return []
     return _CUT.split(text) if text[0] == " " or _ODD.search(text) else text.split(" ")
 
 
+class _Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = n = len(self)
+        return n
+
+
 class _Aligned:
     """The distinct chunks of a block's texts with their tokens and links, and each document's chunks."""
 
     def __init__(self, texts: pa.ChunkedArray, first: ByteTokens, second: PieceTokens):
-        known: dict[str, int] = {}
-        number = known.setdefault
-        docs = [[number(c, len(known)) for c in _chunks(t)] if t else [] for t in texts.to_pylist()]
-        self.n_docs, self.n_chunks = len(docs), len(known)
-        self.doc = np.repeat(np.arange(len(docs)), [len(d) for d in docs])
-        self.of_doc = np.fromiter(chain.from_iterable(docs), np.int64, len(self.doc))
+        known, of_doc, ends = _Numbers(), array("i"), []
+        for text in texts:
+            of_doc.extend(map(known.__getitem__, _chunks(text.as_py() or "")))
+            ends.append(len(of_doc))
+        self.n_docs, self.n_chunks = len(ends), len(known)
+        self.doc = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
+        self.of_doc = np.frombuffer(of_doc, np.int32)
 
         chunks = list(known)
         # White space at either end of a chunk would run on into the next one.
@@ -143,19 +155,19 @@ class _Aligned:
         self.doc, self.of_doc = self.doc[keep], self.of_doc[keep]
 
         a, b = (_tokens(ids, t) for ids, t in zip(lists, (first, second)))
-        common = a.select(["line", "end"]).join(b.select(["line", "end"]), ["line", "end"], join_type="inner")
+        common = a.select(["line", "end"]).join(b.select(["line", "end"]), ["line", "end"], join_type="inner", use_threads=False)
         common = common.sort_by([("line", "ascending"), ("end", "ascending")])
         self.a, self.b, self.n_groups = _grouped(a, common), _grouped(b, common), len(common)
 
         # Chunks in the order of the lines, by the bytes where they end there.
-        self.order = np.fromiter(chain.from_iterable(lines), np.int64)
+        self.order = np.fromiter(chain.from_iterable(lines), np.int32)
         size = np.array([len(chunks[i].encode()) + 1 for i in self.order.tolist()], np.int64)
         line = np.repeat(np.arange(len(lines)), [len(x) for x in lines])
         ends = np.cumsum(size)
         ends -= np.append(0, ends)[np.searchsorted(line, line)]
         place = np.searchsorted(line * _PAIR + ends, common["line"].to_numpy().astype(np.int64) * _PAIR + common["end"].to_numpy())
         self.group_place = place
-        links = self.a.select(["group", "id"]).join(self.b.select(["group", "id"]), "group", join_type="inner", right_suffix="_b")
+        links = self.a.select(["group", "id"]).join(self.b.select(["group", "id"]), "group", join_type="inner", use_threads=False, right_suffix="_b")
         pair = links["id"].to_numpy().astype(np.int64) * _PAIR + links["id_b"].to_numpy()
         self.links = pa.table({"chunk": self.order[place[links["group"].to_numpy()]], "pair": pair})
 
@@ -164,9 +176,10 @@ class _Aligned:
         """Each line of chunks with its ids by both tokenizers; and the lines that one of them alters."""
         texts = ["".join([" " + chunks[i] for i in line]) for line in lines]
         found, altered = [], []
-        for line, text, *ids in zip(lines, texts, *(t.ids(texts) for t in tokenizers)):
+        for line, text in zip(lines, texts):
+            ids = [t.ids(text) for t in tokenizers]
             right = all(b"".join(map(t.bytes.__getitem__, i)) == text.encode() for t, i in zip(tokenizers, ids))
-            found.append((line, *ids)) if right else altered.append(line)
+            found.append((line, *(np.array(i, np.int32) for i in ids))) if right else altered.append(line)
         return found, altered
 
     def per_chunk(self, groups: np.ndarray) -> np.ndarray:
@@ -181,10 +194,10 @@ class _Aligned:
 
     def holding(self) -> pa.Table:
         """``pair, n``: how many documents of the block have a pair of ids linked."""
-        held = pa.table({"doc": self.doc, "chunk": self.of_doc}).group_by(["doc", "chunk"]).aggregate([])
-        pairs = self.links.group_by(["chunk", "pair"]).aggregate([])
-        held = held.join(pairs, "chunk", join_type="inner").group_by(["doc", "pair"]).aggregate([])
-        return held.group_by("pair").aggregate([([], "count_all")]).rename_columns(["pair", "n"])
+        held = pa.table({"doc": self.doc, "chunk": self.of_doc}).group_by(["doc", "chunk"], use_threads=False).aggregate([])
+        pairs = self.links.group_by(["chunk", "pair"], use_threads=False).aggregate([])
+        held = held.join(pairs, "chunk", join_type="inner", use_threads=False).group_by(["doc", "pair"], use_threads=False).aggregate([])
+        return held.group_by("pair", use_threads=False).aggregate([([], "count_all")]).rename_columns(["pair", "n"])
 
     def groups(self) -> pa.Array:
         """Each document's groups as text: ids by commas, the two tokenizers by a bar, groups by semicolons."""
@@ -226,7 +239,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, keep: tuple[str, ...
     def tell(rows: pa.Table, told: pa.Table) -> pa.Table:
         found = aligned(rows)
         pair = told["a"].to_numpy().astype(np.int64) * _PAIR + told["b"].to_numpy()
-        links = found.links.join(pa.table({"pair": pair, "n": told["n"], "best": told["best"]}), "pair", join_type="inner")
+        links = found.links.join(pa.table({"pair": pair, "n": told["n"], "best": told["best"]}), "pair", join_type="inner", use_threads=False)
         chunk = links["chunk"].to_numpy()
 
         def summed(values: np.ndarray) -> np.ndarray:
@@ -245,10 +258,10 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, keep: tuple[str, ...
         made = {name: found.per_doc(v) for name, v in sizes.items()} | {"groups": found.groups()}
         return pa.table({"doc_id": rows["doc_id"]} | made | {c: rows[c] for c in keep})
 
-    asked = blocks.applyInArrow(ask, "block int, a int, b int, n long").repartition("a", "b")
-    counts = asked.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    asked = blocks.applyInArrow(ask, "block int, a int, b int, n long")
+    counts = asked.groupBy("a", "b").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks"))
     # An id has at most as many partners as the other tokenizer has ids.
     best = F.col("n") == F.max("n").over(Window.partitionBy("a"))
-    told = asked.select("block", "a", "b").join(counts.withColumn("best", best), ["a", "b"]).groupBy("block")
+    told = counts.withColumn("best", best).select(F.explode("blocks").alias("block"), "a", "b", "n", "best").groupBy("block")
     made = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
     return blocks.cogroup(told).applyInArrow(tell, with_columns(docs, made, keep))
