@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.json import computed_once, film_line_struct, parsed_once
 
-_PATH = r"(\d{4})/(\d{2})/(\d{2})/([^/]+)/parte_(\d+)\.[A-Za-z]+$"
+# Files are parte_K.json, or as Spark names them, part-K-....json.
+_PATH = r"(\d{4})/(\d{2})/(\d{2})/([^/]+)/part(?:e_|-)(\d+)[^/]*\.[A-Za-z]+$"
 
 
 def path_landing_date(path: str = "landing_path"):

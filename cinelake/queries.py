@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators.graph import ensure_checkpoint_dir
-from cinelake.plans import benchmark, catalog, charts, credits, ingest, jobs, landing, model, network, stats, trusted
+from cinelake.plans import benchmark, catalog, charts, crawl, credits, ingest, jobs, landing, model, network, stats, trusted
 from cinelake.sources import tables
 from cinelake.sources.box_office import scan_actor_benchmark as _scan_benchmark
+from cinelake.sources.responses import StoredApi
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the session's checkpoint folder, which all executors share."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 # ---- landing and trusted ---------------------------------------------------
@@ -297,9 +303,16 @@ def daily_refresh(spark: SparkSession, root: str, day: str | None = None, lake_r
     return the revenue-versus-budget chart it leaves. Without a lake, a new one is
     built in the session's checkpoint folder."""
     lines = tables.landed_movie_lines(spark, root)
-    lake_root = lake_root or f"{ensure_checkpoint_dir(spark).rstrip('/')}/lake-{uuid.uuid4().hex}"
+    lake_root = lake_root or _new_folder(spark, "lake")
     return jobs.run_daily_refresh(lines, tables.credits_raw(spark, root), lake_root, day or jobs.landing_days(lines)[-1])
 
 
+def crawl_to_trusted(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Run the chain from crawl to trusted snapshot on the stored responses, into ``lake_root`` or a new
+    folder, as the crawl of 15 August 2024 that landed a day later. For the live API, see ``cinelake.plans.crawl``."""
+    stored = StoredApi(tables.listing_pages(spark, root), tables.detail_responses(spark, root))
+    return crawl.crawl_to_trusted(stored, lake_root or _new_folder(spark, "crawl"), "2024-08-16", "2024-08-15")
+
+
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return landing.quarantine_summary(tables.landed_movie_lines(spark, root))

@@ -118,13 +118,13 @@ def with_retries(fetch: Fetch, retries: int = 3, backoff: float = 1.0) -> Callab
     return attempts
 
 
-def _now() -> _dt.datetime:
+def now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
-def _request_ids() -> Iterator[int]:
+def request_ids(task: int | None = None) -> Iterator[int]:
     """Ids that grow with time: microseconds, then 12 bits for the task, so that up to 4096 tasks never share one."""
-    task, last = TaskContext.get().partitionId() % 4096, 0
+    task, last = (TaskContext.get().partitionId() if task is None else task) % 4096, 0
     while True:
         last = max(last + 1, time.time_ns() // 1000)
         yield last << 12 | task
@@ -144,13 +144,13 @@ def crawl_listing_api(walks: DataFrame, fetch: Fetch, max_pages: int = MAX_PAGES
     """
 
     def walk_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        request_ids = _request_ids()
+        ids_ = request_ids()
         for b in batches:
             out = []
             for run_id, year, genre in zip(b["run_id"], b["Ano"], b["Genre_ID"]):
                 for page in range(1, max_pages + 1):
                     status, body = fetch("listing", {"year": int(year), "genre": int(genre), "page": page})
-                    out.append((next(request_ids), run_id, year, genre, page, status, body, _now()))
+                    out.append((next(ids_), run_id, year, genre, page, status, body, now()))
                     if status != 200:
                         break
                     try:
@@ -175,12 +175,12 @@ def fetch_film_details_api(
     attempts = with_retries(fetch, retries, backoff)
 
     def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        request_ids = _request_ids()
+        ids_ = request_ids()
         for b in batches:
             out = []
             for film_id in b["id"]:
                 for i, (status, body) in enumerate(attempts("detail", {"id": int(film_id)}), start=1):
-                    out.append((next(request_ids), int(film_id), i, status, body, _now()))
+                    out.append((next(ids_), int(film_id), i, status, body, now()))
             yield pd.DataFrame(out, columns=[f.name for f in DETAIL_SCHEMA.fields])
 
     ids = listed.select("id").where("id IS NOT NULL").distinct()
