@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.functions.keys import lasting_ids
 from cinelake.plans import catalog, charts, ingest, landing, model, trusted
 from cinelake.sources import files
 
@@ -95,28 +96,37 @@ def run_backfill(
 def run_star_schema(spark: SparkSession, snapshots_root: str, refined_root: str, until: str | None = None) -> DataFrame:
     """Write dim_orcamento, dim_receita, dim_popularidade and fato_filme from
     all snapshots. The fact joins the dimensions as written, so every fact
-    ID exists in its dimension; IDs depend on (film, value) only, so a rerun
-    gives the same IDs. Fails if two dimension rows share an ID."""
+    ID exists in its dimension. IDs stay from run to run, and are unique even
+    where two rows' checksums collide."""
     merged = files.scan_snapshots(spark, snapshots_root)
     if until is not None:
         merged = merged.where(F.col("dt") <= F.lit(until).cast("date"))
     root = refined_root.rstrip("/")
-    dims = {
-        "dim_orcamento": (model.dim_budget(merged), "orcamento_id"),
-        "dim_receita": (model.dim_revenue(merged), "receita_id"),
-        "dim_popularidade": (model.dim_popularity(merged), "popularidade_id"),
-    }
+    dims = {"orcamento": model.dim_budget(merged), "receita": model.dim_revenue(merged), "popularidade": model.dim_popularity(merged)}
     written = []
-    for name, (df, id_col) in dims.items():
-        files.write_table(df, f"{root}/{name}")
-        back = spark.read.parquet(f"{root}/{name}")
-        dupes = back.groupBy(id_col).count().where("count > 1").limit(1).count()
-        if dupes:
-            raise ValueError(f"surrogate ID collision in {name}")
-        written.append(back)
-    fact = model.fact_film(merged, tuple(written))
-    files.write_table(fact, f"{root}/fato_filme")
-    return spark.read.parquet(f"{root}/fato_filme")
+    for value, rows in dims.items():
+        path = f"{root}/dim_{value}"
+        earlier = files.read_table(spark, path) if files.table_version(spark, path) else None
+        written.append(files.write_table(lasting_ids(rows, ["id_filme", value], f"{value}_id", earlier), path))
+    return files.write_table(model.fact_film(merged, tuple(written)), f"{root}/fato_filme")
+
+
+def publish_star_schema(spark: SparkSession, refined_root: str, credits_path: str, database: str = "default") -> DataFrame:
+    """Make the refined tables, the trusted credits and the serving view known to the session's catalog, and return the view.
+
+    The view is made of the tables by name, so it can be queried wherever the catalog is known. Publishing again
+    points the tables to their latest versions."""
+    root = refined_root.rstrip("/")
+    paths = {name: f"{root}/{name}" for name in ("dim_orcamento", "dim_receita", "dim_popularidade", "fato_filme")}
+    for name, path in (paths | {"creditos": credits_path}).items():
+        table, version = f"{database}.{name}", files.qualified(spark, files.table_version(spark, path))
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, version, "parquet")
+    spark.sql(model.serving_view_statement(database))
+    return spark.table(f"{database}.{model.VIEW_NAME}")
 
 
 def run_current_catalog(spark: SparkSession, snapshots_root: str, state_root: str, until: str | None = None) -> DataFrame:
@@ -175,9 +185,7 @@ def run_land_raw_movies(pages: DataFrame, responses: DataFrame, raw_root: str, r
 def run_trusted_credits(credits_raw: DataFrame, out_path: str, show: bool = True) -> DataFrame:
     """Write the trusted credits table, replacing earlier output, and show
     five rows ordered by id and artist."""
-    t = trusted.trusted_credits(credits_raw)
-    files.write_table(t, out_path)
-    back = credits_raw.sparkSession.read.parquet(out_path)
+    back = files.write_table(trusted.trusted_credits(credits_raw), out_path)
     if show:
         preview_rows(back, ["id", "nomeArtista"]).show(truncate=False)
     return back
@@ -204,10 +212,10 @@ def run_daily_refresh(lines: DataFrame, credits_raw: DataFrame, lake_root: str,
     the current table, the dimensions and fact, actor_films and every chart
     table over the days up to ``day``. Finished steps leave a marker under
     ``_steps/day=<day>``; a restart redoes only unfinished steps and a rerun
-    changes nothing. Returns the revenue-versus-budget chart."""
+    changes nothing. Each day has charts of its own. Returns the day's revenue-versus-budget chart."""
     spark = lines.sparkSession
     root = lake_root.rstrip("/")
-    steps = f"{root}/_steps/day={day}"
+    steps, day_charts = f"{root}/_steps/day={day}", f"{root}/charts/day={day}"
     upto = lines.where(landing.path_landing_date() <= F.lit(day).cast("date"))
 
     def step(name: str, fn) -> None:
@@ -229,14 +237,13 @@ def run_daily_refresh(lines: DataFrame, credits_raw: DataFrame, lake_root: str,
             n[2:] for n in files.list_subfolders(spark, f"{root}/refined/current") if n.startswith("v=") and n[2:12] <= day
         ]
         state = spark.read.parquet(f"{root}/refined/current/v={max(cat_versions)}")
-        af = charts.actor_films(catalog.catalog_from_state(state), spark.read.parquet(f"{root}/trusted/credits"))
-        files.write_table(af, f"{root}/charts/actor_films")
-        af = spark.read.parquet(f"{root}/charts/actor_films")
+        af = charts.actor_films(catalog.catalog_from_state(state), files.read_table(spark, f"{root}/trusted/credits"))
+        af = files.write_table(af, f"{day_charts}/actor_films")
         for name, fn in CHART_TABLES.items():
-            files.write_table(fn(af), f"{root}/charts/{name}")
+            files.write_table(fn(af), f"{day_charts}/{name}")
 
     step("charts", rebuild_charts)
-    return spark.read.parquet(f"{root}/charts/revenue_vs_budget")
+    return files.read_table(spark, f"{day_charts}/revenue_vs_budget")
 
 
 def run_film_history(spark: SparkSession, snapshots_root: str, history_root: str) -> DataFrame:
@@ -284,5 +291,4 @@ def run_dedupe_landed_films(lines: DataFrame, out_root: str) -> None:
 
 def run_trusted_credits_all_artists(credits_raw: DataFrame, out_path: str) -> DataFrame:
     """Write the cleaned, typed credits of every artist, replacing earlier output."""
-    files.write_table(trusted.trusted_credits_all_artists(credits_raw), out_path)
-    return credits_raw.sparkSession.read.parquet(out_path)
+    return files.write_table(trusted.trusted_credits_all_artists(credits_raw), out_path)

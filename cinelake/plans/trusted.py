@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import decimal_text, integer_text, trim_spaces
-from cinelake.plans.landing import LANDED_LINES_SQL, WELL_TYPED_SQL, parse_landed_lines
+from cinelake.plans.landing import LANDED_LINES_SQL, WELL_TYPED_SQL, parse_landed_lines, path_landing_date
 
 # Raw film field -> trusted column name.
 TRUSTED_NAMES = {
@@ -203,10 +203,10 @@ def money_overflow_audit(snapshots: DataFrame) -> DataFrame:
 
 
 def latest_day_trusted(lines: DataFrame) -> DataFrame:
-    """The trusted snapshot of the latest landing day present in ``lines``."""
-    rows = trusted_snapshots_backfill(lines)
-    latest = rows.agg(F.max("dt").alias("dt"))
-    return rows.join(F.broadcast(latest), "dt", "left_semi").select(*TRUSTED_COLUMNS)
+    """The trusted snapshot of the latest landing day in the paths of ``lines``, empty if none of its films qualifies.
+    Finding the day reads the paths alone."""
+    day = lines.agg(F.max(path_landing_date())).first()[0]
+    return trusted_movies(lines, day) if day else trusted_snapshots_backfill(lines).where("false").drop("dt")
 
 
 # ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
@@ -255,7 +255,7 @@ WHERE orcamento > 0 AND receita > 0 AND contagem_de_voto >= 30 AND duracao >= 80
 # The trusted snapshot of the latest landing day.
 TRUSTED_MOVIES_LATEST_SQL = f"""
 WITH s AS ({TRUSTED_SNAPSHOTS_BACKFILL_SQL})
-SELECT * EXCLUDE (dt) FROM s WHERE dt = (SELECT max(dt) FROM s)
+SELECT * EXCLUDE (dt) FROM s WHERE dt = (SELECT max(landing_date) FROM ({LANDED_LINES_SQL}))
 """
 
 # The whole credits file trimmed of spaces, deduplicated, then typed.

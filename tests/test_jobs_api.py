@@ -10,7 +10,8 @@ import os
 import pyarrow.parquet as pq
 
 from cinelake import queries as q
-from cinelake.plans import jobs
+from cinelake.functions import keys
+from cinelake.plans import jobs, model, trusted
 from cinelake.sources import api, files, tables
 from tests.conftest import data_dir, normalized
 
@@ -33,9 +34,9 @@ def test_backfill_restart_and_star_schema(spark, scratch_dir):
         assert ids == sorted(ids)
     fact = jobs.run_star_schema(spark, snap, os.path.join(scratch_dir, "refined"))
     assert fact.count() == q.build_star_schema(spark, root).count()
-    ids_a = sorted(r.orcamento_id for r in spark.read.parquet(os.path.join(scratch_dir, "refined", "dim_orcamento")).collect())
+    ids_a = sorted(r.orcamento_id for r in files.read_table(spark, os.path.join(scratch_dir, "refined", "dim_orcamento")).collect())
     jobs.run_star_schema(spark, snap, os.path.join(scratch_dir, "refined"))
-    ids_b = sorted(r.orcamento_id for r in spark.read.parquet(os.path.join(scratch_dir, "refined", "dim_orcamento")).collect())
+    ids_b = sorted(r.orcamento_id for r in files.read_table(spark, os.path.join(scratch_dir, "refined", "dim_orcamento")).collect())
     assert ids_a == ids_b
 
 
@@ -193,3 +194,72 @@ def test_crawled_pages_feed_the_listings(spark):
         assert {r.id for r in ingest.film_listings(pages).collect()} == {1985, 1986}
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def film_lines(day, *films):
+    """Lines of made-up films that a landing on ``day`` brought: (id, budget)."""
+    path = f"raw/movies/json/{day.replace('-', '/')}/run-1/parte_0.json"
+    fields = {"Ano": 1990, "Genre_ID": 35, "title": "t", "popularity": 1.5, "vote_average": 5.0, "vote_count": 50, "adult": False, "runtime": 90}
+    return [
+        (path, n, json.dumps(fields | {"id": n, "imdb_id": i, "budget": budget, "revenue": 5}), dt.datetime.fromisoformat(day))
+        for n, (i, budget) in enumerate(films, 1)
+    ]
+
+
+LINES = "landing_path string, line_no int, line string, landed_at timestamp"
+
+
+def test_latest_day_without_usable_films_is_empty(spark):
+    lines = spark.createDataFrame(film_lines("2024-07-01", ("tt1", 5)) + film_lines("2024-07-02", ("tt1", 0)), LINES)
+    assert trusted.latest_day_trusted(lines).count() == 0
+    assert trusted.latest_day_trusted(lines.where("landing_path like '%07/01%'")).count() == 1
+    assert trusted.latest_day_trusted(lines.limit(0)).columns == list(trusted.TRUSTED_COLUMNS)
+
+
+def test_each_day_keeps_its_charts(spark, scratch_dir):
+    artist = {c: None for c in trusted.CREDIT_TEXT_COLUMNS} | {"genero": "Comedy", "notaMedia": "5.0", "anoLancamento": "1990", "nomeArtista": "Marlo Quenby"}
+    credits = spark.createDataFrame([artist | {"id": i} for i in ("tt1", "tt2")], ", ".join(f"{c} string" for c in trusted.CREDIT_TEXT_COLUMNS))
+    lines = spark.createDataFrame(film_lines("2024-07-10", ("tt1", 5)) + film_lines("2024-07-20", ("tt2", 7)), LINES)
+    budgets = [[r.total_budget for r in jobs.run_daily_refresh(lines, credits, scratch_dir, f"2024-07-{d}").collect()] for d in (10, 20, 10)]
+    assert budgets == [[5], [12], [5]]
+
+
+def test_colliding_ids_are_told_apart_and_stay(spark, scratch_dir, monkeypatch):
+    few = keys.surrogate_id
+    for module in (keys, model):
+        monkeypatch.setattr(module, "surrogate_id", lambda *c: few(*c) % 40)
+
+    def built(*films):
+        lines = spark.createDataFrame(film_lines("2024-07-10", *films), LINES)
+        jobs.run_trusted_movies(lines, f"{scratch_dir}/s", f"{scratch_dir}/q", "2024-07-10")
+        fact = jobs.run_star_schema(spark, f"{scratch_dir}/s", f"{scratch_dir}/r")
+        assert fact.count() == len(films)
+        return {(r.imdb_id, r.orcamento): r.orcamento_id for r in fact.collect()}
+
+    films = [(f"tt{i}", i) for i in range(10, 22)]
+    first = built(*films)
+    assert len(set(first.values())) == len(films)
+    more = built(*[(f"tt{i}", i) for i in range(4, 10)], *films)
+    assert len(set(more.values())) == len(more) and first.items() <= more.items()
+
+
+def test_readers_see_whole_versions(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    before = files.write_table(spark.range(3), path)
+    after = files.write_table(spark.range(5), path)
+    assert (before.count(), after.count(), files.read_table(spark, path).count()) == (3, 5, 5)
+    os.makedirs(f"{path}/v=000003")  # a write that was cut off
+    assert files.read_table(spark, path).count() == 5
+    assert files.write_table(spark.range(7), path).count() == 7
+
+
+def test_published_view_outlives_its_dataframes(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    jobs.run_backfill(tables.landed_movie_lines(spark, root), *(f"{scratch_dir}/{x}" for x in "sqp"))
+    jobs.run_trusted_credits(tables.credits_raw(spark, root), f"{scratch_dir}/credits", show=False)
+    spark.sql("CREATE DATABASE IF NOT EXISTS published")
+    want = normalized(q.film_artist_view(spark, root).collect())
+    for _ in range(2):
+        jobs.run_star_schema(spark, f"{scratch_dir}/s", f"{scratch_dir}/r")
+        jobs.publish_star_schema(spark, f"{scratch_dir}/r", f"{scratch_dir}/credits", "published")
+        assert normalized(spark.newSession().sql(f"SELECT * FROM published.{model.VIEW_NAME}").collect()) == want
