@@ -39,7 +39,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic: ``doc_id, held_out, score, predicted``. Documents
     with ``held_out`` were not learned from."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    known = docs.select("doc_id", "text").where(id_remainder(3) != 1).join(labels.select("doc_id", "toxic"), "doc_id")
+    known = toxicity.with_sampled_labels(docs, labels.where(id_remainder(3) != 1))
     return toxicity.score(docs, toxicity.learn(known)).select(
         "doc_id",
         (id_remainder(3) == 1).alias("held_out"),

@@ -40,7 +40,7 @@ class Transitions(dict):
     """Emitted tokens by segment, found with the tokenizer when a segment is first met.
     Emptied once it holds ``most`` segments, which bounds a worker's memory."""
 
-    def __init__(self, tokenizer, before: str, line_starts: Transitions | None = None, most: int = 800_000):
+    def __init__(self, tokenizer, before: str, line_starts: Transitions | None = None, most: int = 200_000):
         super().__init__()
         self.tokenizer, self.letters, self.before, self.most = tokenizer, LetterRuns(tokenizer), before, most
         self.line_starts = self if line_starts is None else line_starts

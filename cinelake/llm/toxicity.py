@@ -123,11 +123,16 @@ def learn(
     if len(counts) < 2:
         return Lexicon({}, exceptions)
     share = F.when(F.col("toxic") == 1, rows_per_class / counts[1]).otherwise(rows_per_class / counts[0])
-    once: dict[int, dict[str, str]] = {0: {}, 1: {}}
+    texts: dict[int, list[str]] = {0: [], 1: []}
+    alike: dict[tuple[int, str], list[set[str]]] = {}
     for r in rows.where(sampled(share, "text")).select("text", "toxic").toLocalIterator():
         text = _folded(r["text"])
-        once[r["toxic"]].setdefault(max(text.split(), key=len, default=""), text)  # copies share their longest word
-    texts = {k: list(v.values()) for k, v in once.items()}
+        words = set(text.split())
+        # Copies mostly share their longest word; of texts that do, those with half of their words in common are copies.
+        others = alike.setdefault((r["toxic"], max(words, key=lambda w: (len(w), w), default="")), [])
+        if all(2 * len(words & o) < len(words | o) for o in others):
+            others.append(words)
+            texts[r["toxic"]].append(text)
     n1, n0 = max(1, len(texts[1])), max(1, len(texts[0]))
     starts = Counter(s for t in texts[1] for s in _starts(t))
     common = {s for s, n in starts.items() if n >= max(least_documents, n1 / 100)}
@@ -151,6 +156,17 @@ def learn(
     return Lexicon(weights, lexicon.exceptions, _offset(lexicon, texts))
 
 
+def with_sampled_labels(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> DataFrame:
+    """``text`` and ``toxic`` of about ``rows_per_class`` labelled documents of each class, for :func:`learn`.
+
+    The sample is drawn from ``labels`` (``doc_id, toxic``) alone. It is small whatever the tables' size, so it goes to all tasks
+    and no text is shuffled. Ids that only one table has are left out."""
+    labels = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
+    counts = {r["toxic"]: r["n"] for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("toxic") == 1, rows_per_class / counts.get(1, 1)).otherwise(rows_per_class / counts.get(0, 1))
+    return docs.join(F.broadcast(labels.where(sampled(share, "doc_id"))), "doc_id").select("text", "toxic")
+
+
 def _offset(lexicon: Lexicon, texts: dict[int, list[str]]) -> float:
     """Where the score passes 0.7, set halfway between the classes' summed weights as far as they part."""
     automaton = _automaton(lexicon)
