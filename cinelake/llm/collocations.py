@@ -123,6 +123,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
             last = np.flatnonzero(np.append(all_keys[1:] != all_keys[:-1], True))
             often = np.diff(total[last], prepend=np.uint64(0)) >= support
             found = np.union1d(found, all_keys[last[often]])
+        # The shards' counts together are at least the phrase's own, so what misses the support by them is ruled out here.
+        together = np.zeros(len(found), np.int64)
+        for k, c in zip(keys, counts):
+            run = dealing.unpacked_sorted(k.as_py())
+            at = np.searchsorted(run, found)
+            at[at == len(run)] = 0
+            there = run[at] == found
+            together[there] += dealing.unpacked(c.as_py())[at[there]].astype(np.int64)
+        found = found[together >= min_count]
         return dealing.answer_table(rows, [np.isin(dealing.unpacked_sorted(k.as_py()), found) for k in keys])
 
     def count(rows: pa.Table, told: pa.Table) -> pa.Table:
