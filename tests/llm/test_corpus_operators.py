@@ -302,3 +302,14 @@ def test_word_probability_sums_all_segmentations():
                 key = lm_scoring.spans_hash(lm_scoring.sums(data), np.array([0]), np.array([len(data)]))[0]
                 total[end] += total[begin] * weight.get(int(key), 0.0)
         assert pieces.word_logs([word])[0] == pytest.approx(np.log(total[-1]))
+
+
+def test_toxicity_learns_from_texts_that_share_their_longest_word(spark):
+    """Made-up texts: all hold the same long word, and otherwise have little in common."""
+    texts = [(i, "incomprehensibilities " + " ".join(f"w{i}x{k}" for k in range(12)) + (" blargh" if i % 2 else ""), i % 2) for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in texts] + [(None, "blargh")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in texts] + [(None, 1), (999, 1), (0, None)], "doc_id long, toxic int")
+    known = toxicity.with_sampled_labels(docs, labels)
+    assert known.count() == 60
+    assert any(w.startswith(" blar") for w in toxicity.learn(known).weights)
+    assert toxicity.with_sampled_labels(docs, labels.limit(0)).count() == 0
