@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import decimal_text, integer_text, trim_spaces
-from cinelake.plans.landing import LANDED_LINES_SQL, WELL_TYPED_SQL, parse_landed_lines, path_landing_date
+from cinelake.plans.landing import LANDED_LINES_SQL, WELL_TYPED_SQL, parse_landed_lines, path_landing_date, readable_films
 
 # Raw film field -> trusted column name.
 TRUSTED_NAMES = {
@@ -118,6 +118,25 @@ def trusted_from_parsed(parsed: DataFrame, collected_on: Column | None = None) -
     )
 
 
+def filter_losses(lines: DataFrame) -> DataFrame:
+    """Per landing day and quality rule, the readable film lines, those that fail the rule, and those that fail no other:
+    what dropping the rule would let in. A null value fails its rule."""
+    f = F.col("f")
+    rules = {
+        "budget": f["budget"] > 0,
+        "revenue": f["revenue"] > 0,
+        "vote_count": f["vote_count"] >= MIN_VOTES,
+        "runtime": f["runtime"] >= MIN_RUNTIME,
+        "imdb_id": f["imdb_id"].isNotNull(),
+    }
+    failed = {rule: (~F.coalesce(ok, F.lit(False))).cast("int") for rule, ok in rules.items()}
+    rows = readable_films(lines).where("landing_date is not null").select("landing_date", *(v.alias(rule) for rule, v in failed.items()))
+    rows = rows.withColumn("n", sum((F.col(rule) for rule in rules), F.lit(0)))
+    counts = [F.struct(F.lit(r).alias("rule"), F.sum(r).alias("failed"), F.sum(F.when(F.col("n") == 1, F.col(r)).otherwise(0)).alias("failed_only")) for r in rules]
+    days = rows.groupBy("landing_date").agg(F.count("*").alias("lines"), F.array(*counts).alias("rules"))
+    return days.select("landing_date", "lines", F.inline("rules")).select("landing_date", "rule", "lines", "failed", "failed_only")
+
+
 def day_path_fragment(day: str | _dt.date) -> str:
     d = _dt.date.fromisoformat(str(day))
     return f"/{d.year:04d}/{d.month:02d}/{d.day:02d}/"
@@ -279,3 +298,21 @@ SELECT id, tituloPrincipal, genero,
        titulosMaisConhecidos
 FROM t
 """
+
+# Readable film lines of each landing day that fail each quality rule, and that fail it alone.
+FILTER_LOSSES_SQL = f"""
+WITH l AS ({LANDED_LINES_SQL}),
+v AS (
+  SELECT landing_date,
+         NOT coalesce(trunc(CAST(json_extract(obj, '$.budget') AS DOUBLE)) > 0, false) AS budget,
+         NOT coalesce(trunc(CAST(json_extract(obj, '$.revenue') AS DOUBLE)) > 0, false) AS revenue,
+         NOT coalesce(trunc(CAST(json_extract(obj, '$.vote_count') AS DOUBLE)) >= {MIN_VOTES}, false) AS vote_count,
+         NOT coalesce(trunc(CAST(json_extract(obj, '$.runtime') AS DOUBLE)) >= {MIN_RUNTIME}, false) AS runtime,
+         json_extract_string(obj, '$.imdb_id') IS NULL AS imdb_id
+  FROM l WHERE is_object AND {WELL_TYPED_SQL} AND landing_date IS NOT NULL
+),
+n AS (SELECT *, budget::INT + revenue::INT + vote_count::INT + runtime::INT + imdb_id::INT AS n FROM v)
+""" + " UNION ALL ".join(
+    f"SELECT landing_date, '{r}' AS rule, count(*) AS lines, count(*) FILTER ({r}) AS failed, count(*) FILTER ({r} AND n = 1) AS failed_only FROM n GROUP BY landing_date"
+    for r in ("budget", "revenue", "vote_count", "runtime", "imdb_id")
+)

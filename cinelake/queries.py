@@ -52,6 +52,10 @@ def trusted_movies(spark: SparkSession, root: str, day: str | None = None) -> Da
     return trusted.trusted_movies(lines, day)
 
 
+def trusted_filter_losses(spark: SparkSession, root: str) -> DataFrame:
+    return trusted.filter_losses(tables.landed_movie_lines(spark, root))
+
+
 def trusted_credits(spark: SparkSession, root: str) -> DataFrame:
     return trusted.trusted_credits(tables.credits_raw(spark, root))
 

@@ -115,6 +115,7 @@ def test_listing_jobs_match_sql(spark, name, folder):
 MORE_SQL = {
     "landing_duplication_report": landing.LANDING_DUPLICATION_REPORT_SQL,
     "dedupe_landed_films": landing.DEDUPE_LANDED_FILMS_SQL,
+    "trusted_filter_losses": trusted.FILTER_LOSSES_SQL,
     "trusted_movies": trusted.TRUSTED_MOVIES_LATEST_SQL,
     "trusted_credits_all_artists": trusted.TRUSTED_CREDITS_ALL_ARTISTS_SQL,
     "detail_updates": ingest.DETAIL_UPDATES_SQL,
