@@ -31,6 +31,8 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 BUCKETS = 1 << 12
+#: Texts of one matrix of features, at most (16 MB).
+ROWS = 1 << 10
 
 #: Lower case for ASCII, one blank for whatever is no letter there; other bytes stay.
 _LETTERS = np.where(np.arange(256) >= 128, np.arange(256), ord(" ")).astype(np.uint8)
@@ -55,12 +57,14 @@ def features(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarr
         if len(letters) > 2:
             grams = (letters[:-2] << 16) | (letters[1:-1] << 8) | letters[2:]
             grams = ((grams * np.uint32(0x9E3779B1)) >> np.uint32(20)).astype(np.int64)
-        out = np.zeros((len(begins) - 1, BUCKETS), np.float32)
-        for i, (a, b) in enumerate(zip(begins, begins[1:])):
-            if b - a > 2:
-                out[i] = np.bincount(grams[a : b - 2], minlength=BUCKETS)
-                out[i] /= b - a - 2
-        yield row, np.sqrt(out, out=out)
+        for first in range(0, len(begins) - 1, ROWS):
+            cuts = begins[first : first + ROWS + 1]
+            out = np.zeros((len(cuts) - 1, BUCKETS), np.float32)
+            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                if b - a > 2:
+                    out[i] = np.bincount(grams[a : b - 2], minlength=BUCKETS)
+                    out[i] /= b - a - 2
+            yield row + first, np.sqrt(out, out=out)
 
 
 def _separate(x: np.ndarray, y: np.ndarray, cost: float = 10.0, rounds: int = 12) -> np.ndarray:

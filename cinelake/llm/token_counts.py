@@ -108,6 +108,11 @@ class Counter:
         head, tokens, tail = maps[0]
         return self.first.total([head]) + tokens + (self.later.total([tail]) if tail is not None else 0)
 
+    def forget(self) -> None:
+        """Empty the tables, so that a worker between tasks holds no more than the tokenizer."""
+        self.first.clear()
+        self.later.clear()
+
     def count(self, text: str) -> int:
         parts = self.special.split(text)
         return sum(map(self.plain, parts)) + len(parts) - 1
@@ -128,12 +133,13 @@ def count_tokens(docs: DataFrame, tokenizer: str, keep: tuple[str, ...] = ()) ->
     ``tokenizer`` is a byte-level tokenizer file that every executor can read."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        count = counter(tokenizer).count
+        machine = counter(tokenizer)
         for frame in frames:
             texts = [t or "" for t in frame["text"]]
             made = pd.DataFrame(
-                {"doc_id": frame["doc_id"], "n_bytes": [len(t.encode()) for t in texts], "n_tokens": list(map(count, texts))}
+                {"doc_id": frame["doc_id"], "n_bytes": [len(t.encode()) for t in texts], "n_tokens": list(map(machine.count, texts))}
             )
             yield pd.concat([made, frame[list(keep)]], axis=1)
+        machine.forget()
 
     return docs.select("doc_id", "text", *keep).mapInPandas(run, with_columns(docs, "n_bytes long, n_tokens long", keep))
