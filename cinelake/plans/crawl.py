@@ -57,8 +57,8 @@ def crawl_details(source: LiveApi | StoredApi, log: str, films: DataFrame, write
     return _log(spark, log, _DETAILS).join(ids, "id", "left_semi")
 
 
-def _log(spark, path: str, schema) -> DataFrame:
-    if not files.path_exists(spark, path):
+def _log(spark, path: str | None, schema) -> DataFrame:
+    if path is None or not files.path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -83,4 +83,4 @@ def crawl_to_trusted(
     snapshots = f"{root}/trusted/movies"
     jobs.run_trusted_movies(lines, snapshots, f"{root}/trusted/quarantine", day, collected_on)
     columns = trusted.trusted_movies(lines, day, collected_on)
-    return _log(spark, f"{snapshots}/dt={day}", columns.schema)
+    return _log(spark, files.table_version(spark, f"{snapshots}/dt={day}"), columns.schema)

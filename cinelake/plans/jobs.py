@@ -38,13 +38,12 @@ def _quarantined(parsed: DataFrame) -> DataFrame:
 
 def _replace_day(rows: DataFrame, bad: DataFrame, snapshots_root: str, quarantine_root: str, day: str) -> None:
     """Write a landing day's films and quarantined lines in place of all that was
-    written for that day before, whatever collection date it had."""
-    for df, root, part, by in (
-        (bad.drop("landing_date"), quarantine_root, "landing_date", []),
-        (rows.orderBy("data_coleta_tmdb", "imdb_id"), snapshots_root, "dt", ["data_coleta_tmdb"]),
-    ):
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
-        writer.parquet(f"{root.rstrip('/')}/{part}={day}")
+    written for that day before, whatever collection date it had. Whoever reads the
+    snapshots meanwhile sees the day's earlier films."""
+    writer = bad.drop("landing_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.parquet(f"{quarantine_root.rstrip('/')}/landing_date={day}")
+    ordered = rows.orderBy("data_coleta_tmdb", "imdb_id")
+    files.write_version(ordered, f"{snapshots_root.rstrip('/')}/dt={day}", by=("data_coleta_tmdb",))
 
 
 def run_trusted_movies(

@@ -29,7 +29,7 @@ def test_backfill_restart_and_star_schema(spark, scratch_dir):
     written = files.scan_snapshots(spark, snap).select(*q.trusted_snapshots_backfill(spark, root).columns)
     assert normalized(written.collect()) == normalized(q.trusted_snapshots_backfill(spark, root).collect())
     # Files inside each day are written in imdb_id order.
-    for path in glob.glob(os.path.join(snap, "dt=*", "*", "*.parquet")):
+    for path in glob.glob(os.path.join(snap, "dt=*", "v=*", "*", "*.parquet")):
         ids = pq.read_table(path, columns=["imdb_id"]).column(0).to_pylist()
         assert ids == sorted(ids)
     fact = jobs.run_star_schema(spark, snap, os.path.join(scratch_dir, "refined"))
@@ -54,6 +54,23 @@ def test_snapshot_overwrites_only_its_day(spark, scratch_dir):
     assert not os.path.exists(os.path.join(snap, "dt=2030-01-01"))
 
 
+def test_reader_keeps_the_old_snapshot_during_a_rewrite(spark, scratch_dir):
+    root = data_dir("sf0.001")
+    lines = tables.landed_movie_lines(spark, root)
+    day, snap, quar = jobs.landing_days(lines)[0], os.path.join(scratch_dir, "snap"), os.path.join(scratch_dir, "quar")
+    jobs.run_trusted_movies(lines, snap, quar, day)
+    reader = files.scan_snapshots(spark, snap)
+    rows = normalized(reader.collect())
+    # A write that stopped halfway leaves a version without Spark's mark of completion.
+    half = os.path.join(snap, f"dt={day}", "v=000002")
+    reader.limit(1).drop("dt").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("data_coleta_tmdb").parquet(half)
+    assert normalized(files.scan_snapshots(spark, snap).collect()) == rows
+    jobs.run_trusted_movies(lines, snap, quar, day, collected_on="2031-01-01")
+    assert normalized(reader.collect()) == rows
+    again = files.scan_snapshots(spark, snap)
+    assert again.count() == len(rows) and {str(r.data_coleta_tmdb) for r in again.collect()} == {"2031-01-01"}
+
+
 def test_current_catalog_resumes(spark, scratch_dir):
     root = data_dir("sf0.001")
     lines = tables.landed_movie_lines(spark, root)
@@ -137,7 +154,7 @@ def test_trusted_snapshot_files_are_ordered(spark, scratch_dir):
     day = jobs.landing_days(lines)[0]
     snap = os.path.join(scratch_dir, "snap")
     jobs.run_trusted_movies(lines, snap, os.path.join(scratch_dir, "quar"), day)
-    paths = sorted(glob.glob(os.path.join(snap, f"dt={day}", "*", "*.parquet")))
+    paths = sorted(glob.glob(os.path.join(snap, f"dt={day}", "v=*", "*", "*.parquet")))
     ids = [i for p in paths for i in pq.read_table(p, columns=["imdb_id"]).column(0).to_pylist()]
     assert ids == sorted(ids) and len(ids) == q.trusted_movies(spark, root, day).count()
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cinelake.plans import catalog, model
 
 D1, D2, D3 = dt.date(2024, 8, 16), dt.date(2024, 8, 29), dt.date(2024, 9, 5)
@@ -26,6 +28,24 @@ def test_fact_fan_out(spark):
         assert fact.join(dim, col, "left_anti").count() == 0
 
 
+def test_film_with_a_large_product_spreads_over_tasks(spark, monkeypatch):
+    titles = [("", f"T{i % 5}", i % 4, i % 3, float(i % 7), D1) for i in range(60)]
+    rows = snaps(spark, [*titles, ("tt1", "A", 1, 2, 3.0, D1), ("tt1", "A", 1, 2, 3.5, D2), (None, "B", 1, 1, 1.0, D1)])
+    usual = sorted(map(tuple, model.fact_film(rows).collect()))
+    assert len(usual) == 60 * 4 * 3 * 7 + 4
+    monkeypatch.setattr(model, "PRODUCT", 50)
+    monkeypatch.setattr(model, "CELL", 3)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would put these few rows into one task
+    try:
+        fact = model.fact_film(rows)
+        assert sorted(map(tuple, fact.collect())) == usual
+        tasks = fact.where("imdb_id = ''").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < len(usual) / 3
+
+
 def test_dimension_nulls_and_stable_ids(spark):
     rows = [("tt1", "A", None, None, None, D1), ("tt1", "A", 0, 0, None, D2), ("tt2", "B", 7, 8, 0.0, D1), ("tt2", "B", 7, 8, -0.0, D2)]
     m = snaps(spark, rows)
