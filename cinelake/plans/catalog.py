@@ -188,6 +188,42 @@ def popularity_changes(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def revenue_rank_changes(snapshots: DataFrame) -> DataFrame:
+    """Each film's revenue rank within its release year, on every snapshot day on which the rank or the year is
+    new. A film keeps its latest known values on days without rows, and can move because others do.
+
+    Films are sorted only within narrow bands of revenue; the films in higher bands are counted and added, so no
+    task sorts a whole year."""
+    observed = snapshots.groupBy("imdb_id", "dt").agg(F.max("anoLancamento_tmdb").alias("year"), F.max("receita").alias("receita"))
+    film = Window.partitionBy("imdb_id").orderBy("dt")
+    known = observed.select(
+        "imdb_id",
+        "dt",
+        F.lead("dt").over(film).alias("until"),
+        *(F.last(c, ignorenulls=True).over(film).alias(c) for c in ("year", "receita")),
+    ).where("year is not null and receita is not null")
+    # The snapshot days: as many as the calendar has.
+    known = known.withColumn("days", snapshots.agg(F.collect_set("dt")).scalar())
+    holds = F.filter("days", lambda d: (d >= F.col("dt")) & (F.col("until").isNull() | (d < F.col("until"))))
+    daily = known.select("imdb_id", F.explode(holds).alias("dt"), "year", "receita")
+    daily = daily.withColumn("band", F.floor(16 * F.log2(F.greatest("receita", F.lit(1)))))
+
+    higher = Window.partitionBy("dt", "year").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = daily.groupBy("dt", "year", "band").agg(F.count("*").alias("n"))
+    bands = bands.select("dt", "year", "band", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("above"))
+    within = F.row_number().over(Window.partitionBy("dt", "year", "band").orderBy(F.desc("receita"), "imdb_id"))
+    ranked = daily.withColumn("within", within).join(bands, ["dt", "year", "band"])
+    ranked = ranked.withColumn("rank", (F.col("above") + F.col("within")).cast("int"))
+
+    ranked = ranked.withColumns({f"prev_{c}": F.lag(c).over(film) for c in ("rank", "year")})
+    same_year = F.col("year") == F.col("prev_year")
+    moved = F.col("prev_rank").isNull() | (F.col("rank") != F.col("prev_rank")) | ~same_year
+    change = F.when(same_year, F.col("prev_rank") - F.col("rank")).alias("change")
+    return ranked.where(moved).select(
+        "imdb_id", "dt", F.col("year").cast("long").alias("anoLancamento_tmdb"), "receita", "rank", "prev_rank", change
+    )
+
+
 # ---- independent SQL (DuckDB over the raw tables) that the tests cross-check against ----
 
 
@@ -261,6 +297,22 @@ SELECT imdb_id, dt, prev_dt, popularidade, prev_popularidade, popularidade - pre
        CASE WHEN prev_popularidade = 0 THEN NULL
             ELSE (popularidade - prev_popularidade) / prev_popularidade * 100 END AS pct
 FROM l WHERE prev_dt IS NOT NULL
+""",
+        "film_revenue_rank_changes": f"""
+WITH s AS ({snapshots_sql}),
+c AS (
+  SELECT d.dt AS day, imdb_id, {_latest("anoLancamento_tmdb").replace("'d': dt", "'d': s.dt")}, {_latest("receita").replace("'d': dt", "'d': s.dt")}
+  FROM (SELECT DISTINCT dt FROM s) d JOIN s ON s.dt <= d.dt GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY day, anoLancamento_tmdb ORDER BY receita DESC, imdb_id) AS rank
+  FROM c WHERE anoLancamento_tmdb IS NOT NULL AND receita IS NOT NULL
+), l AS (
+  SELECT *, lag(rank) OVER w AS prev_rank, lag(anoLancamento_tmdb) OVER w AS prev_year
+  FROM r WINDOW w AS (PARTITION BY imdb_id ORDER BY day)
+)
+SELECT imdb_id, day AS dt, anoLancamento_tmdb, receita, rank::INTEGER AS rank, prev_rank::INTEGER AS prev_rank,
+       CASE WHEN anoLancamento_tmdb = prev_year THEN (prev_rank - rank)::INTEGER END AS change
+FROM l WHERE prev_rank IS NULL OR rank <> prev_rank OR anoLancamento_tmdb <> prev_year
 """,
         "money_overflow_audit": f"""
 SELECT imdb_id, dt, max(titulo) AS titulo, orcamento, receita,

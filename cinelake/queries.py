@@ -86,6 +86,10 @@ def popularity_changes(spark: SparkSession, root: str) -> DataFrame:
     return catalog.popularity_changes(trusted_snapshots_backfill(spark, root))
 
 
+def film_revenue_rank_changes(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.revenue_rank_changes(trusted_snapshots_backfill(spark, root))
+
+
 # ---- star schema ----------------------------------------------------------------
 
 def dim_budget(spark: SparkSession, root: str) -> DataFrame:
