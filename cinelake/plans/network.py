@@ -42,6 +42,17 @@ def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
     )
 
 
+def collaboration_strength(credits: DataFrame) -> DataFrame:
+    """Artist pairs with two or more common films, and how strong each partnership is: their common films over the
+    geometric mean of both artists' films, from near 0 to 1 for two who only work together."""
+    films = artist_films(credits).groupBy("nomeArtista").agg(F.count(F.lit(1)).alias("films"))
+    pairs = co_star_pairs(credits, 2)
+    for side in "ab":
+        pairs = pairs.join(films.select(F.col("nomeArtista").alias(f"artist_{side}"), F.col("films").alias(f"films_{side}")), f"artist_{side}")
+    strength = F.col("shared_films") / F.sqrt(F.col("films_a").cast("double") * F.col("films_b"))
+    return pairs.select("artist_a", "artist_b", "shared_films", "films_a", "films_b", strength.alias("strength"))
+
+
 def _indexed(credits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The membership graph on 64-bit ids, and the id of each artist name."""
     return graph.index_nodes(_memberships(credits))
@@ -93,3 +104,18 @@ SELECT a.n AS artist_a, b.n AS artist_b, count(*) AS shared_films
 FROM e a JOIN e b ON a.id = b.id AND a.n < b.n
 GROUP BY ALL HAVING count(*) >= 5
 """
+
+# Pairs of artists with two or more common films, weighted by how many films each has.
+COLLABORATION_STRENGTH_SQL = """
+WITH e AS (
+  SELECT DISTINCT trim(id, ' ') AS id, trim(nomeArtista, ' ') AS n
+  FROM credits_raw WHERE nomeArtista IS NOT NULL AND trim(nomeArtista, ' ') <> ''
+), f AS (SELECT n, count(*) AS films FROM e GROUP BY n),
+p AS (
+  SELECT a.n AS artist_a, b.n AS artist_b, count(*) AS shared_films
+  FROM e a JOIN e b ON a.id = b.id AND a.n < b.n GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT artist_a, artist_b, shared_films, fa.films AS films_a, fb.films AS films_b,
+       shared_films / sqrt(fa.films::DOUBLE * fb.films) AS strength
+FROM p JOIN f fa ON fa.n = artist_a JOIN f fb ON fb.n = artist_b
+"""

@@ -270,6 +270,10 @@ def co_star_pairs(spark: SparkSession, root: str) -> DataFrame:
     return network.co_star_pairs(tables.credits_raw(spark, root))
 
 
+def artist_collaboration_strength(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_strength(tables.credits_raw(spark, root))
+
+
 def collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     return network.collaboration_components(tables.credits_raw(spark, root))
 

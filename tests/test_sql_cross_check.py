@@ -60,6 +60,14 @@ def test_core_chain_matches_sql(spark, name, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collaboration_strength_matches_sql(spark, folder):
+    from tests.conftest import assert_rows_close
+
+    root = data_dir(folder)
+    assert_rows_close(q.artist_collaboration_strength(spark, root).collect(), duckdb_rows(root, network.COLLABORATION_STRENGTH_SQL))
+
+
 def test_charts_fail_on_conflicting_credits(spark):
     """The odd credits give one film and artist two different release years,
     so actor_films, and every chart built on it, must stop with an error."""
