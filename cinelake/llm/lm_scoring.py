@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.blocks import BLOCK, BUCKET, runs, text_bytes
-from cinelake.llm.language_id import features
-from cinelake.llm.splits import sampled
+from cinelake.llm.language_id import BUCKETS, features
 from cinelake.llm.storage import written
 from cinelake.llm.text_bytes import LOWER, mixed, pieces, powers, spans_hash, sums, word_spans
 
@@ -38,6 +37,8 @@ LANES = 1 << 13
 OWN_WORDS = 1600
 #: Classes of texts, and how much of a class's words comes from the whole corpus.
 CLASSES, SHARED = 6, 0.2
+#: Parts of 1 in which features are added up: a matrix of 1024 texts has exact sums with 24 bits.
+FINE = 1 << 14
 
 
 @dataclass
@@ -109,24 +110,64 @@ def _words(texts: pa.ChunkedArray, learn: np.ndarray) -> Iterator[tuple]:
         yield row, data, begin, end, spans_hash(sums(data), begin, end), doc, learn[row : row + len(begins) - 1]
 
 
-def text_classes(docs: DataFrame, rows: int = 3000, longest: int = 50_000, rounds: int = 10) -> np.ndarray:
-    """Centres of up to :data:`CLASSES` classes of texts, a column each, by their letter trigrams. They come from a random
-    sample of about ``rows`` texts of up to ``longest`` bytes, which goes to the driver."""
-    docs = docs.where(F.octet_length("text") <= longest)
-    texts = docs.where(sampled(rows / max(1, docs.count()), "text")).select("text").distinct().orderBy("text").toPandas()["text"]
-    found = [m for _, m in features(pa.array(texts, pa.string()))]
-    x = np.concatenate(found) if found else np.zeros((0, 1), np.float32)
-    if not len(x):
+def _near(docs: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts are nearest to each column of ``centres``, and the sums of their features. Features are rounded to
+    whole parts of :data:`FINE`, so the sums do not depend on how the texts are dealt over tasks."""
+    k = centres.shape[1]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = np.zeros(k, np.int64), np.zeros((k, BUCKETS), np.int64)
+        for batch in batches:
+            for _, x in features(batch.column(0)):
+                x = x[x.any(1)]
+                own = (x @ centres).argmax(1) == np.arange(k)[:, None]
+                n += own.sum(1)
+                total += (own.astype(np.float32) @ np.rint(x * FINE)).astype(np.int64)
+        at = np.flatnonzero(n)
+        sums = pa.array([total[i].tobytes() for i in at], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(n[at]), sums], ["centre", "n", "sums"])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        total = np.zeros(BUCKETS, np.int64)
+        for sums in rows["sums"]:
+            total += np.frombuffer(sums.as_py(), np.int64)
+        n = int(rows["n"].to_numpy().sum())
+        return pa.table({"centre": rows["centre"][:1], "n": pa.array([n], pa.int64()), "sums": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "centre long, n long, sums binary"
+    parts = docs.select("text").mapInArrow(add, schema).withColumn("part", F.spark_partition_id() % 256)
+    found = parts.groupBy("centre", "part").applyInArrow(merge, schema).groupBy("centre").applyInArrow(merge, schema)
+    n, total = np.zeros(k, np.int64), np.zeros((k, BUCKETS))
+    for row in found.collect():
+        n[row.centre], total[row.centre] = row.n, np.frombuffer(row.sums, np.int64)
+    return n, total
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    return (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+
+
+def text_classes(docs: DataFrame, cells: int = 64, passes: int = 2) -> np.ndarray:
+    """Centres of :data:`CLASSES` classes of texts, a column each, by their letter trigrams; none without a text.
+
+    Every text counts in full. The texts first fall into ``cells`` by random directions, and the cells into classes. Then
+    each of ``passes`` over the texts moves the centres to the middle of the texts nearest to them. Only sums for
+    each cell or class reach the driver."""
+    n, total = _near(docs, np.random.default_rng(5).standard_normal((BUCKETS, cells), np.float32))
+    if not n.any():
         return np.zeros((0, 1), np.float32)
-    r = np.random.default_rng(5)
-    centres = x[r.integers(len(x), size=1)]
-    while len(centres) < CLASSES:  # start from texts that are rather unlike all centres so far
+    n, total = n[n > 0], total[n > 0]
+    x = _unit(total)
+    centres = x[[n.argmax()]]
+    while len(centres) < CLASSES:  # start from large cells that are rather unlike all centres so far
         far = np.maximum(1e-9, 1 - (x @ centres.T).max(1).astype(float)) ** 2
-        centres = np.concatenate([centres, x[r.choice(len(x), size=1, p=far / far.sum())]])
-    for _ in range(rounds):
+        centres = np.concatenate([centres, x[[(far * n).argmax()]]])
+    for _ in range(10):
         own = (x @ centres.T).argmax(1)
-        centres = np.stack([x[own == k].mean(0) if (own == k).any() else c for k, c in enumerate(centres)])
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+        centres = _unit(np.stack([total[own == k].sum(0) if (own == k).any() else c for k, c in enumerate(centres)]))
+    for _ in range(passes):
+        n, total = _near(docs, np.ascontiguousarray(centres.T))
+        centres = np.where(n[:, None] > 0, _unit(total), centres)
     return np.ascontiguousarray(centres.T)
 
 

@@ -262,6 +262,13 @@ def test_word_counts_of_many_blocks_exceed_32_bits():
     assert got["tokens"] == [(3 << 30) + 9, 0, 0] and got["by_class"][0][1] == (3 << 30) + 9
 
 
+def test_long_texts_shape_the_classes_too(spark):
+    texts = ["the cat sat on a mat " * 3000, "zwölf Boxkämpfer jagen Viktor quer " * 2000]
+    centres = lm_scoring.text_classes(spark.createDataFrame([(t,) for t in texts for _ in range(3)], "text string"))
+    kinds = lm_scoring._class_of(pa.chunked_array([texts]), centres)
+    assert centres.shape[1] == lm_scoring.CLASSES and kinds[0] != kinds[1]
+
+
 def test_likelihood_does_not_depend_on_the_size_of_blocks(spark, docs, monkeypatch):
     from pyspark.sql import functions as F
 
