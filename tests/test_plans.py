@@ -7,6 +7,7 @@ from __future__ import annotations
 import re
 
 from cinelake import queries as q
+from cinelake.plans import model
 from tests.conftest import data_dir
 
 
@@ -54,3 +55,13 @@ def test_listing_walk_cut_shares_one_shuffle(spark):
     p = plan(q.film_listings(spark, data_dir("sf0.01")))
     walk_exchanges = re.findall(r"Exchange hashpartitioning\(run_id#\d+L, Ano#\d+L, Genre_ID#\d+L", p)
     assert len(walk_exchanges) == 1
+
+
+def test_fact_needs_one_join_for_each_dimension(spark):
+    merged = spark.createDataFrame(
+        [("tt1", "A", 5, 7, 1.0), ("tt1", "A", 6, 7, 2.0), ("tt2", "B", 5, 8, 1.0)],
+        "imdb_id string, titulo string, orcamento long, receita long, popularidade double",
+    )
+    fact = model.fact_film(merged)
+    assert len(re.findall(r"\bJoin ", optimized(fact))) == 3
+    assert fact.count() == 2 * 2 * 2 + 1
