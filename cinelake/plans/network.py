@@ -7,7 +7,7 @@ credited on a common film id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators import graph
@@ -16,29 +16,35 @@ from cinelake.plans.credits import artist_films
 # The most credited artist, the default start of the separation search.
 SEPARATION_SOURCE = "Marlo Quenby"
 MIN_SHARED_FILMS = 5
+#: A film's cast is listed in parts of so many artists.
+CAST = 1000
 
 
 def _memberships(credits: DataFrame) -> DataFrame:
     return artist_films(credits).select(F.col("nomeArtista").alias("node"), F.col("id").alias("group"))
 
 
-def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
-    """Unordered artist pairs credited together on at least ``m`` films.
+def _partners(credits: DataFrame, m: int) -> DataFrame:
+    """``(x, y, shared_films)``: pairs of artists, as structs ``(films, name)`` in ascending order, with at least ``m`` common films.
 
-    A pair can only reach ``m`` shared films if both artists have ``m``
-    films, so artists with fewer are dropped before the self-join on film.
+    A pair can only reach ``m`` common films if both artists have ``m``, so artists with fewer are dropped first. Then each
+    artist gets, for every film, one list of those in its cast who have more films. Counting starts from the lists, so
+    no pair is sent on its own, and artists with very many films have hardly any lists.
     """
-    pairs = artist_films(credits)
-    prolific = pairs.groupBy("nomeArtista").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= m)
-    p = pairs.join(prolific.select("nomeArtista"), "nomeArtista", "left_semi")
-    a = p.select("id", F.col("nomeArtista").alias("artist_a"))
-    b = p.select("id", F.col("nomeArtista").alias("artist_b"))
-    return (
-        a.join(b, "id")
-        .where(F.col("artist_a") < F.col("artist_b"))
-        .groupBy("artist_a", "artist_b")
-        .agg(F.count(F.lit(1)).alias("shared_films"))
-        .where(F.col("shared_films") >= m)
+    films = artist_films(credits)
+    prolific = films.groupBy("nomeArtista").agg(F.count(F.lit(1)).alias("films")).where(F.col("films") >= m)
+    members = films.join(prolific, "nomeArtista").select("id", F.struct("films", F.col("nomeArtista").alias("name")).alias("x")).repartition("id")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("x"))
+    casts = members.withColumn("_part", F.floor((place - 1) / CAST)).groupBy("id", "_part").agg(F.collect_list("x").alias("cast"))
+    lists = members.join(casts, "id").select("x", F.filter("cast", lambda y: y > F.col("x")).alias("more")).where(F.size("more") > 0)
+    pairs = lists.repartition("x").select("x", F.explode("more").alias("y"))
+    return pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared_films")).where(F.col("shared_films") >= m)
+
+
+def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
+    """Unordered artist pairs credited together on at least ``m`` films."""
+    return _partners(credits, m).select(
+        F.least("x.name", "y.name").alias("artist_a"), F.greatest("x.name", "y.name").alias("artist_b"), "shared_films"
     )
 
 

@@ -160,3 +160,11 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     from cinelake.operators.graph import ensure_checkpoint_dir
 
     assert ensure_checkpoint_dir(spark) == spark.sparkContext.getCheckpointDir()
+
+
+def test_casts_in_several_parts_lose_no_pair(spark, monkeypatch):
+    rows = [credit(f"tt{i % 3}", f"Artist {i % 11}") for i in range(66)]
+    usual = sorted(map(tuple, network.co_star_pairs(spark.createDataFrame(rows, COLS), m=2).collect()))
+    monkeypatch.setattr(network, "CAST", 2)
+    assert len(usual) == 55
+    assert sorted(map(tuple, network.co_star_pairs(spark.createDataFrame(rows, COLS), m=2).collect())) == usual
