@@ -51,12 +51,13 @@ def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
 def collaboration_strength(credits: DataFrame) -> DataFrame:
     """Artist pairs with two or more common films, and how strong each partnership is: their common films over the
     geometric mean of both artists' films, from near 0 to 1 for two who only work together."""
-    films = artist_films(credits).groupBy("nomeArtista").agg(F.count(F.lit(1)).alias("films"))
-    pairs = co_star_pairs(credits, 2)
-    for side in "ab":
-        pairs = pairs.join(films.select(F.col("nomeArtista").alias(f"artist_{side}"), F.col("films").alias(f"films_{side}")), f"artist_{side}")
+    first = F.col("x.name") < F.col("y.name")
+    a, b = F.when(first, F.col("x")).otherwise(F.col("y")), F.when(first, F.col("y")).otherwise(F.col("x"))
     strength = F.col("shared_films") / F.sqrt(F.col("films_a").cast("double") * F.col("films_b"))
-    return pairs.select("artist_a", "artist_b", "shared_films", "films_a", "films_b", strength.alias("strength"))
+    pairs = _partners(credits, 2).select(
+        a["name"].alias("artist_a"), b["name"].alias("artist_b"), "shared_films", a["films"].alias("films_a"), b["films"].alias("films_b")
+    )
+    return pairs.select("*", strength.alias("strength"))
 
 
 def _indexed(credits: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -65,3 +65,9 @@ def test_fact_needs_one_join_for_each_dimension(spark):
     fact = model.fact_film(merged)
     assert len(re.findall(r"\bJoin ", optimized(fact))) == 3
     assert fact.count() == 2 * 2 * 2 + 1
+
+
+def test_pairs_of_artists_are_not_shuffled_one_by_one(spark):
+    for fn in (q.co_star_pairs, q.artist_collaboration_strength):
+        counted, _, lists = plan(fn(spark, data_dir("sf0.01"))).partition("Generate explode(more")
+        assert lists and "Exchange" not in counted, fn.__name__
