@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,8 +74,16 @@ class _Phrases:
         start = np.flatnonzero(self.piece[:n] == self.piece[size - 1 :][:n])
         return start, mixed(out[start])
 
-    def text(self, start: int, size: int) -> bytes:
-        return b" ".join(self.data[self.begin[i] : self.end[i]].tobytes() for i in range(start, start + size))
+    def texts(self, start: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words that start at these words, joined by one space."""
+        at = (start[:, None] + np.arange(size)).ravel()
+        length = self.end[at] - self.begin[at] + 1  # with a space after each word but the last
+        length[size - 1 :: size] -= 1
+        stop = np.cumsum(length)
+        data = np.append(self.data, np.uint8(0))[np.repeat(self.begin[at] - (stop - length), length) + np.arange(length.sum())]
+        data[np.delete(stop, np.s_[size - 1 :: size]) - 1] = ord(" ")
+        offsets = np.append(0, stop[size - 1 :: size])
+        return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
 
 
 def hash_of(word: bytes) -> int:
@@ -90,6 +99,7 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
     Overlapping occurrences count. A null language is ``und``; a null text has no words."""
     size = text_bytes(docs)
     n_blocks, n_parts = size // BLOCK + 1, longest * size // PART + 1
+    n_sums = size // PART + 1
     bits = min(64, max(36, size.bit_length() + 6))
     most = min(min_count, 0xFFFF)  # more in one block makes no difference to whether a phrase is frequent
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
@@ -136,11 +146,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
 
     def count(rows: pa.Table, told: pa.Table) -> pa.Table:
         phrases = _Phrases(rows)
-        langs, texts, counts = [], [], []
-        for i, n in enumerate(np.bincount(phrases.lang, minlength=len(phrases.langs)).tolist()):
-            langs.append(i)
-            texts.append(None)
-            counts.append(n)
+        n_langs = len(phrases.langs)
+        langs, texts, counts = [np.arange(n_langs)], [pa.nulls(n_langs, pa.string())], [np.bincount(phrases.lang, minlength=n_langs)]
+        parts = [np.zeros(n_langs, np.int64)]
         part = told["part"].to_numpy() % longest
         for length in range(1, longest + 1):
             often = dealing.answers(told.filter(pa.array(part == length - 1)))
@@ -148,18 +156,31 @@ def frequent_phrases(docs: DataFrame, min_count: int = 100, longest: int = 5) ->
             keys = np.unique(short(prints))
             keep = np.isin(short(prints), keys[often]) if len(keys) else np.zeros(0, bool)
             start, prints = start[keep], prints[keep]
-            _, first, n = np.unique(prints, return_index=True, return_counts=True)
-            texts.extend(phrases.text(i, length) for i in start[first].tolist())
-            langs.extend(phrases.lang[start[first]].tolist())
-            counts.extend(n.tolist())
-        names = pa.array(phrases.langs, pa.string()).take(pa.array(langs, pa.int32()))
-        return pa.table({"lang": names, "phrase": pa.array(texts, pa.binary()).cast(pa.string()), "n": pa.array(counts, pa.int64())})
+            prints, first, n = np.unique(prints, return_index=True, return_counts=True)
+            langs.append(phrases.lang[start[first]])
+            texts.append(phrases.texts(start[first], length))
+            counts.append(n)
+            parts.append((prints % np.uint64(n_sums)).astype(np.int64))
+        part = np.concatenate(parts)
+        order = np.argsort(part, kind="stable")
+        names = pa.array(phrases.langs, pa.string()).take(pa.array(np.concatenate(langs)[order]))
+        found = [names, pa.concat_arrays(texts).take(pa.array(order)), pa.array(np.concatenate(counts)[order], pa.int64())]
+        used, begin = np.unique(part[order], return_index=True)
+        lists = pa.ListArray.from_arrays(pa.array(np.append(begin, len(part)), pa.int32()), pa.StructArray.from_arrays(found, ["lang", "phrase", "n"]))
+        return pa.table({"part": pa.array(used, pa.int32()), "found": lists})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        found = [pa.Table.from_struct_array(chunk.flatten()) for chunk in rows["found"].chunks]
+        totals = pa.concat_tables(found).group_by(["lang", "phrase"]).aggregate([("n", "sum")])
+        totals = totals.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+        return totals.filter(pc.or_(pc.is_null(totals["phrase"]), pc.greater_equal(totals["n"], min_count)))
 
     told = blocks.applyInArrow(ask, dealing.RUNS).groupBy("part").applyInArrow(mine, dealing.ANSWERS)
-    counted = blocks.cogroup(told.groupBy("block")).applyInArrow(count, "lang string, phrase string, n long")
-    totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    # A block sends its counts as one list for each part of the phrases, not as a row for each phrase.
+    counted = blocks.cogroup(told.groupBy("block")).applyInArrow(count, "part int, found array<struct<lang: string, phrase: string, n: long>>")
+    totals = counted.groupBy("part").applyInArrow(add_up, "lang string, phrase string, n long")
     # Scoring reads this several times.
-    return written(totals.where((F.col("n") >= min_count) | F.col("phrase").isNull()), "frequent-phrases")
+    return written(totals, "frequent-phrases")
 
 
 def collocations(frequent: DataFrame, absorbed: int = 100) -> DataFrame:

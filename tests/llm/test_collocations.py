@@ -3,6 +3,9 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from cinelake.llm import collocations
 
 
@@ -70,3 +73,12 @@ def test_ranks_break_ties_by_count_then_bytes(spark):
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert collocations.collocations(collocations.frequent_phrases(none)).collect() == []
+
+
+def test_phrases_of_a_block_are_cut_out_together():
+    """Made-up texts; the last word ends at the very end of the text."""
+    rows = pa.table({"lang": ["en", "de"], "text": ["New  York\tis big", "über öl. x"]})
+    phrases = collocations._Phrases(rows)
+    assert phrases.texts(np.array([0, 1]), 3).to_pylist() == ["new york is", "york is big"]
+    assert phrases.texts(np.array([4, 6]), 1).to_pylist() == ["über", "x"]
+    assert phrases.texts(np.array([], int), 2).to_pylist() == []
