@@ -1,22 +1,21 @@
 """Removing passages that an earlier document already has, byte for byte.
 
 Every position of a text starts a suffix; two suffixes with the same first 50 bytes
-are a repeated passage. Blocks of documents, in the order of their ids, sort the
-suffixes they have and exchange the sorted runs, front-coded; each bucket of the
-exchange merges the runs for its part of the order and tells every block which of
-its suffixes an earlier block has too.
-
-Suffixes stand in the runs by a 64-bit fingerprint of their first 50 bytes. Few of
-them need to travel: in every 50 bytes, the smallest fingerprint of the 24-byte
-strings inside is picked. Only suffixes whose pick another document shares can be
-repeated, and neighbouring suffixes mostly share their pick, so a first, small
-exchange of picks rules out the others.
+are a repeated passage. Blocks of documents, in the order of their ids, sort what they
+have and exchange the sorted runs, front-coded; each part of the exchange merges the
+runs for its stretch of the order and answers every block.
+
+Most suffixes need not travel. In every 50 bytes, the smallest fingerprint of the 24-byte
+strings inside is picked, and neighbouring suffixes mostly share their pick. Such a
+stretch of suffixes travels as one entry: its pick, and a fingerprint of all its bytes.
+Equal suffixes have equal picks. So a stretch that an earlier document has as a whole is
+repeated as a whole, and a pick that comes with one stretch only leaves nothing to ask. Single
+suffixes are compared only where different stretches share a pick, mostly at the ends of
+repeated passages, and once for all copies of a stretch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,135 +23,124 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.blocks import runs, text_bytes
+from cinelake.llm import dealing
+from cinelake.llm.blocks import text_bytes
 from cinelake.llm.schemas import with_columns
 from cinelake.llm.text_bytes import mixed, pieces, powers, sums
 
 #: Bytes of a passage, and of the strings inside from which one is picked.
 PASSAGE, STRING = 50, 24
-#: Bytes of text of a block, and for each bucket of the exchange.
+#: Bytes of text of a block, and for each part of the exchange of suffixes; stretches are fewer, so their parts take three times the text.
 BLOCK, BUCKET = 5 << 20, 8 << 20
 _NO_ID = np.iinfo(np.int64).max
-
-
-def front_coded(keys: np.ndarray) -> bytes:
-    """Sorted keys without the leading bytes that each shares with the one before: differences,
-    by byte planes, so that the empty high planes take no room once compressed."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def decoded(run: bytes) -> np.ndarray:
-    planes = np.frombuffer(run, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
-def _suffixes(column: pa.ChunkedArray) -> Iterator[tuple]:
-    """For runs of texts: first row, bytes, begins, running sums, where each pick starts to hold,
-    the picks, and where the last ends. Suffixes shorter than a passage have the pick 0 and no part in anything."""
-    for row, data, begins in pieces(column):
-        n = len(data) - PASSAGE + 1
-        running = sums(data)
-        if n <= 0:
-            yield row, data, begins, running, np.zeros(0, np.int64), np.zeros(0, np.uint64), 0
-            continue
-        low = running[STRING:] - running[:-STRING]
-        low *= powers(len(low), inverse=True)
-        low = mixed(low)
-        width, reach = PASSAGE - STRING + 1, 1
-        while 2 * reach <= width:
-            low = np.minimum(low[:-reach], low[reach:])
-            reach *= 2
-        if reach < width:
-            low = np.minimum(low[: reach - width], low[width - reach :])
-        for end in begins[1:]:  # suffixes that reach into the next text
-            low[max(0, end - PASSAGE + 1) : end] = 0
-        change = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-        yield row, data, begins, running, change, low[change], n
-
-
-def _picks(column: pa.ChunkedArray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct picks, sorted, and which of them two of its documents share."""
-    found, docs = [], []
-    for row, _, begins, _, change, low, _ in _suffixes(column):
-        doc = doc_ids[row + np.searchsorted(begins, change, "right") - 1]
-        keep = low > 0
-        low, at = np.unique(low[keep], return_inverse=True)
-        first, last = np.full(len(low), _NO_ID), np.full(len(low), np.iinfo(np.int64).min)
-        np.minimum.at(first, at, doc[keep])
-        np.maximum.at(last, at, doc[keep])
-        found.append(low)
-        docs.append((first, last))
-    picks, at = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
-    first, last = np.full(len(picks), _NO_ID), np.full(len(picks), np.iinfo(np.int64).min)
-    if docs:
-        np.minimum.at(first, at, np.concatenate([f for f, _ in docs]))
-        np.maximum.at(last, at, np.concatenate([x for _, x in docs]))
-    return picks, first < last
-
-
-def _candidates(column: pa.ChunkedArray, doc_ids: np.ndarray, shared: np.ndarray) -> Iterator[tuple]:
-    """For runs of texts: first row, bytes, begins, and the suffixes with a shared pick: places,
-    fingerprints of their passages and the ids of their documents."""
-    for row, data, begins, running, change, low, n in _suffixes(column):
-        at = np.minimum(np.searchsorted(shared, low), max(0, len(shared) - 1))
-        keep = (shared[at] == low) & (low > 0) if len(shared) else np.zeros(len(low), bool)
-        size = np.diff(np.append(change, n))[keep]
-        place = np.repeat(change[keep] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        passage = mixed((running[place + PASSAGE] - running[place]) * powers(len(running), inverse=True)[place])
-        yield row, data, begins, place, passage, doc_ids[row + np.searchsorted(begins, place, "right") - 1]
-
-
-def _passages(column: pa.ChunkedArray, doc_ids: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct candidate passages, sorted, with the smallest id that has each."""
-    found, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for *_, passage, doc in _candidates(column, doc_ids, shared):
-        once, first = np.unique(passage, return_index=True)
-        found.append(once)
-        docs.append(doc[first])
-    once, first = np.unique(np.concatenate(found), return_index=True)
-    return once, np.concatenate(docs)[first]
-
-
-def _bits(rows: pa.Table, own: int) -> np.ndarray:
-    """The answers to a block's runs, in the order of its keys; ``own`` is the number of keys."""
-    rows = rows.filter(pc.greater_equal(rows["bucket"], 0)).sort_by("bucket")
-    parts = [np.unpackbits(np.frombuffer(b.as_py(), np.uint8), count=n.as_py()) for b, n in zip(rows["answer"], rows["n"])]
-    return np.concatenate([*parts, np.zeros(0, np.uint8)])[:own].astype(bool)
-
-
-def _by_id(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """A block's rows in the order of their ids, and the ids."""
-    rows = rows.sort_by("doc_id")
-    return rows, rows["doc_id"].fill_null(_NO_ID).to_numpy()
-
-
-_ASK = "block int, bucket int, run binary"
-_ANSWER = "block int, bucket int, n long, answer binary"
-
-
-def _table(schema: str, rows: list[tuple]) -> pa.Table:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
-    names = [c.split() for c in schema.split(", ")]
-    return pa.table({name: pa.array([r[i] for r in rows], kinds[kind]) for i, (name, kind) in enumerate(names)})
-
-
-def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """The runs of a bucket as one order: for each entry, the blocks that have its key first and
-    last; the entries' blocks, and where runs end."""
-    keys = [decoded(r.as_py()) for r in rows["run"]]
-    blocks = np.repeat(rows["block"].to_numpy(), [len(k) for k in keys])
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    first, last = np.full(at.max() + 1, np.iinfo(np.int32).max), np.full(at.max() + 1, -1)
-    np.minimum.at(first, at, blocks)
-    np.maximum.at(last, at, blocks)
-    return first[at], last[at], blocks, np.cumsum([0, *map(len, keys)]).tolist()
-
-
-def _answered(rows: pa.Table, flags: np.ndarray, ends: list[int]) -> pa.Table:
-    return _table(_ANSWER, [
-        (block, bucket, b - a, np.packbits(flags[a:b]).tobytes())
-        for block, bucket, a, b in zip(rows["block"].to_pylist(), rows["bucket"].to_pylist(), ends, ends[1:])
-    ])
+#: What a block is told about a stretch: nothing more to ask, an earlier block has it, or its suffixes are to be compared.
+_SETTLED, _EARLIER, _COMPARE = 0, 1, 2
+
+
+def _picks(data: np.ndarray, begins: np.ndarray, running: np.ndarray) -> np.ndarray:
+    """The pick of each suffix; 0 for one that is shorter than a passage, which has no part in anything."""
+    if len(data) < PASSAGE:
+        return np.zeros(0, np.uint64)
+    low = running[STRING:] - running[:-STRING]
+    low *= powers(len(low), inverse=True)
+    low = mixed(low)
+    width, reach = PASSAGE - STRING + 1, 1
+    while 2 * reach <= width:
+        low = np.minimum(low[:-reach], low[reach:])
+        reach *= 2
+    if reach < width:
+        low = np.minimum(low[: reach - width], low[width - reach :])
+    for end in begins[1:]:  # suffixes that reach into the next text
+        low[max(0, end - PASSAGE + 1) : end] = 0
+    return low
+
+
+def _prints(running: np.ndarray, begin: np.ndarray, end: np.ndarray | int) -> np.ndarray:
+    return mixed((running[end] - running[begin]) * powers(len(running), inverse=True)[begin])
+
+
+def _places(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All places from each ``begin`` up to its ``end``."""
+    size = end - begin
+    return np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
+class _Stretches:
+    """The stretches of a block of documents in the order of their ids.
+
+    ``pick`` and ``whole`` are the distinct ones, in order, ``first`` the smallest id that has each; ``entry`` tells
+    which of them stands at each of the places ``begin`` to ``end`` of a piece of the texts."""
+
+    def __init__(self, rows: pa.Table, bits: int):
+        self.rows = rows = rows.sort_by("doc_id")
+        ids = rows["doc_id"].fill_null(_NO_ID).to_numpy()
+        self.pieces, begins, ends, picks, wholes, docs = [], [], [], [], [], []
+        for row, data, starts in pieces(rows["text"]):
+            running = sums(data)
+            low = _picks(data, starts, running)
+            change = np.flatnonzero(np.append(True, low[1:] != low[:-1])[: len(low)])
+            begin, end = change, np.append(change[1:], len(low))[: len(change)]
+            begin, end = begin[low[change] > 0], end[low[change] > 0]
+            self.pieces.append((data, starts, running))
+            begins.append(begin)
+            ends.append(end)
+            # Picks are the smallest of many, so they are spread over the range again for the parts to be alike in size.
+            picks.append(mixed(low[begin]) >> np.uint64(64 - bits))
+            wholes.append(_prints(running, begin, end + PASSAGE - 1))
+            docs.append(ids[row + np.searchsorted(starts, begin, "right") - 1])
+        self.begin, self.end, self.cuts = begins, ends, np.cumsum([len(b) for b in begins])[:-1]
+        pick, whole = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (picks, wholes))
+        self.doc = np.concatenate([np.zeros(0, np.int64), *docs])
+        # Places are in the order of ids, and so are the equal ones after this.
+        order = np.lexsort((whole, pick))
+        p, w = pick[order], whole[order]
+        new = np.append(True, (p[1:] != p[:-1]) | (w[1:] != w[:-1]))[: len(p)]
+        self.pick, self.whole, self.least = p[new], w[new], order[new]
+        self.first = self.doc[self.least]
+        self.entry = np.empty(len(p), np.int64)
+        self.entry[order] = np.cumsum(new) - 1
+        # Picks that two documents of the block have.
+        at = np.flatnonzero(np.append(True, p[1:] != p[:-1])[: len(p)])
+        by_pick = self.doc[order]
+        several = np.minimum.reduceat(by_pick, at) < np.maximum.reduceat(by_pick, at) if len(at) else np.zeros(0, bool)
+        self.several = np.repeat(several, np.diff(np.append(at, len(p))))[new]
+
+    def suffixes(self, chosen: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each piece: places, fingerprints and ids of the suffixes in the ``chosen`` stretches."""
+        out = []
+        for (*_, running), begin, end, doc, keep in zip(self.pieces, self.begin, self.end, np.split(self.doc, self.cuts), np.split(chosen, self.cuts)):
+            place = _places(begin[keep], end[keep])
+            out.append((place, _prints(running, place, place + PASSAGE), np.repeat(doc[keep], (end - begin)[keep])))
+        return out
+
+    def compared(self, told: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct suffixes to compare, in order, with the smallest id that has each; one copy of each stretch has them all."""
+        chosen = np.zeros(len(self.doc), bool)
+        chosen[self.least[told == _COMPARE]] = True
+        found = self.suffixes(chosen)
+        keys = np.concatenate([np.zeros(0, np.uint64), *(k for _, k, _ in found)])
+        keys, first = np.unique(keys, return_index=True)
+        return keys, np.concatenate([np.zeros(0, np.int64), *(d for *_, d in found)])[first]
+
+
+def _in_order(rows: pa.Table) -> tuple[pa.Table, list[np.ndarray], np.ndarray]:
+    """A part's runs in the order of their blocks, their keys, and the block of each key."""
+    rows = rows.sort_by("block")
+    keys = [dealing.unpacked_sorted(k.as_py()) for k in rows["keys"]]
+    return rows, keys, np.repeat(rows["block"].to_numpy(), [len(k) for k in keys])
+
+
+def _answered(keys: list[np.ndarray], order: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:
+    """Answers to the sorted keys, for each run in its own order."""
+    out = np.empty_like(answers)
+    out[order] = answers
+    return np.split(out, np.cumsum([len(k) for k in keys])[:-1])
+
+
+def _told(rows: pa.Table) -> np.ndarray:
+    """What a block is told about its stretches, in their order."""
+    found = [np.frombuffer(b.as_py(), np.uint8) for b in rows.sort_by("part")["answer"]]
+    return np.concatenate([*found, np.zeros(0, np.uint8)])
 
 
 def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -164,7 +152,8 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     remove from each other, rows without an id come last, and a null text has no bytes."""
     docs = docs.select(F.col("doc_id").cast("long"), "text", *keep)
     size = text_bytes(docs)
-    n_blocks, n_buckets = size // BLOCK + 1, size // BUCKET + 1
+    n_blocks, n_parts, n_stretch_parts = size // BLOCK + 1, size // BUCKET + 1, size // (3 * BUCKET) + 1
+    bits = min(64, max(36, size.bit_length() + 6))  # picks only tell what to compare
     steps = [i / n_blocks for i in range(1, n_blocks)]
     cuts = sorted(set(docs.approxQuantile("doc_id", steps, 1 / (8 * n_blocks)))) if steps else []
     splits = [-float("inf"), *cuts, float("inf")]
@@ -177,45 +166,65 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         blocks = docs.withColumn("block", F.lit(0))
     blocks = blocks.groupBy("block")
 
-    def ask_picks(rows: pa.Table) -> pa.Table:
-        block = rows["block"][0].as_py()
-        rows, doc_ids = _by_id(rows)
-        picks, _ = _picks(rows["text"], doc_ids)
-        return _table(_ASK, [(block, i, front_coded(picks[s])) for i, s in runs(picks, n_buckets)])
-
-    def answer_picks(rows: pa.Table) -> pa.Table:
-        first, last, _, ends = _merged(rows)
-        return _answered(rows, first < last, ends)
-
-    def ask_passages(rows: pa.Table, told: pa.Table) -> pa.Table:
-        block = rows["block"][0].as_py()
-        rows, doc_ids = _by_id(rows)
-        picks, own = _picks(rows["text"], doc_ids)
-        shared = picks[own | _bits(told, len(picks))]
-        passages, _ = _passages(rows["text"], doc_ids, shared)
-        # The shared picks travel along under a bucket of the block's own, for the last step.
-        return _table(_ASK, [
-            (block, -1 - block, front_coded(shared)), *((block, i, front_coded(passages[s])) for i, s in runs(passages, n_buckets))
+    def ask_stretches(rows: pa.Table) -> pa.Table:
+        block, own = rows["block"][0].as_py(), _Stretches(rows.select(["doc_id", "text"]), bits)
+        return dealing.run_table([
+            (block, i, dealing.packed_sorted(own.pick[s]), own.whole[s].tobytes() + np.packbits(own.several[s]).tobytes())
+            for i, s in dealing.parts(own.pick, n_stretch_parts, bits)
         ])
 
-    def answer_passages(rows: pa.Table) -> pa.Table:
-        if rows["bucket"][0].as_py() < 0:
-            return _table(_ANSWER, [(b, k, 0, r) for b, k, r in zip(*(rows[c].to_pylist() for c in ("block", "bucket", "run")))])
-        first, _, own, ends = _merged(rows)
-        return _answered(rows, first < own, ends)
+    def answer_stretches(rows: pa.Table) -> pa.Table:
+        rows, keys, block = _in_order(rows)
+        notes = [b.as_py() for b in rows["notes"]]
+        whole = np.concatenate([np.frombuffer(b, np.uint64, len(k)) for b, k in zip(notes, keys)])
+        several = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8, offset=8 * len(k)), count=len(k)) for b, k in zip(notes, keys)])
+        pick = np.concatenate(keys)
+        order = np.lexsort((whole, pick))
+        pick, whole, block, several = pick[order], whole[order], block[order], several[order]
+        new_pick = np.append(True, pick[1:] != pick[:-1])
+        new = new_pick | np.append(True, whole[1:] != whole[:-1])
+        at = np.flatnonzero(new_pick)
+        shared = (np.maximum.reduceat(several, at) > 0) | (np.minimum.reduceat(block, at) < np.maximum.reduceat(block, at))
+        compare = shared & (np.add.reduceat(new.astype(np.int64), at) > 1)
+        told = np.where(np.repeat(compare, np.diff(np.append(at, len(pick)))), _COMPARE, _SETTLED).astype(np.uint8)
+        told[block[new][np.cumsum(new) - 1] < block] = _EARLIER
+        return _answers(rows, [a.tobytes() for a in _answered(keys, order, told)], keys)
+
+    def ask_suffixes(rows: pa.Table, told: pa.Table) -> pa.Table:
+        block, own, told = rows["block"][0].as_py(), _Stretches(rows.select(["doc_id", "text"]), bits), _told(told)
+        suffixes, _ = own.compared(told)
+        # What is known about the stretches travels along under a part of the block's own, for the last step.
+        return dealing.run_table([
+            (block, -1 - block, b"", told.tobytes()), *((block, i, dealing.packed_sorted(suffixes[s]), b"") for i, s in dealing.parts(suffixes, n_parts))
+        ])
+
+    def answer_suffixes(rows: pa.Table) -> pa.Table:
+        if rows["part"][0].as_py() < 0:
+            return _answers(rows, rows["notes"].to_pylist(), [()] * len(rows))
+        rows, keys, block = _in_order(rows)
+        key = np.concatenate(keys)
+        order = np.argsort(key, kind="stable")
+        key, block = key[order], block[order]
+        new = np.append(True, key[1:] != key[:-1])
+        return dealing.answer_table(rows, _answered(keys, order, block[new][np.cumsum(new) - 1] < block))
 
     def remove(rows: pa.Table, told: pa.Table) -> pa.Table:
-        rows, doc_ids = _by_id(rows)
-        shared = decoded(told.filter(pc.less(told["bucket"], 0))["answer"][0].as_py())
-        passages, first = _passages(rows["text"], doc_ids, shared)
-        earlier = _bits(told, len(passages))
+        own = _Stretches(rows, bits)
+        carried = pc.less(told["part"], 0)
+        stretches, earlier = _told(told.filter(carried)), dealing.answers(told.filter(pc.invert(carried)))
+        suffixes, first = own.compared(stretches)
+        repeated = (stretches[own.entry] == _EARLIER) | (own.first[own.entry] < own.doc)
+        single = own.suffixes(~repeated & (stretches[own.entry] == _COMPARE))
         out: tuple[list, ...] = ([], [], [], [])
-        for _, data, begins, place, passage, doc in _candidates(rows["text"], doc_ids, shared):
-            at = np.searchsorted(passages, passage)
+        for (data, begins, _), begin, end, whole, (place, key, doc) in zip(own.pieces, own.begin, own.end, np.split(repeated, own.cuts), single):
+            at = np.searchsorted(suffixes, key)
             place = place[earlier[at] | (first[at] < doc)]
-            last = np.full(len(data), -PASSAGE, np.int64)
-            last[place] = place
-            gone = np.arange(len(data)) - np.maximum.accumulate(last) < PASSAGE if len(data) else np.zeros(0, bool)
+            edge = np.zeros(len(data) + 1, np.int32)
+            edge[begin[whole]] += 1
+            edge[end[whole] + PASSAGE - 1] -= 1
+            edge[place] += 1
+            edge[place + PASSAGE] -= 1
+            gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
             starts = gone.copy()
             starts[1:] &= ~gone[:-1]
             inner = begins[:-1][begins[:-1] < len(data)]
@@ -229,10 +238,15 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         names = ["n_bytes", "n_removed", "n_spans", "kept"]
         made = {n: pa.array(v, k) for n, v, k in zip(names, out, kinds)}
-        return pa.table({"doc_id": rows["doc_id"]} | made | {c: rows[c] for c in keep})
+        return pa.table({"doc_id": own.rows["doc_id"]} | made | {c: own.rows[c] for c in keep})
 
-    picks = blocks.applyInArrow(ask_picks, _ASK).groupBy("bucket").applyInArrow(answer_picks, _ANSWER)
-    passages = blocks.cogroup(picks.groupBy("block")).applyInArrow(ask_passages, _ASK)
-    passages = passages.groupBy("bucket").applyInArrow(answer_passages, _ANSWER)
+    stretches = blocks.applyInArrow(ask_stretches, dealing.RUNS).groupBy("part").applyInArrow(answer_stretches, dealing.ANSWERS)
+    suffixes = blocks.cogroup(stretches.groupBy("block")).applyInArrow(ask_suffixes, dealing.RUNS)
+    suffixes = suffixes.groupBy("part").applyInArrow(answer_suffixes, dealing.ANSWERS)
     made = "n_bytes long, n_removed long, n_spans long, kept binary"
-    return blocks.cogroup(passages.groupBy("block")).applyInArrow(remove, with_columns(docs, made, keep))
+    return blocks.cogroup(suffixes.groupBy("block")).applyInArrow(remove, with_columns(docs, made, keep))
+
+
+def _answers(rows: pa.Table, answers: list[bytes], keys: list) -> pa.Table:
+    n = pa.array([len(k) for k in keys], pa.int64())
+    return pa.table({"block": rows["block"], "part": rows["part"], "n": n, "answer": pa.array(answers, pa.binary())})

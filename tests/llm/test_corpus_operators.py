@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from cinelake.llm import decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, queries, suffix_dedup
+from cinelake.llm import dealing, decontamination, language_id, lm_scoring, ngram_join, packing, quality_rules, queries, suffix_dedup
 from cinelake.llm import token_counts, token_ids, toxicity
 from cinelake.llm.storage import shared_folder
 
@@ -121,6 +121,16 @@ def test_repeated_passages_over_many_blocks(docs, nothing, monkeypatch):
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_few_even_entries_stand_for_the_suffixes():
+    """Random letters made up for the test: an entry for several suffixes, spread evenly over the parts of an exchange."""
+    r = random.Random(5)
+    texts = ["".join(r.choices("abcdefgh ", k=20_000)) for _ in range(20)]
+    block = suffix_dedup._Stretches(pa.table({"doc_id": range(20), "text": texts}), 40)
+    assert len(block.pick) < 400_000 / 10
+    shares = [s.stop - s.start for _, s in dealing.parts(block.pick, 8, 40)]
+    assert len(shares) == 8 and max(shares) < 1.1 * min(shares)
+
+
 def test_benchmark_phrases(spark, docs, nothing):
     texts = texts_of(docs)
     passage = texts[180].split()[20:50]
