@@ -16,6 +16,8 @@ repeated passages, and once for all copies of a stretch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -81,7 +83,8 @@ class _Stretches:
             change = np.flatnonzero(np.append(True, low[1:] != low[:-1])[: len(low)])
             begin, end = change, np.append(change[1:], len(low))[: len(change)]
             begin, end = begin[low[change] > 0], end[low[change] > 0]
-            self.pieces.append((data, starts, running))
+            # The running sums take eight times the text, so they are made again where suffixes are looked at.
+            self.pieces.append((data, starts))
             begins.append(begin)
             ends.append(end)
             # Picks are the smallest of many, so they are spread over the range again for the parts to be alike in size.
@@ -89,11 +92,12 @@ class _Stretches:
             wholes.append(_prints(running, begin, end + PASSAGE - 1))
             docs.append(ids[row + np.searchsorted(starts, begin, "right") - 1])
         self.begin, self.end, self.cuts = begins, ends, np.cumsum([len(b) for b in begins])[:-1]
-        pick, whole = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (picks, wholes))
+        p, w = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (picks, wholes))
         self.doc = np.concatenate([np.zeros(0, np.int64), *docs])
+        del picks, wholes, docs
         # Places are in the order of ids, and so are the equal ones after this.
-        order = np.lexsort((whole, pick))
-        p, w = pick[order], whole[order]
+        order = np.lexsort((w, p))
+        p, w = p[order], w[order]
         new = np.append(True, (p[1:] != p[:-1]) | (w[1:] != w[:-1]))[: len(p)]
         self.pick, self.whole, self.least = p[new], w[new], order[new]
         self.first = self.doc[self.least]
@@ -105,36 +109,38 @@ class _Stretches:
         several = np.minimum.reduceat(by_pick, at) < np.maximum.reduceat(by_pick, at) if len(at) else np.zeros(0, bool)
         self.several = np.repeat(several, np.diff(np.append(at, len(p))))[new]
 
-    def suffixes(self, chosen: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def suffixes(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each piece: places, fingerprints and ids of the suffixes in the ``chosen`` stretches."""
-        out = []
-        for (*_, running), begin, end, doc, keep in zip(self.pieces, self.begin, self.end, np.split(self.doc, self.cuts), np.split(chosen, self.cuts)):
+        for (data, _), begin, end, doc, keep in zip(self.pieces, self.begin, self.end, np.split(self.doc, self.cuts), np.split(chosen, self.cuts)):
             place = _places(begin[keep], end[keep])
-            out.append((place, _prints(running, place, place + PASSAGE), np.repeat(doc[keep], (end - begin)[keep])))
-        return out
+            prints = _prints(sums(data), place, place + PASSAGE) if len(place) else np.zeros(0, np.uint64)
+            yield place, prints, np.repeat(doc[keep], (end - begin)[keep])
 
     def compared(self, told: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct suffixes to compare, in order, with the smallest id that has each; one copy of each stretch has them all."""
         chosen = np.zeros(len(self.doc), bool)
         chosen[self.least[told == _COMPARE]] = True
-        found = self.suffixes(chosen)
-        keys = np.concatenate([np.zeros(0, np.uint64), *(k for _, k, _ in found)])
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64)), *((k, d) for _, k, d in self.suffixes(chosen))]
+        keys, docs = (np.concatenate(x) for x in zip(*found))
+        del found
         keys, first = np.unique(keys, return_index=True)
-        return keys, np.concatenate([np.zeros(0, np.int64), *(d for *_, d in found)])[first]
+        return keys, docs[first]
 
 
-def _in_order(rows: pa.Table) -> tuple[pa.Table, list[np.ndarray], np.ndarray]:
-    """A part's runs in the order of their blocks, their keys, and the block of each key."""
-    rows = rows.sort_by("block")
-    keys = [dealing.unpacked_sorted(k.as_py()) for k in rows["keys"]]
-    return rows, keys, np.repeat(rows["block"].to_numpy(), [len(k) for k in keys])
+def _in_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """A part's runs in the order of their blocks: the runs' names, all keys, each run's number of keys, and its notes."""
+    order = np.argsort(rows["block"].to_numpy(), kind="stable").tolist()
+    keys = [dealing.unpacked_sorted(rows["keys"][i].as_buffer()) for i in order]
+    # The notes stay where they are: a part's runs take more room than anything else here.
+    notes = [np.frombuffer(rows["notes"][i].as_buffer(), np.uint8) for i in order]
+    return rows.select(["block", "part"]).take(order), np.concatenate(keys), np.array([len(k) for k in keys]), notes
 
 
-def _answered(keys: list[np.ndarray], order: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:
+def _answered(sizes: np.ndarray, order: np.ndarray, answers: np.ndarray) -> list[np.ndarray]:
     """Answers to the sorted keys, for each run in its own order."""
     out = np.empty_like(answers)
     out[order] = answers
-    return np.split(out, np.cumsum([len(k) for k in keys])[:-1])
+    return np.split(out, np.cumsum(sizes)[:-1])
 
 
 def _told(rows: pa.Table) -> np.ndarray:
@@ -174,21 +180,21 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         ])
 
     def answer_stretches(rows: pa.Table) -> pa.Table:
-        rows, keys, block = _in_order(rows)
-        notes = [b.as_py() for b in rows["notes"]]
-        whole = np.concatenate([np.frombuffer(b, np.uint64, len(k)) for b, k in zip(notes, keys)])
-        several = np.concatenate([np.unpackbits(np.frombuffer(b, np.uint8, offset=8 * len(k)), count=len(k)) for b, k in zip(notes, keys)])
-        pick = np.concatenate(keys)
+        rows, pick, sizes, notes = _in_order(rows)
+        whole = np.concatenate([b[: 8 * n] for b, n in zip(notes, sizes)]).view(np.uint64)
+        several = np.concatenate([np.unpackbits(b[8 * n :], count=n) for b, n in zip(notes, sizes)])
         order = np.lexsort((whole, pick))
-        pick, whole, block, several = pick[order], whole[order], block[order], several[order]
+        pick, whole = pick[order], whole[order]
         new_pick = np.append(True, pick[1:] != pick[:-1])
         new = new_pick | np.append(True, whole[1:] != whole[:-1])
+        del pick, whole
+        several, block = several[order], np.repeat(rows["block"].to_numpy(), sizes)[order]
         at = np.flatnonzero(new_pick)
         shared = (np.maximum.reduceat(several, at) > 0) | (np.minimum.reduceat(block, at) < np.maximum.reduceat(block, at))
         compare = shared & (np.add.reduceat(new.astype(np.int64), at) > 1)
-        told = np.where(np.repeat(compare, np.diff(np.append(at, len(pick)))), _COMPARE, _SETTLED).astype(np.uint8)
+        told = np.where(np.repeat(compare, np.diff(np.append(at, len(order)))), _COMPARE, _SETTLED).astype(np.uint8)
         told[block[new][np.cumsum(new) - 1] < block] = _EARLIER
-        return _answers(rows, [a.tobytes() for a in _answered(keys, order, told)], keys)
+        return _answers(rows, [a.tobytes() for a in _answered(sizes, order, told)], sizes)
 
     def ask_suffixes(rows: pa.Table, told: pa.Table) -> pa.Table:
         block, own, told = rows["block"][0].as_py(), _Stretches(rows.select(["doc_id", "text"]), bits), _told(told)
@@ -200,13 +206,12 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     def answer_suffixes(rows: pa.Table) -> pa.Table:
         if rows["part"][0].as_py() < 0:
-            return _answers(rows, rows["notes"].to_pylist(), [()] * len(rows))
-        rows, keys, block = _in_order(rows)
-        key = np.concatenate(keys)
+            return _answers(rows, rows["notes"], np.zeros(len(rows), np.int64))
+        rows, key, sizes, _ = _in_order(rows)
         order = np.argsort(key, kind="stable")
-        key, block = key[order], block[order]
+        key, block = key[order], np.repeat(rows["block"].to_numpy(), sizes)[order]
         new = np.append(True, key[1:] != key[:-1])
-        return dealing.answer_table(rows, _answered(keys, order, block[new][np.cumsum(new) - 1] < block))
+        return dealing.answer_table(rows, _answered(sizes, order, block[new][np.cumsum(new) - 1] < block))
 
     def remove(rows: pa.Table, told: pa.Table) -> pa.Table:
         own = _Stretches(rows, bits)
@@ -216,7 +221,7 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         repeated = (stretches[own.entry] == _EARLIER) | (own.first[own.entry] < own.doc)
         single = own.suffixes(~repeated & (stretches[own.entry] == _COMPARE))
         out: tuple[list, ...] = ([], [], [], [])
-        for (data, begins, _), begin, end, whole, (place, key, doc) in zip(own.pieces, own.begin, own.end, np.split(repeated, own.cuts), single):
+        for (data, begins), begin, end, whole, (place, key, doc) in zip(own.pieces, own.begin, own.end, np.split(repeated, own.cuts), single):
             at = np.searchsorted(suffixes, key)
             place = place[earlier[at] | (first[at] < doc)]
             edge = np.zeros(len(data) + 1, np.int32)
@@ -247,6 +252,6 @@ def remove_repeats(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return blocks.cogroup(suffixes.groupBy("block")).applyInArrow(remove, with_columns(docs, made, keep))
 
 
-def _answers(rows: pa.Table, answers: list[bytes], keys: list) -> pa.Table:
-    n = pa.array([len(k) for k in keys], pa.int64())
-    return pa.table({"block": rows["block"], "part": rows["part"], "n": n, "answer": pa.array(answers, pa.binary())})
+def _answers(rows: pa.Table, answers: list[bytes] | pa.ChunkedArray, sizes: np.ndarray) -> pa.Table:
+    answers = pa.array(answers, pa.binary()) if isinstance(answers, list) else answers
+    return pa.table({"block": rows["block"], "part": rows["part"], "n": pa.array(sizes, pa.int64()), "answer": answers})

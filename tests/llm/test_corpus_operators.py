@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -121,6 +122,20 @@ def test_repeated_passages_over_many_blocks(docs, nothing, monkeypatch):
     assert suffix_dedup.remove_repeats(nothing).count() == 0
 
 
+def test_a_block_of_texts_holds_few_times_their_size():
+    r = random.Random(6)
+    texts = ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=4000)) for _ in range(250)]
+    rows = pa.table({"doc_id": range(250), "text": texts})
+    suffix_dedup._Stretches(rows, 40)
+    tracemalloc.start()
+    try:
+        block = suffix_dedup._Stretches(rows, 40)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(block.pick) and held < 8 * 1_000_000
+
+
 def test_few_even_entries_stand_for_the_suffixes():
     """Random letters made up for the test: an entry for several suffixes, spread evenly over the parts of an exchange."""
     r = random.Random(5)
