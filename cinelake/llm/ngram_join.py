@@ -6,7 +6,10 @@ documents can only be similar enough if they share one of the few shingles that
 first in a common order of all shingles, so only that part of the matrix is
 multiplied. A shingle near the end of a set leaves little room for further overlap:
 entries that leave too little for the sizes of both sets are not multiplied, and a
-pair whose overlap stays too small is dropped before the texts are compared.
+pair whose overlap stays too small is dropped before the texts are compared. So is a
+pair whose sketches differ too much: a sketch tells for each of 1024 classes of
+shingles whether a set has an odd number of them, and two sets differ in at least as
+many shingles as their sketches do in bits.
 
 Every group of documents must end up together, but not every pair in it needs a
 look. First each document is compared with the smallest one in its blocks, which
@@ -33,6 +36,8 @@ N = 5
 LINK = (3, 4)
 #: Up to so many document ids are sent to every task (some 40 MB); more are joined by a shuffle.
 FEW_IDS = 1_000_000
+#: 64-bit numbers of a sketch.
+SKETCH = 16
 
 
 def shingles(column: pa.Array, n: int = N) -> Iterator[np.ndarray]:
@@ -57,19 +62,21 @@ def _leading(n: int) -> int:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, d1, d2)``: the size of each document's set and a 128-bit digest of it."""
+    """``(doc_id, n_shingles, d1, d2, sketch)``: the size of each document's set, a 128-bit digest and the sketch of it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, d1, d2 = [], [], []
+            n, d1, d2, sketches = [], [], [], []
             for s in shingles(batch.column(1)):
                 n.append(len(s))
                 d1.append(int(s.sum(dtype=np.uint64)) - (1 << 63))
                 d2.append(int(mixed(s + np.uint64(1)).sum(dtype=np.uint64)) - (1 << 63))
-            columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in (n, d1, d2))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2"])
+                odd = np.bincount((s % np.uint64(64 * SKETCH)).view(np.int64), minlength=64 * SKETCH) & 1
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+            columns = [batch.column(0), *(pa.array(x, pa.int64()) for x in (n, d1, d2)), pa.array(sketches, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "d1", "d2", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, d1 long, d2 long, sketch array<long>")
 
 
 def common_shingles(docs: DataFrame, share: float = 1 / 8, most: int = 2_000_000) -> np.ndarray:
@@ -131,13 +138,27 @@ def _most_overlap() -> Column:
     return F.count("*") - 1 + F.least(F.min("rest_a"), F.min("rest_b"))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose texts are similar enough, by their whole sets."""
-    pairs = written(pairs, "pairs")
+def _in_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of documents that occur in ``pairs``."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if ids.count() <= FEW_IDS:
-        ids = F.broadcast(ids)  # spares a shuffle of all texts
-    texts = written(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+        ids = F.broadcast(ids)  # spares a shuffle of all rows
+    return rows.join(ids, "doc_id", "left_semi")
+
+
+def _with_close_sketches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that can be similar, as far as their sketches tell. No similar pair is lost."""
+    found = _in_pairs(sets.select("doc_id", "n_shingles", "sketch"), pairs).distinct()
+    for side in "ab":
+        pairs = pairs.join(found.toDF(side, f"n_{side}", f"sketch_{side}"), side)
+    differ = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH))
+    return pairs.where(_enough((F.col("n_a") + F.col("n_b") - differ) / 2, "n_a", "n_b")).select("a", "b").distinct()
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts are similar enough, by their whole sets."""
+    pairs = written(_with_close_sketches(written(pairs, "pairs"), sets), "close-pairs")
+    texts = written(_in_pairs(docs, pairs).dropDuplicates(["doc_id"]), "texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +192,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     known = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     sets = written(_sets(docs), "shingle-sets")
-    full = sets.where("n_shingles > 0 and doc_id is not null")
+    full = sets.where("n_shingles > 0 and doc_id is not null").drop("sketch")
 
     # Equal sets first: one document stands for all of its copies.
     first = full.groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("first"))
@@ -191,7 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = stars.groupBy("doc_id", "low").agg(_most_overlap().alias("overlap"))
     stars = stars.join(standing_for("doc_id", "a"), "doc_id").join(standing_for("low", "b"), "low")
     stars = stars.where("a != b").where(_enough(F.col("overlap"), "n_a", "n_b")).select("a", "b").distinct()
-    links = _similar(stars, known)
+    links = _similar(stars, sets, known)
     groups = components(links)
 
     # What is left: documents that share leading shingles across groups.
@@ -206,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     both = sides[0].withColumnRenamed("s", "s_a").join(sides[1], (F.col("s_a") == F.col("s")) & (F.col("c_a") < F.col("c_b")) & left)
     pairs = both.groupBy("doc_id_a", "doc_id_b", "n_a", "n_b").agg(_most_overlap().alias("overlap"))
     pairs = pairs.where(_enough(F.col("overlap"), "n_a", "n_b"))
-    more = _similar(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), known)
+    more = _similar(pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), sets, known)
 
     own = copies.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = components(links.union(more).union(own)).withColumnRenamed("id", "doc_id")

@@ -210,6 +210,20 @@ def test_packing_respects_room_and_conflicts(spark):
         assert all(n <= 3 for s, n in sources.items() if s is not None)
 
 
+def test_sketches_spare_comparing_texts_that_share_little(spark):
+    """Texts made up for the test: document 0, copies of it with more and more other words, and one that shares a passage."""
+    rng = random.Random(5)
+    base = [f"w{rng.random()}" for _ in range(400)]
+    texts = [base] + [base[: 400 - k] + [f"x{rng.random()}" for _ in range(k)] for k in range(0, 120, 5)]
+    texts.append([f"y{rng.random()}" for _ in range(380)] + base[:20])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    similar = {i for i in range(1, len(texts)) if 4 * len(sets[0] & sets[i]) >= 3 * len(sets[0] | sets[i])}
+    pairs = spark.createDataFrame([(0, i) for i in range(1, len(texts))], "a long, b long")
+    close = {r["b"] for r in ngram_join._with_close_sketches(pairs, ngram_join._sets(docs)).collect()}
+    assert similar and similar <= close and len(texts) - 1 not in close
+
+
 def test_near_duplicates_are_packed_apart(spark, scratch_dir):
     """Made-up texts: near copies of one, some without an id, which would all fit into one sequence."""
     words = [f"w{k}" for k in range(60)]
