@@ -18,7 +18,9 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ from cinelake.llm.text_bytes import LOWER, mixed, pieces, powers, spans_hash, su
 END = np.uint64((1 << 64) - 1)
 #: Longer words are scored in parts of so many bytes.
 PART = 255
-#: Distinct words that are scored at once.
-LANES = 1 << 13
+#: Distinct words that are cut into pieces at once, and bytes of words that are scored at once.
+LANES, SCORED = 1 << 13, 1 << 17
 #: After so many words, a text's own words count as much as the corpus.
 OWN_WORDS = 1600
 #: Classes of texts, and how much of a class's words comes from the whole corpus.
@@ -43,11 +45,11 @@ FINE = 1 << 14
 
 @dataclass
 class Pieces:
-    """Fingerprints (sorted) and natural log weights of a vocabulary's pieces, and their lengths in bytes."""
+    """Fingerprints, natural log weights and lengths in bytes of a vocabulary's pieces, in the order of their lengths."""
 
     keys: np.ndarray
     logs: np.ndarray
-    sizes: list[int]
+    sizes: np.ndarray
 
     @classmethod
     def weighted(cls, model: str, counts: np.ndarray) -> Pieces:
@@ -65,40 +67,54 @@ class Pieces:
             weight[piece] = weight.get(piece, 0.0) + float(counts[i])
         begins = np.cumsum([0, *map(len, weight)])
         keys = spans_hash(sums(np.frombuffer(b"".join(weight), np.uint8)), begins[:-1], begins[1:])
-        order, share = np.argsort(keys), np.array(list(weight.values())) + 0.5
-        return cls(keys[order], np.log(share / share.sum())[order], sorted(set(map(len, weight))))
+        sizes, share = np.diff(begins), np.array(list(weight.values())) + 0.5
+        order = np.lexsort((keys, sizes))
+        return cls(keys[order], np.log(share / share.sum())[order], sizes[order])
 
     def word_logs(self, words: list[bytes]) -> np.ndarray:
         """The natural log of each word's marginal probability; a blank before a word is part of it."""
-        out = np.zeros(len(words))
-        parts = [(i, w[k : k + PART]) for i, w in enumerate(words) for k in range(0, len(w), PART)]
-        parts.sort(key=lambda x: -len(x[1]))
-        likely = np.zeros(1 << 20, bool)
-        likely[self.keys >> np.uint64(44)] = True
-        for start in range(0, len(parts), LANES):
-            lanes = parts[start : start + LANES]
-            size = np.array([len(w) for _, w in lanes])
-            data = np.frombuffer(b"".join(w for _, w in lanes), np.uint8)
-            begin, running = np.cumsum(size) - size, sums(data)
-            inverse = powers(len(data) + 1, inverse=True)
-            alpha = np.full((int(size[0]) + 1, len(lanes)), -np.inf)
-            alpha[0] = 0.0
-            for end in range(1, int(size[0]) + 1):
-                n = int(np.searchsorted(-size, -end, "right"))  # lanes that are long enough
-                until, here = running[begin[:n] + end], alpha[end]
-                for length in self.sizes:
-                    if length > end:
-                        break
-                    first = begin[:n] + (end - length)
-                    h = mixed((until - running[first]) * inverse[first])
-                    at = np.flatnonzero(likely[h >> np.uint64(44)])
-                    k = np.minimum(np.searchsorted(self.keys, h[at]), len(self.keys) - 1)
-                    found = self.keys[k] == h[at]
-                    at, k = at[found], k[found]
-                    here[at] = np.logaddexp(here[at], alpha[end - length, at] + self.logs[k])
-            np.add.at(out, [i for i, _ in lanes], alpha[size, np.arange(len(lanes))])
+        out, word = np.zeros(len(words)), np.arange(len(words))
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        if size.max(initial=0) > PART:
+            word = np.repeat(word, -(-size // PART))
+            words = [w[k : k + PART] for w in words for k in range(0, len(w), PART)]
+            size = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-size, kind="stable")[: np.count_nonzero(size)]
+        while len(order):
+            these, order = np.split(order, [SCORED // size[order[0]]])
+            np.add.at(out, word[these], self._part_logs([words[i] for i in these.tolist()], size[these]))
         return out
 
+    def _part_logs(self, parts: list[bytes], size: np.ndarray) -> np.ndarray:
+        """The same for parts of words, the longest first; ``size`` has their lengths."""
+        ends = range(1, int(size[0]) + 1)
+        begin, running = np.cumsum(size) - size, sums(np.frombuffer(b"".join(parts), np.uint8))
+        inverse = powers(len(running), inverse=True)
+        # All places where a piece may end: after each part's first byte, then after the second of those that have one, and so on.
+        reach = np.searchsorted(-size, -np.array(ends), "right")
+        place = np.cumsum([0, *reach])
+        until = np.concatenate([begin[:n] + end for end, n in zip(ends, reach.tolist())])
+        found = []
+        for length in np.unique(self.sizes[self.sizes <= size[0]]).tolist():
+            known = slice(*np.searchsorted(self.sizes, [length, length + 1]))
+            last = until[place[length - 1] :]
+            first = last - length
+            h = mixed((running[last] - running[first]) * inverse[first])
+            piece = pc.index_in(pa.array(h), value_set=pa.array(self.keys[known]))
+            at = np.flatnonzero(piece.is_valid()) + place[length - 1]
+            found.append((length, at, self.logs[known][piece.drop_null()], np.searchsorted(at, place).tolist()))
+        alpha = np.full((len(ends) + 1, len(parts)), -np.inf)
+        alpha[0] = 0.0
+        for end in ends:
+            here = alpha[end]
+            for length, at, logs, cuts in found:
+                if length > end:
+                    break
+                these = slice(cuts[end - 1], cuts[end])
+                lane = at[these] - place[end - 1]
+                here[lane] = np.logaddexp(here[lane], alpha[end - length, lane] + logs[these])
+        return alpha[size, np.arange(len(parts))]
+
 
 def _words(texts: pa.ChunkedArray, learn: np.ndarray) -> Iterator[tuple]:
     """``(row, data, begin, end, key, document, learn)`` of the words in runs of texts; ``document``
@@ -183,22 +199,34 @@ def _added(at: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
     return np.stack([np.bincount(at, c, minlength=n) for c in counts.T], 1).astype(np.int64)
 
 
-def _distinct(texts: pa.ChunkedArray, learn: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """A block's distinct words in the order of their keys: keys, training counts by class and the words."""
-    keys, counts, words = [], [], []
+def _distinct(texts: pa.ChunkedArray, learn: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[bytes], list[tuple]]:
+    """A block's distinct words in the order of their keys: keys, training counts by class and the words. Then
+    ``(row, texts, document, word)`` for runs of texts: the first row, how many there are, and each of their words by
+    its document in the run and its place among the distinct ones."""
+    keys, counts, spans, found_in = [], [], [], []
     for row, data, begin, end, key, doc, own in _words(texts, learn):
-        found, first, at = np.unique(key, return_index=True, return_inverse=True)
+        at, found = pd.factorize(key)  # in the order of their first places
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(at), prepend=-1))
         keys.append(found)
+        spans.append((begin[first], end[first]))
+        found_in.append((row, len(own), doc.astype(np.int32), at.astype(np.int32)))
         if learn.any():
             place = at * CLASSES + kind[row + doc]
             counts.append(np.bincount(place, own[doc], minlength=len(found) * CLASSES).astype(np.int32).reshape(-1, CLASSES))
-        raw = data.tobytes()
-        words += [raw[a:b] for a, b in zip(begin[first].tolist(), end[first].tolist())]
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros((0, CLASSES), np.int32), []
+        return np.zeros(0, np.uint64), np.zeros((0, CLASSES), np.int32), [], []
     found, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
     total = _added(at, np.concatenate(counts), len(found)).astype(np.int32) if counts else np.zeros((len(found), CLASSES), np.int32)
-    return found, total, [words[i] for i in first.tolist()]
+    words, new, runs, start = [b""] * len(found), np.zeros(len(at), bool), [], 0
+    new[first] = True
+    for (_, data, _), (begin, end), (row, n, doc, word) in zip(pieces(texts), spans, found_in):
+        here = slice(start, start + len(begin))
+        start += len(begin)
+        runs.append((row, n, doc, at[here].astype(np.int32)[word]))
+        raw, unseen = LOWER[data].tobytes(), new[here]
+        for i, a, b in zip(at[here][unseen].tolist(), begin[unseen].tolist(), end[unseen].tolist()):
+            words[i] = raw[a:b]
+    return found, total, words, runs
 
 
 def _by_class(counts: bytes, kind: type) -> np.ndarray:
@@ -252,9 +280,10 @@ def _repeats(doc: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """For each word, in order of documents: how many words its document had before, and
     how many of those were the same word."""
     place = np.arange(len(doc))
-    order = np.lexsort((word, doc))
+    pair = doc * (word.max(initial=0) + np.int64(1)) + word
+    order = np.argsort(pair, kind="stable")
     new = np.ones(len(doc), bool)
-    new[1:] = (np.diff(doc[order]) != 0) | (np.diff(word[order]) != 0)
+    new[1:] = np.diff(pair[order]) != 0
     same = np.empty(len(doc), np.int64)
     same[order] = place - np.maximum.accumulate(np.where(new, place, 0))
     return place - np.searchsorted(doc, doc), same
@@ -279,7 +308,7 @@ def score(docs: DataFrame, learn: Column, model: str, own_words: float = OWN_WOR
     def ask(rows: pa.Table) -> pa.Table:
         own = rows["learn"].to_numpy()
         kind = _class_of(rows["text"], centres)
-        keys, counts, words = _distinct(rows["text"], own, kind)
+        keys, counts, words = _distinct(rows["text"], own, kind)[:3]
         ends = np.bincount(kind, own, minlength=CLASSES).astype(np.int32)
         keys, counts = np.append(keys, END), np.concatenate([counts, ends[None]])
         words = [w if n else b"" for w, n in zip([*words, b""], counts.any(1).tolist())]
@@ -320,7 +349,7 @@ def score(docs: DataFrame, learn: Column, model: str, own_words: float = OWN_WOR
 
     def finish(rows: pa.Table, told: pa.Table) -> pa.Table:
         kind = _class_of(rows["text"], centres)
-        keys, _, words = _distinct(rows["text"], np.zeros(len(rows), bool), kind)
+        keys, _, words, texts = _distinct(rows["text"], np.zeros(len(rows), bool), kind)
         told = told.sort_by("bucket")
         by_class = np.concatenate([_by_class(c.as_py(), np.int64) for c in told["counts"]])
         class_ends, by_class = by_class[-1], by_class[:-1]
@@ -332,12 +361,14 @@ def score(docs: DataFrame, learn: Column, model: str, own_words: float = OWN_WOR
             spelled = lattice.word_logs([b" " + w for w in words]) + math.log(fresh)
         del words
         n = len(rows)
-        out = {"tokens": np.ones(n), "known": np.full(n, float(ends > 0)), "base": np.full(n, math.log10(ends + 1)),
-               "score": math.log10(end) + np.log10((class_ends + 1) / (ends + CLASSES))[kind]}
+        out = {
+            "tokens": np.ones(n),
+            "known": np.full(n, float(ends > 0)),
+            "base": np.full(n, math.log10(ends + 1)),
+            "score": math.log10(end) + np.log10((class_ends + 1) / (ends + CLASSES))[kind],
+        }
         shared = np.where(class_ends > 0, SHARED, 1.0)
-        for row, _, _, _, key, doc, about in _words(rows["text"], np.zeros(n, bool)):
-            found, at = np.unique(key, return_inverse=True)
-            at = np.searchsorted(keys, found)[at]
+        for row, size, doc, at in texts:
             before, same = _repeats(doc, at)
             k = kind[row + doc]
             counted = (1 - shared[k]) * by_class[at, k] / class_words[k] + shared[k] * counts[at] / max(1, n_train - ends)
@@ -345,7 +376,7 @@ def score(docs: DataFrame, learn: Column, model: str, own_words: float = OWN_WOR
             own -= np.log1p(before / own_words)
             own = (own + math.log1p(-end)) / math.log(10)
             for name, values in (("tokens", None), ("known", (counts > 0)[at]), ("base", base[at]), ("score", own)):
-                out[name][row : row + len(about)] += np.bincount(doc, values, minlength=len(about))
+                out[name][row : row + size] += np.bincount(doc, values, minlength=size)
         return pa.table(
             {
                 "doc_id": rows["doc_id"],

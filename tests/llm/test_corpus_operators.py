@@ -333,6 +333,43 @@ def test_likelihood_beats_word_counts_on_unseen_texts(spark):
     assert held[0] > held[1]
 
 
+def test_distinct_words_lead_back_to_each_text():
+    """Made-up texts: some are null or have no word."""
+    texts = ["The cat and the CAT", None, "", " \t\n", "a dog and  the cat\n", "x" * 600_000 + " cat", "dog"]
+    keys, counts, words, runs = lm_scoring._distinct(pa.chunked_array([texts[:3], texts[3:]]), np.array([1, 1, 1, 1, 0, 0, 1], bool), np.arange(7) % 2)
+    assert sorted(words) == sorted({w.encode() for t in texts for w in (t or "").lower().split()}) and (np.diff(keys) > 0).all()
+    assert dict(zip(words, counts.tolist()))[b"cat"] == [2, *[0] * (lm_scoring.CLASSES - 1)]
+    found = [[] for _ in texts]
+    for row, n, doc, word in runs:
+        assert len(doc) == 0 or doc.max() < n
+        for d, w in zip(doc.tolist(), word.tolist()):
+            found[row + d].append(words[w].decode())
+    assert found == [(t or "").lower().split() for t in texts]
+
+
+def test_likelihood_of_null_and_repeated_rows(spark):
+    """Made-up texts: null, blank and repeated ones, a repeated id and one that is missing."""
+    from pyspark.sql import functions as F
+
+    rows = [(1, "a cat sat"), (1, "a cat sat"), (2, None), (3, ""), (4, " \n"), (None, "a CAT sat"), (6, "z" * 700)]
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    got = lm_scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 6, model).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"], r["n_known"]) for r in got) == [(0, 4, 4), (1, 4, 4), (1, 4, 4), (2, 1, 1), (3, 1, 1), (4, 1, 1), (6, 2, 1)]
+    assert {r["train_tokens"] for r in got} == {11} and len({r["score"] for r in got if r["n_tokens"] == 4}) == 1
+
+
+def test_long_words_are_scored_in_parts():
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    pieces = lm_scoring.Pieces.weighted(path, np.ones(SentencePieceProcessor(model_file=path).get_piece_size()))
+    long, part = " être ou ne pas être".encode() * 40, lm_scoring.PART
+    parts = [long[k : k + part] for k in range(0, len(long), part)]
+    logs = pieces.word_logs([b"", long, *parts, b" a"])
+    assert logs[0] == 0 and logs[1] == pytest.approx(logs[2:-1].sum()) and logs[-1] < 0
+    assert len(pieces.word_logs([])) == 0
+
+
 def test_word_probability_sums_all_segmentations():
     from sentencepiece import SentencePieceProcessor
 
