artist_collaboration_strength: send co-stars as numbers, not as names

Symptom: the query shuffled far more than it read: 412 MB written and 436 MB read for 18 MB of credits.
Evidence: 283 MB of it were lists of co-stars, one for each artist and film, which repeated every name and its film count. The casts were joined with themselves to make these lists.
Fix: artists get 32-bit numbers, the lists hold numbers, and a window over each film's cast makes them without a join. Names are looked up for those pairs that have enough common films. Spark broadcasts the artists for that only while they are below its own threshold; the figures are without broadcasts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 950 -> 557 s, shuffle 4.85 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.06 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 537 -> 202 MB; at 6 GB of input CPU 3945 -> 2215 s, shuffle 29.05 -> 10.98 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 675 -> 604 MB; with hot keys, at 1 GB of input CPU 742 -> 494 s, shuffle 3.75 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 537 -> 202 MB.

@@ -16,15 +16,54 @@ from cinelake.plans.credits import artist_films
 # The most credited artist, the default start of the separation search.
 SEPARATION_SOURCE = "Marlo Quenby"
 MIN_SHARED_FILMS = 5
-#: A film's cast is listed in parts of so many artists.
+#: A list of artists has so many of them, at most.
 CAST = 1000
+#: Artists are numbered in so many groups.
+GROUPS = 256
 
 
 def _memberships(credits: DataFrame) -> DataFrame:
     return artist_films(credits).select(F.col("nomeArtista").alias("node"), F.col("id").alias("group"))
 
 
+def _numbered(films: DataFrame, m: int) -> DataFrame:
+    """``(name, films, artist)``: artists with at least ``m`` films, and a 32-bit number for each.
+
+    Every group numbers its own artists, so the numbers only depend on the films. Those with most films come first, since low
+    numbers take less room when they are compressed. There is room for two billion artists."""
+    counted = films.groupBy(F.col("nomeArtista").alias("name")).agg(F.count(F.lit(1)).alias("films")).where(F.col("films") >= m)
+    grouped = counted.withColumn("_group", F.pmod(F.xxhash64("name"), F.lit(GROUPS)))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy(F.desc("films"), "name"))
+    return grouped.select("name", "films", ((place - 1) * GROUPS + F.col("_group")).cast("int").alias("artist"))
+
+
 def _partners(credits: DataFrame, m: int) -> DataFrame:
+    """``(x, y, shared_films)``: pairs of artists, as structs ``(name, films)`` in ascending order, with at least ``m`` common films.
+
+    A pair can only reach ``m`` common films if both artists have ``m``, so artists with fewer are dropped first. Then each
+    artist gets, for every film, the numbers of those in its cast who have more films. Counting starts from these lists, so no
+    pair is sent on its own before it is known to have enough films, and artists with very many films have hardly any lists.
+    """
+    films = artist_films(credits)
+    artists = _numbered(films, m)
+    # Films without an id have no cast: their artists are null, which no list holds. A filter would keep Spark from reusing ``films``.
+    known = F.when(F.col("id").isNotNull(), F.col("artist")).alias("artist")
+    members = films.join(artists, F.col("nomeArtista") == F.col("name")).select("id", "films", known)
+    before = Window.partitionBy("id").orderBy(F.desc("films"), "artist").rowsBetween(Window.unboundedPreceding, -1)
+    casts = members.select("artist", F.collect_list("artist").over(before).alias("cast")).where(F.size("cast") > 0)
+    parts = casts.select("artist", "cast", F.explode(F.sequence(F.lit(1), F.size("cast"), F.lit(CAST))).alias("_first"))
+    lists = parts.select("artist", F.slice("cast", F.col("_first"), F.lit(CAST)).alias("more"))
+    # The lists grow when they are counted, so Spark must not merge their partitions by size.
+    dealt = lists.repartition(int(credits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "artist")
+    pairs = dealt.select("artist", F.explode("more").alias("partner")).groupBy("artist", "partner").agg(F.count(F.lit(1)).alias("shared_films"))
+    one = artists.select("artist", F.struct("name", "films").alias("a"))
+    other = artists.select(F.col("artist").alias("partner"), F.struct("name", "films").alias("b"))
+    # Every number has an artist. With outer joins, Spark never broadcasts the pairs, whose size it cannot foresee.
+    named = pairs.where(F.col("shared_films") >= m).join(one, "artist", "left").join(other, "partner", "left")
+    return named.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"), "shared_films")
+
+
+def _partners_by_name(credits: DataFrame, m: int) -> DataFrame:
     """``(x, y, shared_films)``: pairs of artists, as structs ``(films, name)`` in ascending order, with at least ``m`` common films.
 
     A pair can only reach ``m`` common films if both artists have ``m``, so artists with fewer are dropped first. Then each
@@ -43,7 +82,7 @@ def _partners(credits: DataFrame, m: int) -> DataFrame:
 
 def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
     """Unordered artist pairs credited together on at least ``m`` films."""
-    return _partners(credits, m).select(
+    return _partners_by_name(credits, m).select(
         F.least("x.name", "y.name").alias("artist_a"), F.greatest("x.name", "y.name").alias("artist_b"), "shared_films"
     )
 
@@ -51,12 +90,9 @@ def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
 def collaboration_strength(credits: DataFrame) -> DataFrame:
     """Artist pairs with two or more common films, and how strong each partnership is: their common films over the
     geometric mean of both artists' films, from near 0 to 1 for two who only work together."""
-    first = F.col("x.name") < F.col("y.name")
-    a, b = F.when(first, F.col("x")).otherwise(F.col("y")), F.when(first, F.col("y")).otherwise(F.col("x"))
     strength = F.col("shared_films") / F.sqrt(F.col("films_a").cast("double") * F.col("films_b"))
-    pairs = _partners(credits, 2).select(
-        a["name"].alias("artist_a"), b["name"].alias("artist_b"), "shared_films", a["films"].alias("films_a"), b["films"].alias("films_b")
-    )
+    names = F.col("x.name").alias("artist_a"), F.col("y.name").alias("artist_b")
+    pairs = _partners(credits, 2).select(*names, "shared_films", F.col("x.films").alias("films_a"), F.col("y.films").alias("films_b"))
     return pairs.select("*", strength.alias("strength"))
 
 

@@ -168,3 +168,26 @@ def test_casts_in_several_parts_lose_no_pair(spark, monkeypatch):
     monkeypatch.setattr(network, "CAST", 2)
     assert len(usual) == 55
     assert sorted(map(tuple, network.co_star_pairs(spark.createDataFrame(rows, COLS), m=2).collect())) == usual
+
+
+def test_odd_credits_count_the_same_in_partnerships(spark, monkeypatch):
+    """Missing ids are no common film, though they count as one film of each artist; repeated rows change nothing."""
+    rows = [credit(f"tt{i}", name) for i in range(7) for name in ("Ana", " Ana", "Bo", "Bo ")[: 4 - i % 2]]
+    rows += [credit(None, name) for name in ("Ana", "Bo", "Cy", "Di")] + [credit("tt0", "Cy"), credit("tt0", "Di"), credit("tt9", None), credit("tt9", " ")]
+    rows += [credit("", name) for name in ("Cy", "Di", "Di")]
+    want = [("Ana", "Bo", 7, 8, 8, 7 / 8), ("Cy", "Di", 2, 3, 3, 2 / 3)]
+    for cast in (network.CAST, 1):
+        monkeypatch.setattr(network, "CAST", cast)
+        got = network.collaboration_strength(spark.createDataFrame(rows + rows, COLS)).collect()
+        assert [(*r[:5], round(r[5], 9)) for r in sorted(got)] == [(*w[:5], round(w[5], 9)) for w in want]
+    assert network.collaboration_strength(spark.createDataFrame([], COLS)).count() == 0
+
+
+def test_artists_are_numbered_apart_and_those_with_most_films_first(spark, monkeypatch):
+    monkeypatch.setattr(network, "GROUPS", 3)
+    films = [(f"tt{i}", f"Artist {a}") for a in range(40) for i in range(a + 1)]
+    rows = network._numbered(spark.createDataFrame(films, "id string, nomeArtista string"), 5).collect()
+    assert len({r["artist"] for r in rows}) == len(rows) == 36
+    for group in range(3):
+        films = [r["films"] for r in sorted(rows, key=lambda r: r["artist"]) if r["artist"] % 3 == group]
+        assert films == sorted(films, reverse=True)

@@ -71,3 +71,9 @@ def test_pairs_of_artists_are_not_shuffled_one_by_one(spark):
     for fn in (q.co_star_pairs, q.artist_collaboration_strength):
         counted, _, lists = plan(fn(spark, data_dir("sf0.01"))).partition("Generate explode(more")
         assert lists and "Exchange" not in counted, fn.__name__
+
+
+def test_artists_go_to_their_partners_as_numbers(spark):
+    for fn in (q.artist_collaboration_strength,):
+        lists = re.search(r"Exchange hashpartitioning\(artist#\d+, \d+\), REPARTITION_BY_NUM.*\n.*Project \[(.*)\]", plan(fn(spark, data_dir("sf0.01"))))
+        assert lists and re.fullmatch(r"artist#\d+, slice\(cast#\d+, .* AS more#\d+", lists[1]), fn.__name__
