co_star_pairs: send co-stars as numbers, not as names

Symptom: the query shuffled far more than it read: 411 MB written and 434 MB read for 18 MB of credits.
Evidence: 282 MB of it were lists of co-stars that repeated every name and its film count, one list for each artist and film.
Fix: pairs are counted with the artists' 32-bit numbers, as for the strength of partnerships, and get their names once they have enough common films. The older way of counting is gone. Spark broadcasts the artists only while they are below its own threshold; the figures are without broadcasts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 853 -> 430 s, shuffle 4.83 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.06 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 537 -> 202 MB; at 6 GB of input CPU 3637 -> 1746 s, shuffle 29.02 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 41 -> 24 s, peak JVM execution memory of a task 675 -> 604 MB; with hot keys, at 1 GB of input CPU 707 -> 397 s, shuffle 3.73 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.06 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 537 -> 202 MB.

@@ -63,28 +63,9 @@ def _partners(credits: DataFrame, m: int) -> DataFrame:
     return named.select(F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"), "shared_films")
 
 
-def _partners_by_name(credits: DataFrame, m: int) -> DataFrame:
-    """``(x, y, shared_films)``: pairs of artists, as structs ``(films, name)`` in ascending order, with at least ``m`` common films.
-
-    A pair can only reach ``m`` common films if both artists have ``m``, so artists with fewer are dropped first. Then each
-    artist gets, for every film, one list of those in its cast who have more films. Counting starts from the lists, so
-    no pair is sent on its own, and artists with very many films have hardly any lists.
-    """
-    films = artist_films(credits)
-    prolific = films.groupBy("nomeArtista").agg(F.count(F.lit(1)).alias("films")).where(F.col("films") >= m)
-    members = films.join(prolific, "nomeArtista").select("id", F.struct("films", F.col("nomeArtista").alias("name")).alias("x")).repartition("id")
-    place = F.row_number().over(Window.partitionBy("id").orderBy("x"))
-    casts = members.withColumn("_part", F.floor((place - 1) / CAST)).groupBy("id", "_part").agg(F.collect_list("x").alias("cast"))
-    lists = members.join(casts, "id").select("x", F.filter("cast", lambda y: y > F.col("x")).alias("more")).where(F.size("more") > 0)
-    pairs = lists.repartition("x").select("x", F.explode("more").alias("y"))
-    return pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared_films")).where(F.col("shared_films") >= m)
-
-
 def co_star_pairs(credits: DataFrame, m: int = MIN_SHARED_FILMS) -> DataFrame:
     """Unordered artist pairs credited together on at least ``m`` films."""
-    return _partners_by_name(credits, m).select(
-        F.least("x.name", "y.name").alias("artist_a"), F.greatest("x.name", "y.name").alias("artist_b"), "shared_films"
-    )
+    return _partners(credits, m).select(F.col("x.name").alias("artist_a"), F.col("y.name").alias("artist_b"), "shared_films")
 
 
 def collaboration_strength(credits: DataFrame) -> DataFrame:

@@ -191,3 +191,12 @@ def test_artists_are_numbered_apart_and_those_with_most_films_first(spark, monke
     for group in range(3):
         films = [r["films"] for r in sorted(rows, key=lambda r: r["artist"]) if r["artist"] % 3 == group]
         assert films == sorted(films, reverse=True)
+
+
+def test_odd_credits_count_the_same_in_pairs(spark):
+    """Missing ids are no common film; padded names, repeated rows and several characters in one film change nothing."""
+    rows = [credit(f"tt{i}", name) for i in range(3) for name in ("Bo", " Bo", "ana", "Ána")] + [credit(None, name) for name in ("Bo", "ana", "Cy")]
+    rows += [credit(" ", name) for name in ("Bo", "Cy")] + [credit("", "Cy"), credit("tt1", "Cy"), credit("tt2", None), credit("tt2", "")]
+    df = spark.createDataFrame(rows + rows, COLS)
+    assert sorted(map(tuple, network.co_star_pairs(df, m=2).collect())) == [("Bo", "Cy", 2), ("Bo", "ana", 3), ("Bo", "Ána", 3), ("ana", "Ána", 3)]
+    assert sorted(map(tuple, network.co_star_pairs(df, m=3).collect())) == [("Bo", "ana", 3), ("Bo", "Ána", 3), ("ana", "Ána", 3)]
