@@ -203,30 +203,31 @@ def _distinct(texts: pa.ChunkedArray, learn: np.ndarray, kind: np.ndarray) -> tu
     """A block's distinct words in the order of their keys: keys, training counts by class and the words. Then
     ``(row, texts, document, word)`` for runs of texts: the first row, how many there are, and each of their words by
     its document in the run and its place among the distinct ones."""
-    keys, counts, spans, found_in = [], [], [], []
+    keys, spans, found_in = [], [], []
     for row, data, begin, end, key, doc, own in _words(texts, learn):
         at, found = pd.factorize(key)  # in the order of their first places
         first = np.flatnonzero(np.diff(np.maximum.accumulate(at), prepend=-1))
         keys.append(found)
-        spans.append((begin[first], end[first]))
+        spans.append((begin[first].astype(np.int32), end[first].astype(np.int32)))
         found_in.append((row, len(own), doc.astype(np.int32), at.astype(np.int32)))
-        if learn.any():
-            place = at * CLASSES + kind[row + doc]
-            counts.append(np.bincount(place, own[doc], minlength=len(found) * CLASSES).astype(np.int32).reshape(-1, CLASSES))
     if not keys:
         return np.zeros(0, np.uint64), np.zeros((0, CLASSES), np.int32), [], []
     found, first, at = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    total = _added(at, np.concatenate(counts), len(found)).astype(np.int32) if counts else np.zeros((len(found), CLASSES), np.int32)
+    del keys
+    at, total = at.astype(np.int32), np.zeros(len(found) * CLASSES, np.int32)
     words, new, runs, start = [b""] * len(found), np.zeros(len(at), bool), [], 0
     new[first] = True
     for (_, data, _), (begin, end), (row, n, doc, word) in zip(pieces(texts), spans, found_in):
         here = slice(start, start + len(begin))
         start += len(begin)
-        runs.append((row, n, doc, at[here].astype(np.int32)[word]))
+        word = at[here][word]
+        runs.append((row, n, doc, word))
+        own = learn[row + doc]
+        np.add.at(total, word[own].astype(np.int64) * CLASSES + kind[row + doc[own]], np.int32(1))
         raw, unseen = LOWER[data].tobytes(), new[here]
         for i, a, b in zip(at[here][unseen].tolist(), begin[unseen].tolist(), end[unseen].tolist()):
             words[i] = raw[a:b]
-    return found, total, words, runs
+    return found, total.reshape(-1, CLASSES), words, runs
 
 
 def _by_class(counts: bytes, kind: type) -> np.ndarray:

@@ -347,6 +347,17 @@ def test_distinct_words_lead_back_to_each_text():
     assert found == [(t or "").lower().split() for t in texts]
 
 
+def test_memory_of_distinct_words_does_not_grow_with_their_copies():
+    """Made-up texts that share most of their words."""
+    texts = pa.chunked_array([[" ".join(f"word{(i * k) % 40009}" for k in range(10_000)) for i in range(1, 61)]])
+    lm_scoring._distinct(texts.slice(0, 1), np.ones(1, bool), np.zeros(1, np.int64))
+    tracemalloc.start()
+    lm_scoring._distinct(texts, np.ones(60, bool), np.zeros(60, np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6.5 * texts.nbytes
+
+
 def test_likelihood_of_null_and_repeated_rows(spark):
     """Made-up texts: null, blank and repeated ones, a repeated id and one that is missing."""
     from pyspark.sql import functions as F
